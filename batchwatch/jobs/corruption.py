@@ -123,3 +123,27 @@ def corrupted_profiles(spark: SparkSession, data_dir: str, size: int = 100, seed
     long = _profile_long(tested, profile_spec("onlineretail"))
     labels = plan.select("batch_id", "ground_truth", "error_type")
     return long.join(labels, "batch_id").select("batch_id", "ground_truth", "error_type", "column", "metric", "value")
+
+
+def _u_sql(purpose: str) -> str:
+    from batchwatch.functions.keyed_random import keyed_uniform_sql
+
+    return keyed_uniform_sql(1, purpose, "batch_id")
+
+
+# Reference SQL (DuckDB) of the default shop-feed corruption plan (seed 1).
+RETAIL_CORRUPTION_PLAN_SQL = f"""
+WITH b AS (
+  SELECT (row_number() OVER (ORDER BY line_no) - 1) // 100 AS batch_id FROM retail_lines
+), c AS (
+  SELECT CAST(batch_id AS BIGINT) AS batch_id, CAST(count(*) AS BIGINT) AS n_rows FROM b GROUP BY batch_id
+), d AS (
+  SELECT batch_id, n_rows, {_u_sql('batch')} < 0.4 AS hit, {_u_sql('type')} AS u_type, {_u_sql('rows')} AS u_rows
+  FROM c WHERE batch_id >= 11
+)
+SELECT batch_id, n_rows,
+  CAST(CASE WHEN hit THEN 1 ELSE 0 END AS INTEGER) AS ground_truth,
+  CAST(CASE WHEN hit THEN [0, 1, 2, 3, 4, 5][CAST(floor(u_type * 6) AS BIGINT) + 1] END AS INTEGER) AS error_type,
+  CAST(CASE WHEN hit THEN 1 + floor(u_rows * ((n_rows + 9) // 10)) ELSE 0 END AS INTEGER) AS n_corrupt
+FROM d
+"""

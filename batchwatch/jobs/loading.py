@@ -54,3 +54,10 @@ def read_meter_csv(spark: SparkSession, path: str) -> DataFrame:
     from batchwatch.sources.stores import read_typed_csv
 
     return read_typed_csv(spark, path, METER_CSV_SCHEMA)
+
+
+# Reference SQL (DuckDB) of the retail loader.
+LOAD_RETAIL_SQL = (
+    "SELECT line_no, TRY_CAST(invoice_no AS DOUBLE) AS invoice_no, stock_code, description, quantity, "
+    "invoice_ts AS event_ts, unit_price, country FROM retail_lines"
+)

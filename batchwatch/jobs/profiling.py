@@ -204,3 +204,72 @@ def profile_grid(spark: SparkSession, data_dir: str, sizes=GRID_SIZES) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables as views by name) for the profiling queries.
+_SENSOR_BATCHES_SQL = (
+    "SELECT *, (row_number() OVER (ORDER BY ingest_ts, reading_id) - 1) // 100 AS batch_id, "
+    "(row_number() OVER (ORDER BY ingest_ts, reading_id) - 1) % 100 AS row_idx FROM sensor_readings"
+)
+
+SENSOR_COMPLETENESS_SQL = f"WITH b AS ({_SENSOR_BATCHES_SQL}) " + " UNION ALL ".join(
+    f"SELECT CAST(batch_id AS BIGINT) AS batch_id, '{m}' AS \"column\", "
+    f"count({m})::DOUBLE / count(*) AS completeness FROM b GROUP BY batch_id"
+    for m in SENSOR_MEASURES
+)
+
+SENSOR_NUMERIC_PROFILE_SQL = f"WITH b AS ({_SENSOR_BATCHES_SQL}) " + " UNION ALL ".join(
+    f"SELECT CAST(batch_id AS BIGINT) AS batch_id, '{m}' AS \"column\", max({m}) AS max, avg({m}) AS mean, "
+    f"min({m}) AS min, stddev_samp({m}) AS stddev FROM b GROUP BY batch_id"
+    for m in SENSOR_MEASURES
+)
+
+SENSOR_FIRST_BATCHES_SQL = (
+    f"SELECT CAST(batch_id AS BIGINT) AS batch_id, CAST(row_idx AS BIGINT) AS row_idx, reading_id "
+    f"FROM ({_SENSOR_BATCHES_SQL}) WHERE batch_id < 200"
+)
+
+SENSOR_BATCH_SPAN_SQL = f"""
+WITH k AS ({_SENSOR_BATCHES_SQL}),
+g AS (SELECT batch_id, count(*) AS n_rows, max(row_idx) AS last_idx FROM k GROUP BY batch_id),
+s AS (
+  SELECT g.batch_id, g.n_rows, f.reading_ts AS first_ts, l.reading_ts AS last_ts
+  FROM g JOIN k f ON f.batch_id = g.batch_id AND f.row_idx = 0
+         JOIN k l ON l.batch_id = g.batch_id AND l.row_idx = g.last_idx
+)
+SELECT CAST(batch_id AS BIGINT) AS batch_id, CAST(n_rows AS BIGINT) AS n_rows, first_ts, last_ts,
+  CAST(floor((epoch_us(last_ts) - epoch_us(first_ts)) / 1000000.0) AS BIGINT) AS span_seconds,
+  CAST(((floor((epoch_us(last_ts) - epoch_us(first_ts)) / 1000000.0) % 86400) + 86400) % 86400 AS BIGINT) AS batch_time
+FROM s
+"""
+
+_RETAIL_LOADED_SQL = (
+    "SELECT line_no, TRY_CAST(invoice_no AS DOUBLE) AS invoice_no, stock_code, description, quantity, "
+    "unit_price, country, (row_number() OVER (ORDER BY line_no) - 1) // 100 AS batch_id FROM retail_lines"
+)
+
+RETAIL_DISTINCT_RATIO_SQL = f"WITH b AS ({_RETAIL_LOADED_SQL}) " + " UNION ALL ".join(
+    f"SELECT CAST(batch_id AS BIGINT) AS batch_id, '{c}' AS \"column\", "
+    f"count(DISTINCT {c})::DOUBLE / count(*) AS distinct_ratio FROM b GROUP BY batch_id"
+    for c in ("invoice_no", "stock_code", "description", "quantity", "unit_price", "country")
+)
+
+
+def _day_profile_sql(keys: str, day_expr: str, day_name: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT {keys}{day_expr} AS {day_name}, '{m}' AS \"column\", CAST(count(*) AS BIGINT) AS n_rows, "
+        f"count({m})::DOUBLE / count(*) AS completeness, count(DISTINCT {m})::DOUBLE / count(*) AS distinct_ratio, "
+        f"min({m}) AS min, max({m}) AS max, avg({m}) AS mean, stddev_samp({m}) AS stddev "
+        f"FROM sensor_readings GROUP BY ALL"
+        for m in SENSOR_MEASURES
+    )
+
+
+SENSOR_DAILY_PROFILE_SQL = _day_profile_sql("", "CAST(timezone('UTC', reading_ts) AS DATE)", "day")
+SENSOR_UNIT_DAY_PROFILE_SQL = _day_profile_sql("unit_id, ", "CAST(timezone('UTC', reading_ts) AS DATE)", "day")
+
+RETAIL_BATCH_COUNTS_SQL = """
+SELECT CAST(batch_id AS BIGINT) AS batch_id, CAST(count(*) AS BIGINT) AS n_rows
+FROM (SELECT (row_number() OVER (ORDER BY line_no) - 1) // 100 AS batch_id FROM retail_lines)
+GROUP BY batch_id
+"""

@@ -112,3 +112,93 @@ def results_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = out_dir or store_dir(spark, "results-roundtrip")
     stores.write_results(log, folder)
     return stores.read_results(spark, folder)
+
+
+# Reference SQL (DuckDB) of the verdict-log reports.  Logged repeats are exact
+# copies, so DISTINCT rows are the steps.
+_STEPS_SQL = "(SELECT DISTINCT * FROM verdict_log)"
+_COUNTS_SQL = f"""
+SELECT run_id, any_value(dataset) AS dataset, any_value(batch_size) AS batch_size,
+  CAST(count(*) FILTER (WHERE ground_truth = 0 AND predictions = 0) AS BIGINT) AS tn,
+  CAST(count(*) FILTER (WHERE ground_truth = 0 AND predictions = 1) AS BIGINT) AS fp,
+  CAST(count(*) FILTER (WHERE ground_truth = 1 AND predictions = 0) AS BIGINT) AS fn,
+  CAST(count(*) FILTER (WHERE ground_truth = 1 AND predictions = 1) AS BIGINT) AS tp,
+  CAST(count(*) FILTER (WHERE predictions IS NOT NULL AND ground_truth IN (0, 1)) AS BIGINT) AS n_steps
+FROM {_STEPS_SQL} GROUP BY run_id
+"""
+CONFUSION_COUNTS_SQL = _COUNTS_SQL
+CONFUSION_SHARES_SQL = f"""
+SELECT run_id,
+  CASE WHEN n_steps > 0 THEN tn::DOUBLE / n_steps END AS tn_share,
+  CASE WHEN n_steps > 0 THEN fp::DOUBLE / n_steps END AS fp_share,
+  CASE WHEN n_steps > 0 THEN fn::DOUBLE / n_steps END AS fn_share,
+  CASE WHEN n_steps > 0 THEN tp::DOUBLE / n_steps END AS tp_share
+FROM ({_COUNTS_SQL})
+"""
+ROC_AUC_SQL = f"""
+SELECT run_id, CASE WHEN tp + fn > 0 AND tn + fp > 0
+  THEN (tp::DOUBLE / (tp + fn) + tn::DOUBLE / (tn + fp)) / 2 END AS auc
+FROM ({_COUNTS_SQL})
+"""
+TIMING_SUMMARY_SQL = f"""
+SELECT run_id, avg(train_time) AS avg_train_time, stddev_samp(train_time) AS std_train_time,
+  min(train_time) AS min_train_time, max(train_time) AS max_train_time,
+  avg(test_time) AS avg_test_time, stddev_samp(test_time) AS std_test_time,
+  min(test_time) AS min_test_time, max(test_time) AS max_test_time
+FROM {_STEPS_SQL} GROUP BY run_id
+"""
+LATENCY_SERIES_SQL = f"""
+SELECT run_id, step, dataset, batch_size, total_time, batch_time, total_time <= batch_time AS keeps_up
+FROM {_STEPS_SQL}
+"""
+KEEP_UP_SHARE_SQL = f"""
+SELECT run_id, CAST(count(keeps_up) AS BIGINT) AS n_timed,
+  CAST(count(*) FILTER (WHERE keeps_up) AS BIGINT) AS n_keeps_up,
+  CASE WHEN count(keeps_up) > 0 THEN (count(*) FILTER (WHERE keeps_up))::DOUBLE / count(keeps_up) END AS share
+FROM ({LATENCY_SERIES_SQL}) GROUP BY run_id
+"""
+LATENCY_BY_BATCH_SIZE_SQL = f"""
+SELECT dataset, step,
+  avg(total_time) FILTER (WHERE batch_size = 100) AS total_time_100,
+  avg(total_time) FILTER (WHERE batch_size = 1000) AS total_time_1000,
+  avg(total_time) FILTER (WHERE batch_size = 10000) AS total_time_10000
+FROM {_STEPS_SQL} GROUP BY dataset, step
+"""
+AUC_BY_ERROR_TYPE_SQL = f"""
+WITH s AS (SELECT * FROM {_STEPS_SQL} WHERE predictions IS NOT NULL),
+pos AS (
+  SELECT dataset, batch_size, error_type, CAST(count(*) AS BIGINT) AS n_pos,
+    count(*) FILTER (WHERE predictions = 1) AS flagged
+  FROM s WHERE error_type IS NOT NULL GROUP BY ALL
+), neg AS (
+  SELECT dataset, batch_size, CAST(count(*) FILTER (WHERE ground_truth = 0) AS BIGINT) AS n_neg,
+    count(*) FILTER (WHERE ground_truth = 0 AND predictions = 0) AS clear
+  FROM s GROUP BY ALL
+)
+SELECT pos.dataset, pos.batch_size, pos.error_type, n_pos, coalesce(n_neg, 0) AS n_neg,
+  flagged::DOUBLE / n_pos AS tpr,
+  CASE WHEN n_neg > 0 THEN clear::DOUBLE / n_neg END AS tnr,
+  (flagged::DOUBLE / n_pos + CASE WHEN n_neg > 0 THEN clear::DOUBLE / n_neg END) / 2 AS auc
+FROM pos LEFT JOIN neg USING (dataset, batch_size)
+"""
+# k / n rounded half away from zero to 2 decimals, in integer arithmetic.
+_R2 = "CASE WHEN {n} > 0 THEN ((200 * {k} + {n}) // (2 * {n}))::DOUBLE / 100 END"
+DATASET_QUALITY_SQL = f"""
+WITH c AS (
+  SELECT dataset, batch_size, CAST(count(DISTINCT run_id) AS BIGINT) AS n_runs,
+    count(*) FILTER (WHERE ground_truth = 0 AND predictions = 0) AS tn,
+    count(*) FILTER (WHERE ground_truth = 0 AND predictions = 1) AS fp,
+    count(*) FILTER (WHERE ground_truth = 1 AND predictions = 0) AS fn,
+    count(*) FILTER (WHERE ground_truth = 1 AND predictions = 1) AS tp
+  FROM {_STEPS_SQL} GROUP BY ALL
+)
+SELECT dataset, batch_size, n_runs,
+  CASE WHEN tp + fn > 0 AND tn + fp > 0 THEN
+    ((200 * (tp * (tn + fp) + tn * (tp + fn)) + 2 * (tp + fn) * (tn + fp)) // (4 * (tp + fn) * (tn + fp)))::DOUBLE / 100
+  END AS roc,
+  {_R2.format(k='tn', n='(tn + fp + fn + tp)')} AS tn,
+  {_R2.format(k='fp', n='(tn + fp + fn + tp)')} AS fp,
+  {_R2.format(k='fn', n='(tn + fp + fn + tp)')} AS fn,
+  {_R2.format(k='tp', n='(tn + fp + fn + tp)')} AS tp
+FROM c
+"""

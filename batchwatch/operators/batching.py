@@ -43,34 +43,34 @@ def number_rows(
     keys = [F.col(c).asc_nulls_first() for c in order_cols]
     work = df
     if tie_break:
-        work = work.withColumn("_tie", F.monotonically_increasing_id())
-        keys.append(F.col("_tie").asc())
+        work = work.withColumn("_nr_tie", F.monotonically_increasing_id())
+        keys.append(F.col("_nr_tie").asc())
     ranged = (
         work.repartitionByRange(ranges, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_nr_pos", F.monotonically_increasing_id())
     )
     ranged = materialize(ranged)
-    part = F.shiftright(F.col("_pos"), _LOCAL_BITS)
+    part = F.shiftright(F.col("_nr_pos"), _LOCAL_BITS)
     offsets = (
-        ranged.groupBy(part.alias("_part"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        ranged.groupBy(part.alias("_nr_part"))
+        .agg(F.count(F.lit(1)).alias("_nr_n"))
         .withColumn(
-            "_offset",
+            "_nr_offset",
             F.coalesce(
-                F.sum("_n").over(
-                    Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+                F.sum("_nr_n").over(
+                    Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
                 ),
                 F.lit(0),
             ),
         )
-        .select("_part", "_offset")
+        .select("_nr_part", "_nr_offset")
     )
-    local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    local = F.col("_nr_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     # One row per range partition: the size of this side is bounded by MAX_RANGES.
-    numbered = ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    out = numbered.withColumn(name, F.col("_offset") + local)
-    return out.drop("_part", "_offset", "_pos", "_tie")
+    numbered = ranged.withColumn("_nr_part", part).join(F.broadcast(offsets), "_nr_part")
+    out = numbered.withColumn(name, F.col("_nr_offset") + local)
+    return out.drop("_nr_part", "_nr_offset", "_nr_pos", "_nr_tie")
 
 
 def assign_batches(
