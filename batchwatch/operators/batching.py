@@ -7,7 +7,9 @@ high bits are the partition index.  That table is checkpointed once so the
 per-partition counts and the local numbers come from the same rows; the
 prefix sum of the counts (one row per partition) then turns local numbers
 into global ones.  A copy of a row may hold any share of the table: a
-position tie-break splits equal keys across ranges.
+position tie-break splits equal keys across ranges.  There are at least as
+many ranges as task slots, so later map-side work on the batches runs in
+parallel even when the table is small.
 """
 
 from __future__ import annotations
@@ -39,7 +41,8 @@ def number_rows(
     order, so those keys should identify a row up to exact copies.
     """
     n = df.count()
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    ranges = max(1, min(MAX_RANGES, max(parallelism, math.ceil(n / rows_per_range))))
     keys = [F.col(c).asc_nulls_first() for c in order_cols]
     work = df
     if tie_break:

@@ -129,9 +129,9 @@ def profile_wide(
     feature_cols = []
     for name, metric in spec.features():
         if metric == "completeness":
-            expr = F.col(f"_{name}__present") / n
+            expr = F.col(f"`_{name}__present`") / n
         elif metric == "approx_distinct_count":
-            expr = F.col(f"_{name}__distinct") / n
+            expr = F.col(f"`_{name}__distinct`") / n
         else:
             expr = F.col(f"`{name}_{metric}`")
         feature_cols.append(expr.cast("double").alias(f"{name}_{metric}"))

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from batchwatch.operators import corrupt, scaling
 from batchwatch.operators.batching import span_aggregates, span_columns
 from batchwatch.operators.corrupt import Corruption
-from batchwatch.operators.forest import ForestParams, fit_and_score, flag, model_rng, score_models
+from batchwatch.operators.forest import ForestParams, fit_and_score, flag, judge_models, spread_models
 from batchwatch.operators.profile import ProfileSpec, feature_vector, profile_wide
 from batchwatch.session import materialize
 
@@ -116,30 +116,21 @@ def judge(
     )
     bounds = materialize(bounds)
     last = bounds.groupBy(*series).agg(F.max("model_id").alias("model_id"))
-    pairs = history_pairs(clean_vectors, series, detector.warmup, detector.max_history, last)
-    history = pairs.join(bounds, [*series, "model_id"]).select(
-        *series, "model_id", "batch_id", F.lit(False).alias("is_test"),
-        *[F.lit(None).cast(test_vectors.schema[c].dataType).alias(c) for c in probe_cols],
-        F.lit(None).cast("int").alias("n_constant_violations"),
-        F.lit(None).cast("array<string>").alias("violated_features"),
-        F.lit(None).cast("int").alias("n_missing_features"),
-        F.lit(None).cast("array<string>").alias("missing_features"),
-        scaling.scale_array(F.col("features"), F.col("lo"), F.col("hi")).alias("x"),
+    history = history_pairs(clean_vectors, series, detector.warmup, detector.max_history, last).select(
+        *series, "model_id", "batch_id", "features"
     )
     n_viol, viol = scaling.constant_violations(F.col("features"), F.col("lo"), F.col("hi"), feature_names)
     n_miss, miss = scaling.missing_features(F.col("features"), feature_names)
     tests = test_vectors.withColumnRenamed("batch_id", "model_id").join(bounds, [*series, "model_id"]).select(
-        *series, "model_id", F.col("model_id").alias("batch_id"), F.lit(True).alias("is_test"),
-        *probe_cols,
+        *series, "model_id", F.col("model_id").alias("batch_id"), *probe_cols,
         n_viol.alias("n_constant_violations"), viol.alias("violated_features"),
         n_miss.alias("n_missing_features"), miss.alias("missing_features"),
-        scaling.scale_array(F.col("features"), F.col("lo"), F.col("hi")).alias("x"),
+        "features", "lo", "hi",
     )
-    scored = score_models(history.unionByName(tests), [*series, "model_id"], detector.forest)
-    sizes = F.col("batch_id") if detector.max_history is None else F.least(F.col("batch_id"), F.lit(detector.max_history))
-    return scored.where(F.col("is_test")).select(
+    scored = judge_models(history, tests, [*series, "model_id"], detector.forest)
+    return scored.select(
         *series_cols, *probe_cols, "batch_id", "score", "threshold", flag().alias("prediction"),
-        sizes.cast("int").alias("history_size"),
+        "history_size",
         "n_constant_violations", "violated_features", "n_missing_features", "missing_features",
         F.col("train_seconds").alias("train_time"), F.col("test_seconds").alias("test_time"),
         (F.col("train_seconds") + F.col("test_seconds")).alias("total_time"),
@@ -350,5 +341,5 @@ def backtest_accepted(
         return pd.DataFrame(out, columns=schema.fieldNames())
 
     if series:
-        return rows.groupBy(*series).applyInPandas(walk, schema)
+        return spread_models(rows, series).groupBy(*series).applyInPandas(walk, schema)
     return rows.withColumn("_run", F.lit(0)).groupBy("_run").applyInPandas(walk, schema)
