@@ -210,8 +210,41 @@ def inject(
     """Corrupt ``chosen`` rows by their ``error_type``; other rows pass unchanged.
 
     Adds ``n_changed`` (cells replaced by types 0-2), ``swapped`` (types 3-4),
-    ``typo_column`` and ``changed`` (type 5).
+    ``typo_column`` and ``changed`` (type 5).  Only chosen rows go through
+    the injectors; the rest are passed on as they are.
     """
+    stats = None
+    if 2 in cfg.error_types and numeric:
+        cols = [c for c in rows.columns if c in set(numeric)]
+        stats = (
+            rows.where(F.col("error_type") == 2)
+            .groupBy(*series_cols, "batch_id")
+            .agg(*[F.avg(f"`{c}`").alias(f"_mean_{i}") for i, c in enumerate(cols)],
+                 *[F.stddev_samp(f"`{c}`").alias(f"_sd_{i}") for i, c in enumerate(cols)])
+        )
+    picked = rows.where(F.col("chosen"))
+    if stats is not None:
+        picked = picked.join(stats, [*series_cols, "batch_id"], "left")
+    changed = _inject_chosen(picked, numeric, text, cfg, series_cols, row_keys, stats is not None)
+    rest = rows.where(~F.col("chosen")).select(
+        *[F.col(f"`{c}`") for c in rows.columns],
+        F.lit(0).alias("n_changed"),
+        F.lit(None).cast("string").alias("swapped"),
+        F.lit(None).cast("string").alias("typo_column"),
+        F.lit(False).alias("changed"),
+    )
+    return changed.unionByName(rest)
+
+
+def _inject_chosen(
+    rows: DataFrame,
+    numeric: Sequence[str],
+    text: Sequence[str],
+    cfg: Corruption,
+    series_cols: Sequence[str],
+    row_keys: Sequence[str],
+    gauss: bool,
+) -> DataFrame:
     every = [c for c in rows.columns if c in set(numeric) | set(text)]
     numeric = [c for c in every if c in set(numeric)]
     text = [c for c in every if c in set(text)]
@@ -222,15 +255,6 @@ def inject(
     def draw(purpose, *extra):
         return F.when(chosen, keyed_uniform(cfg.seed, purpose, *keys, *extra))
 
-    gauss = 2 in cfg.error_types and numeric
-    if gauss:
-        stats = (
-            rows.where(et == 2)
-            .groupBy(*series_cols, "batch_id")
-            .agg(*[F.avg(c).alias(f"_mean_{i}") for i, c in enumerate(numeric)],
-                 *[F.stddev_samp(c).alias(f"_sd_{i}") for i, c in enumerate(numeric)])
-        )
-        rows = rows.join(stats, [*series_cols, "batch_id"], "left")
 
     draws = {"_u_m": draw("subset-size")}
     draws.update({f"_u_pick_{i}": draw("subset", c) for i, c in enumerate(every)})

@@ -73,6 +73,45 @@ class Forest:
     psi: int
 
 
+_REDRAWS = 8
+
+
+def _pick_features(X, rows_sorted, starts, counts, rng):
+    """For each node, a feature drawn uniformly among those that vary in it.
+
+    A feature is drawn uniformly and redrawn while it is constant in the node
+    (rejection sampling, so the choice is uniform over varying features);
+    nodes still unresolved after a few draws get an exhaustive check.
+    Returns the feature (-1 when nothing varies) and its min and max.
+    """
+    n_groups, n_features = starts.size, X.shape[1]
+    group_of = np.repeat(np.arange(n_groups), counts)
+    chosen = np.full(n_groups, -1, dtype=np.int64)
+    lo = np.zeros(n_groups)
+    hi = np.zeros(n_groups)
+    pending = np.flatnonzero(counts >= 2)
+    for _ in range(_REDRAWS):
+        if pending.size == 0:
+            return chosen, lo, hi
+        feature = np.zeros(n_groups, dtype=np.int64)
+        feature[pending] = rng.integers(n_features, size=pending.size)
+        values = X[rows_sorted, feature[group_of]]
+        mn = np.minimum.reduceat(values, starts)[pending]
+        mx = np.maximum.reduceat(values, starts)[pending]
+        ok = mx > mn
+        done = pending[ok]
+        chosen[done], lo[done], hi[done] = feature[done], mn[ok], mx[ok]
+        pending = pending[~ok]
+    for g in pending:
+        block = X[rows_sorted[starts[g] : starts[g] + counts[g]]]
+        bmin, bmax = block.min(axis=0), block.max(axis=0)
+        varying = np.flatnonzero(bmax > bmin)
+        if varying.size:
+            f = varying[rng.integers(varying.size)]
+            chosen[g], lo[g], hi[g] = f, bmin[f], bmax[f]
+    return chosen, lo, hi
+
+
 def grow_forest(X: np.ndarray, psi: int, n_trees: int, rng: np.random.Generator) -> Forest:
     """Grow ``n_trees`` isolation trees on rows of ``X``, ``psi`` rows each."""
     n = X.shape[0]
@@ -95,25 +134,16 @@ def grow_forest(X: np.ndarray, psi: int, n_trees: int, rng: np.random.Generator)
         size.ravel()[groups] = counts
         if depth == depth_limit:
             break
-        values = np.ascontiguousarray(X[row[order]].T)
-        lo = np.minimum.reduceat(values, starts, axis=1).T
-        hi = np.maximum.reduceat(values, starts, axis=1).T
-        varying = hi > lo
-        n_varying = varying.sum(axis=1)
-        splittable = (counts >= 2) & (n_varying > 0)
-        u_feature = rng.random(groups.size)
-        u_split = rng.random(groups.size)
-        nth = np.floor(u_feature * n_varying).astype(np.int64)
-        chosen = np.argmax(np.cumsum(varying, axis=1) > nth[:, None], axis=1)
-        g = np.arange(groups.size)
-        at = lo[g, chosen] + u_split * (hi[g, chosen] - lo[g, chosen])
+        chosen, lo, hi = _pick_features(X, row[order], starts, counts, rng)
+        at = lo + rng.random(groups.size) * (hi - lo)
+        splittable = chosen >= 0
         ok = np.flatnonzero(splittable)
         feature.ravel()[groups[ok]] = chosen[ok]
         split.ravel()[groups[ok]] = at[ok]
         group_of = np.empty(key.size, dtype=np.int64)
-        group_of[order] = np.repeat(g, counts)
+        group_of[order] = np.repeat(np.arange(groups.size), counts)
         moving = splittable[group_of]
-        right = X[row, chosen[group_of]] >= at[group_of]
+        right = X[row, np.maximum(chosen[group_of], 0)] >= at[group_of]
         tree, row = tree[moving], row[moving]
         node = (2 * node + right)[moving]
         if tree.size == 0:

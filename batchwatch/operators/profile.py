@@ -109,11 +109,12 @@ def profile_wide(
     for example the first and last event time of each batch.
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
+    distinct_aggs: list[Column] = []
     for name, kind in spec.columns:
         col = _c(name)
         aggs.append(F.count(col).alias(f"_{name}__present"))
         distinct = F.count_distinct(col) if exact_distinct else approx_distinct(col, kind)
-        aggs.append(distinct.alias(f"_{name}__distinct"))
+        distinct_aggs.append(distinct.alias(f"_{name}__distinct"))
         if kind == "numeric":
             value = col.cast("double")
             aggs += [
@@ -125,6 +126,13 @@ def profile_wide(
         else:
             aggs.append(F.max(peculiarity_score(col)).alias(f"{name}_pcidx"))
     agg = df.groupBy(*group_cols).agg(*aggs, *[a.alias(n) for n, a in extra_aggs])
+    if distinct_aggs:
+        # Distinct counts run as their own aggregate.  Mixed with the others,
+        # sketch buffers would move every aggregate off the generated-code
+        # hash path, and exact counts would drag every input through the
+        # distinct rewrite's expansion.
+        distinct = df.groupBy(*group_cols).agg(*distinct_aggs)
+        agg = join_on_keys(agg, distinct, group_cols)
     n = F.col("_n").cast("double")
     feature_cols = []
     for name, metric in spec.features():
@@ -143,6 +151,20 @@ def profile_wide(
     )
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL keys match each other."""
+    r = right.select(*[F.col(f"`{k}`").alias(f"_r_{i}") for i, k in enumerate(keys)],
+                     *[F.col(f"`{c}`") for c in right.columns if c not in set(keys)])
+    cond = None
+    for i, k in enumerate(keys):
+        term = F.col(f"`{k}`").eqNullSafe(F.col(f"_r_{i}"))
+        cond = term if cond is None else cond & term
+    if cond is None:
+        raise ValueError("a key is needed to join profiles")
+    joined = left.join(r, cond)
+    return joined.drop(*[f"_r_{i}" for i in range(len(keys))])
+
+
 def wide_to_long(wide: DataFrame, spec: ProfileSpec, id_cols: Sequence[str]) -> DataFrame:
     """Unpivot a wide profile to (ids..., column, metric, value), NULLs kept."""
     entries = [

@@ -175,8 +175,12 @@ def corrupted_vectors(
     rows = batched.join(bad, keys)
     chosen = corrupt.choose_rows(rows, cfg, [*series_cols, *run_cols], row_keys, max_group_rows)
     injected = corrupt.inject(chosen, spec.numeric, spec.text, cfg, [*series_cols, *run_cols], row_keys)
+    # The profile reads the corrupted rows twice (statistics and sketches).
+    injected = injected.persist()
     wide = profile_wide(injected, spec, [*series_cols, *run_cols, "batch_id"], exact_distinct)
-    return materialize(wide.select(*series_cols, *run_cols, "batch_id", feature_vector(spec).alias("features")))
+    out = materialize(wide.select(*series_cols, *run_cols, "batch_id", feature_vector(spec).alias("features")))
+    injected.unpersist()
+    return out
 
 
 @dataclass

@@ -59,4 +59,9 @@ def materialize(df: DataFrame) -> DataFrame:
     bounds) and before steps that need a stable row order.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint runs the plan again after the job that computes it;
+    # keeping the rows cached meanwhile makes that second pass a cache read.
+    cached = df.persist()
+    copy = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return copy
