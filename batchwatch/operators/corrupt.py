@@ -177,28 +177,6 @@ def _placeholder(dtype: T.DataType) -> Column:
     return F.lit(NUMBER_PLACEHOLDER).cast(dtype)
 
 
-def _ranks(names: Sequence[str], draw_col) -> dict[str, Column]:
-    """Rank of each name's draw among all names (0 = smallest; ties by position)."""
-    out = {}
-    for i, c in enumerate(names):
-        terms = [F.lit(0)]
-        for j, d in enumerate(names):
-            if i != j:
-                earlier = (draw_col(d) < draw_col(c)) | ((draw_col(d) == draw_col(c)) & F.lit(j < i))
-                terms.append(earlier.cast("int"))
-        out[c] = reduce(add, terms)
-    return out
-
-
-def _pick(names: Sequence[str], ranks: dict[str, Column], rank: int, value_of) -> Column:
-    """The value (via ``value_of``) of the name holding ``rank``."""
-    expr = None
-    for c in names:
-        cond = ranks[c] == rank
-        expr = F.when(cond, value_of(c)) if expr is None else expr.when(cond, value_of(c))
-    return expr
-
-
 def inject(
     rows: DataFrame,
     numeric: Sequence[str],
@@ -236,6 +214,12 @@ def inject(
     return changed.unionByName(rest)
 
 
+def _order(draw_cols: Sequence[str]) -> Column:
+    """Column positions (0-based) sorted by their draws, ties by position."""
+    pairs = [F.struct(F.col(d).alias("u"), F.lit(i).alias("i")) for i, d in enumerate(draw_cols)]
+    return F.array_sort(F.array(*pairs)).getField("i")
+
+
 def _inject_chosen(
     rows: DataFrame,
     numeric: Sequence[str],
@@ -253,9 +237,12 @@ def _inject_chosen(
     keys = _keys(series_cols, "batch_id", *row_keys)
 
     def draw(purpose, *extra):
-        return F.when(chosen, keyed_uniform(cfg.seed, purpose, *keys, *extra))
+        return keyed_uniform(cfg.seed, purpose, *keys, *extra)
 
+    def quoted(c):
+        return F.col(f"`{c}`")
 
+    # First stage: every draw of the row as a column, each hashed once.
     draws = {"_u_m": draw("subset-size")}
     draws.update({f"_u_pick_{i}": draw("subset", c) for i, c in enumerate(every)})
     draws.update({f"_u_num_{i}": draw("swap-numeric", c) for i, c in enumerate(numeric)})
@@ -268,28 +255,19 @@ def _inject_chosen(
             draws.update({f"_u_g1_{i}": draw("gauss-1", c), f"_u_g2_{i}": draw("gauss-2", c), f"_u_f_{i}": draw("gauss-width", c)})
     staged = rows.select("*", *[v.alias(k) for k, v in draws.items()])
 
-    pos = {c: i for i, c in enumerate(every)}
-    npos = {c: i for i, c in enumerate(numeric)}
-    tpos = {c: i for i, c in enumerate(text)}
-
-    def quoted(c):
-        return F.col(f"`{c}`")
-
-    # Second stage: ranks of the draws, subset flags and replacement values,
-    # each computed once as a column.
-    derived: dict[str, Column] = {"_m": 1 + F.floor(F.col("_u_m") * F.lit(len(every)))}
-    pick_rank = _ranks(every, lambda c: F.col(f"_u_pick_{pos[c]}"))
-    for c in every:
-        derived[f"_in_{pos[c]}"] = pick_rank[c] < F.col("_m")
-    for c, r in _ranks(numeric, lambda c: F.col(f"_u_num_{npos[c]}")).items():
-        derived[f"_rn_{npos[c]}"] = r
-    for c, r in _ranks(text, lambda c: F.col(f"_u_txt_{tpos[c]}")).items():
-        derived[f"_rt_{tpos[c]}"] = r
-    for c, r in _ranks(text, lambda c: F.col(f"_u_tcol_{tpos[c]}")).items():
-        derived[f"_rc_{tpos[c]}"] = r
+    # Second stage: the order of the columns under each kind of draw.  The
+    # subset holds the m columns with the smallest draws; a swap takes the
+    # two smallest of its kind; a typo the smallest text column.
+    m = 1 + F.floor(F.col("_u_m") * F.lit(len(every))).cast("int")
+    derived: dict[str, Column] = {"_m": m, "_subset": F.slice(_order([f"_u_pick_{i}" for i in range(len(every))]), 1, m)}
+    if len(numeric) >= 2:
+        derived["_num_order"] = _order([f"_u_num_{i}" for i in range(len(numeric))])
+    if len(text) >= 2:
+        derived["_txt_order"] = _order([f"_u_txt_{i}" for i in range(len(text))])
+    if text:
+        derived["_tcol"] = F.element_at(_order([f"_u_tcol_{i}" for i in range(len(text))]), 1)
     if gauss:
-        for c in numeric:
-            i = npos[c]
+        for i, c in enumerate(numeric):
             mean, sd = F.col(f"_mean_{i}"), F.col(f"_sd_{i}")
             derived[f"_gok_{i}"] = mean.isNotNull() & sd.isNotNull() & ~F.isnan(mean) & ~F.isnan(sd)
             z = F.sqrt(-2.0 * F.log(F.col(f"_u_g1_{i}"))) * F.cos(2.0 * math.pi * F.col(f"_u_g2_{i}"))
@@ -297,19 +275,22 @@ def _inject_chosen(
             derived[f"_g_{i}"] = (mean + width * sd * z).cast(types[c])
     ranked = staged.select("*", *[v.alias(k) for k, v in derived.items()])
 
-    num_rank = {c: F.col(f"_rn_{npos[c]}") for c in numeric}
-    txt_rank = {c: F.col(f"_rt_{tpos[c]}") for c in text}
-    tcol_rank = {c: F.col(f"_rc_{tpos[c]}") for c in text}
     third: dict[str, Column] = {}
     if len(numeric) >= 2:
-        third["_num_a"] = _pick(numeric, num_rank, 0, quoted)
-        third["_num_b"] = _pick(numeric, num_rank, 1, quoted)
+        values = F.array(*[quoted(c).cast("double") for c in numeric])
+        third["_num_a"] = F.element_at(F.col("_num_order"), 1)
+        third["_num_b"] = F.element_at(F.col("_num_order"), 2)
+        third["_num_va"] = F.element_at(values, F.element_at(F.col("_num_order"), 1) + 1)
+        third["_num_vb"] = F.element_at(values, F.element_at(F.col("_num_order"), 2) + 1)
     if len(text) >= 2:
-        third["_txt_a"] = _pick(text, txt_rank, 0, quoted)
-        third["_txt_b"] = _pick(text, txt_rank, 1, quoted)
+        values = F.array(*[quoted(c) for c in text])
+        third["_txt_a"] = F.element_at(F.col("_txt_order"), 1)
+        third["_txt_b"] = F.element_at(F.col("_txt_order"), 2)
+        third["_txt_va"] = F.element_at(values, F.element_at(F.col("_txt_order"), 1) + 1)
+        third["_txt_vb"] = F.element_at(values, F.element_at(F.col("_txt_order"), 2) + 1)
     if text:
-        third["_typo_src"] = _pick(text, tcol_rank, 0, quoted)
-        third["_typo_col"] = _pick(text, tcol_rank, 0, lambda c: F.lit(c))
+        third["_typo_src"] = F.element_at(F.array(*[quoted(c) for c in text]), F.col("_tcol") + 1)
+        third["_typo_col"] = F.element_at(F.array(*[F.lit(c) for c in text]), F.col("_tcol") + 1)
     ranked = ranked.select("*", *[v.alias(k) for k, v in third.items()])
 
     if text:
@@ -322,54 +303,52 @@ def _inject_chosen(
         typo_value = F.when(near.isNotNull(), F.overlay(drawn_text, swap_to, at + 1, F.lit(1))).otherwise(drawn_text)
         ranked = ranked.withColumn("_typo_new", typo_value)
 
+    pos = {c: i for i, c in enumerate(every)}
     new_cols = {}
     for c in every:
         value = quoted(c)
-        inside = F.col(f"_in_{pos[c]}")
-        expr = F.when(~chosen | et.isNull(), value)
+        inside = F.array_contains(F.col("_subset"), pos[c])
+        expr = F.when(et.isNull(), value)
         expr = expr.when((et == 0) & inside, F.lit(None).cast(types[c]))
         expr = expr.when((et == 1) & inside, _placeholder(types[c]))
-        if c in npos:
-            i = npos[c]
+        if c in numeric:
+            i = numeric.index(c)
             if gauss:
                 expr = expr.when((et == 2) & inside & F.col(f"_gok_{i}"), F.col(f"_g_{i}"))
             if len(numeric) >= 2:
-                expr = expr.when((et == 3) & (num_rank[c] == 0), F.col("_num_b").cast(types[c]))
-                expr = expr.when((et == 3) & (num_rank[c] == 1), F.col("_num_a").cast(types[c]))
+                expr = expr.when((et == 3) & (F.col("_num_a") == i), F.col("_num_vb").cast(types[c]))
+                expr = expr.when((et == 3) & (F.col("_num_b") == i), F.col("_num_va").cast(types[c]))
         else:
+            i = text.index(c)
             if len(text) >= 2:
-                expr = expr.when((et == 4) & (txt_rank[c] == 0), F.col("_txt_b"))
-                expr = expr.when((et == 4) & (txt_rank[c] == 1), F.col("_txt_a"))
-            expr = expr.when((et == 5) & (tcol_rank[c] == 0), F.col("_typo_new"))
+                expr = expr.when((et == 4) & (F.col("_txt_a") == i), F.col("_txt_vb"))
+                expr = expr.when((et == 4) & (F.col("_txt_b") == i), F.col("_txt_va"))
+            expr = expr.when((et == 5) & (F.col("_tcol") == i), F.col("_typo_new"))
         new_cols[c] = expr.otherwise(value).alias(c)
 
     gauss_count = F.lit(0)
     if gauss:
-        gauss_count = reduce(add, [(F.col(f"_in_{pos[c]}") & F.col(f"_gok_{npos[c]}")).cast("int") for c in numeric])
+        gauss_count = reduce(add, [(F.array_contains(F.col("_subset"), pos[c]) & F.col(f"_gok_{numeric.index(c)}")).cast("int") for c in numeric])
     n_changed = (
-        F.when(~chosen | et.isNull(), 0)
+        F.when(et.isNull(), 0)
         .when(et.isin(0, 1), F.col("_m"))
         .when(et == 2, gauss_count)
         .otherwise(0)
         .cast("int")
     )
 
-    def swapped_names(names, ranks):
-        if len(names) < 2:
-            return F.lit(None).cast("string")
-        idx = {c: i for i, c in enumerate(names)}
-        a = _pick(names, ranks, 0, lambda c: F.lit(idx[c]))
-        b = _pick(names, ranks, 1, lambda c: F.lit(idx[c]))
+    def swapped_names(names, a, b):
         arr = F.array(*[F.lit(c) for c in names])
         return F.concat_ws("|", F.element_at(arr, F.least(a, b) + 1), F.element_at(arr, F.greatest(a, b) + 1))
 
-    swapped = (
-        F.when(chosen & (et == 3), swapped_names(numeric, num_rank))
-        .when(chosen & (et == 4), swapped_names(text, txt_rank))
-    )
+    swapped = F.lit(None).cast("string")
+    if len(numeric) >= 2:
+        swapped = F.when(et == 3, swapped_names(numeric, F.col("_num_a"), F.col("_num_b")))
+    if len(text) >= 2:
+        swapped = F.when(et == 4, swapped_names(text, F.col("_txt_a"), F.col("_txt_b"))).otherwise(swapped)
     if text:
-        typo_column = F.when(chosen & (et == 5), F.col("_typo_col"))
-        typo_changed = F.when(chosen & (et == 5), ~F.col("_typo_src").eqNullSafe(F.col("_typo_new"))).otherwise(False)
+        typo_column = F.when(et == 5, F.col("_typo_col"))
+        typo_changed = F.when(et == 5, ~F.col("_typo_src").eqNullSafe(F.col("_typo_new"))).otherwise(False)
     else:
         typo_column, typo_changed = F.lit(None).cast("string"), F.lit(False)
     keep = [c for c in rows.columns if not (c.startswith("_mean_") or c.startswith("_sd_"))]

@@ -327,69 +327,3 @@ def scale_matrix(X: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
         out = (X - lo) / (hi - lo)
     unknown = np.isnan(X) | np.isnan(lo) | np.isnan(hi) | (hi == lo)
     return np.clip(np.where(unknown, 0.5, out), -_CLIP, _CLIP)
-
-
-def _vectors(values) -> np.ndarray:
-    """Feature arrays (NULL elements as NaN) stacked into a float matrix."""
-    if len(values) == 0:
-        return np.zeros((0, 0))
-    return np.vstack([np.array([np.nan if v is None else v for v in row], dtype=np.float64) for row in values])
-
-
-def judge_models(
-    history: DataFrame,
-    tests: DataFrame,
-    model_cols: Sequence[str],
-    params: ForestParams,
-    emit_history: bool = False,
-) -> DataFrame:
-    """Fit one forest per model on its history and score its test rows.
-
-    ``history``: model keys, ``batch_id`` and raw ``features``.
-    ``tests``: model keys, ``batch_id``, raw ``features``, the model's bounds
-    ``lo`` and ``hi``, and any other columns, which pass through.  Both sides
-    are scaled with the model's bounds inside the group.  Returns the test
-    rows (and, with ``emit_history``, the history rows) with score,
-    threshold, history size and fit and scoring seconds.
-    """
-    keys = list(model_cols)
-    key_fields = [f for f in tests.schema.fields if f.name in set(keys)]
-    extra = [f for f in tests.schema.fields if f.name not in set(keys) | {"batch_id", "features", "lo", "hi"}]
-    fields = key_fields + [T.StructField("batch_id", T.LongType()), T.StructField("is_test", T.BooleanType())]
-    fields += extra + [T.StructField("history_size", T.IntegerType())] + SCORE_FIELDS
-    schema = T.StructType(fields)
-    names = schema.fieldNames()
-
-    def run(hist: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
-        if test.empty:
-            return pd.DataFrame(columns=names)
-        hist = hist.sort_values("batch_id", kind="stable")
-        lo = np.array([np.nan if v is None else v for v in test["lo"].iloc[0]], dtype=np.float64)
-        hi = np.array([np.nan if v is None else v for v in test["hi"].iloc[0]], dtype=np.float64)
-        H = scale_matrix(_vectors(hist["features"].tolist()), lo, hi)
-        P = scale_matrix(_vectors(test["features"].tolist()), lo, hi)
-        key = [test[k].iloc[0] for k in keys]
-        _, train_scores, probe_scores, cut, fit_s, test_s = fit_and_score(H, P, params, key)
-        out = test[[k for k in keys] + ["batch_id"] + [f.name for f in extra]].copy()
-        out["is_test"] = True
-        out["score"] = probe_scores
-        if emit_history:
-            h = pd.DataFrame({k: key[i] for i, k in enumerate(keys)}, index=range(len(hist)))
-            h["batch_id"] = hist["batch_id"].to_numpy()
-            h["is_test"] = False
-            for f in extra:
-                h[f.name] = None
-            h["score"] = train_scores
-            out = pd.concat([h, out], ignore_index=True)
-        out["history_size"] = len(hist)
-        out["threshold"] = cut
-        out["train_seconds"] = fit_s
-        out["test_seconds"] = test_s
-        return out[names]
-
-    # Fresh column identities: both sides may come from the same profiles.
-    history = history.select(*[F.col(f"`{c}`").alias(c) for c in history.columns])
-    tests = tests.select(*[F.col(f"`{c}`").alias(c) for c in tests.columns])
-    left = spread_models(history, keys).groupBy(*keys)
-    right = spread_models(tests, keys).groupBy(*keys)
-    return left.cogroup(right).applyInPandas(run, schema)

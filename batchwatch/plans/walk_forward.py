@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from batchwatch.operators import corrupt, scaling
 from batchwatch.operators.batching import span_aggregates, span_columns
 from batchwatch.operators.corrupt import Corruption
-from batchwatch.operators.forest import ForestParams, fit_and_score, flag, judge_models, spread_models
+from batchwatch.operators.forest import ForestParams, fit_and_score, flag, scale_matrix, spread_models
 from batchwatch.operators.profile import ProfileSpec, feature_vector, profile_wide
 from batchwatch.session import materialize
 
@@ -85,6 +85,18 @@ def history_pairs(
     return out.drop("_series") if not series_cols else out
 
 
+MODELS_PER_GROUP = 16
+
+
+def _history_chunks(batch_id: Column, last_chunk: Column, max_history: int | None) -> Column:
+    """Chunks of models (``model_id div MODELS_PER_GROUP``) whose history holds ``batch_id``."""
+    first = ((batch_id + 1) / F.lit(MODELS_PER_GROUP)).cast("long")
+    last = last_chunk if max_history is None else F.least(
+        ((batch_id + max_history) / F.lit(MODELS_PER_GROUP)).cast("long"), last_chunk
+    )
+    return F.when(first <= last, F.sequence(first, last)).otherwise(_no_models())
+
+
 def judge(
     clean_vectors: DataFrame,
     test_vectors: DataFrame,
@@ -101,42 +113,110 @@ def judge(
     Returns one row per test vector with score, threshold, prediction,
     history size, constant-feature violations, missing features and the
     forest's fit and scoring seconds.
+
+    Models are grouped in chunks of consecutive batches of one series; each
+    chunk receives, once, the history its latest model needs, so history
+    rows are copied per chunk rather than per model.  Inside the group every
+    model takes its own history slice, bounds and scaling.
     """
     series = list(series_cols)
     if not series:
         series = ["_series"]
         clean_vectors = clean_vectors.withColumn("_series", F.lit(0))
         test_vectors = test_vectors.withColumn("_series", F.lit(0))
-    tested = test_vectors.select(*series, F.col("batch_id").alias("model_id")).distinct()
-    bounds = scaling.bounds_arrays(
-        scaling.history_bounds(clean_vectors, series, detector.warmup, detector.max_history).join(
-            tested, [*series, "model_id"], "left_semi"
-        ),
-        series,
+    tests = test_vectors.where(F.col("batch_id") >= detector.warmup).select(
+        *series, *probe_cols, "batch_id", "features",
+        (F.col("batch_id") / F.lit(MODELS_PER_GROUP)).cast("long").alias("_chunk"),
     )
-    bounds = materialize(bounds)
-    last = bounds.groupBy(*series).agg(F.max("model_id").alias("model_id"))
-    history = history_pairs(clean_vectors, series, detector.warmup, detector.max_history, last).select(
-        *series, "model_id", "batch_id", "features"
+    last = tests.groupBy(*series).agg(F.max("_chunk").alias("_last"))
+    history = clean_vectors.join(last, series).select(
+        *series, "batch_id", "features",
+        F.explode(_history_chunks(F.col("batch_id"), F.col("_last"), detector.max_history)).alias("_chunk"),
     )
-    n_viol, viol = scaling.constant_violations(F.col("features"), F.col("lo"), F.col("hi"), feature_names)
-    n_miss, miss = scaling.missing_features(F.col("features"), feature_names)
-    tests = test_vectors.withColumnRenamed("batch_id", "model_id").join(bounds, [*series, "model_id"]).select(
-        *series, "model_id", F.col("model_id").alias("batch_id"), *probe_cols,
-        n_viol.alias("n_constant_violations"), viol.alias("violated_features"),
-        n_miss.alias("n_missing_features"), miss.alias("missing_features"),
-        "features", "lo", "hi",
-    )
-    scored = judge_models(history, tests, [*series, "model_id"], detector.forest)
+    scored = judge_chunks(history, tests, [*series, "_chunk"], series, list(probe_cols), feature_names, detector)
     return scored.select(
         *series_cols, *probe_cols, "batch_id", "score", "threshold", flag().alias("prediction"),
-        "history_size",
-        "n_constant_violations", "violated_features", "n_missing_features", "missing_features",
+        "history_size", "n_constant_violations", "violated_features", "n_missing_features", "missing_features",
         F.col("train_seconds").alias("train_time"), F.col("test_seconds").alias("test_time"),
         (F.col("train_seconds") + F.col("test_seconds")).alias("total_time"),
     )
 
 
+def _matrix(values) -> np.ndarray:
+    rows = [np.array([np.nan if v is None else v for v in row], dtype=np.float64) for row in values]
+    return np.vstack(rows) if rows else np.zeros((0, 0))
+
+
+def judge_chunks(
+    history: DataFrame,
+    tests: DataFrame,
+    group_cols: Sequence[str],
+    series_cols: Sequence[str],
+    probe_cols: Sequence[str],
+    feature_names: Sequence[str],
+    detector: Detector,
+) -> DataFrame:
+    """Cogroup history and test rows by chunk and judge every model of the chunk."""
+    keys = list(group_cols)
+    key_fields = [f for f in tests.schema.fields if f.name in set(series_cols)]
+    probe_fields = [tests.schema[c] for c in probe_cols]
+    schema = T.StructType(
+        key_fields + probe_fields + [
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("score", T.DoubleType()),
+            T.StructField("threshold", T.DoubleType()),
+            T.StructField("history_size", T.IntegerType()),
+            T.StructField("n_constant_violations", T.IntegerType()),
+            T.StructField("violated_features", T.ArrayType(T.StringType())),
+            T.StructField("n_missing_features", T.IntegerType()),
+            T.StructField("missing_features", T.ArrayType(T.StringType())),
+            T.StructField("train_seconds", T.DoubleType()),
+            T.StructField("test_seconds", T.DoubleType()),
+        ]
+    )
+    names = np.array(list(feature_names), dtype=object)
+    params, window = detector.forest, detector.max_history
+    series = list(series_cols)
+
+    def run(hist: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
+        if test.empty:
+            return pd.DataFrame(columns=schema.fieldNames())
+        hist = hist.sort_values("batch_id", kind="stable")
+        ids = hist["batch_id"].to_numpy()
+        H = _matrix(hist["features"].tolist())
+        out = []
+        for t, probes in test.groupby("batch_id", sort=True):
+            t = int(t)
+            keep = (ids < t) if window is None else ((ids < t) & (ids >= t - window))
+            Ht = H[keep]
+            P = _matrix(probes["features"].tolist())
+            with np.errstate(all="ignore"):
+                lo = np.nanmin(Ht, axis=0) if Ht.size else np.full(P.shape[1], np.nan)
+                hi = np.nanmax(Ht, axis=0) if Ht.size else np.full(P.shape[1], np.nan)
+            key = [probes[k].iloc[0] for k in series] + [t]
+            _, _, probe_scores, cut, fit_s, test_s = fit_and_score(
+                scale_matrix(Ht, lo, hi), scale_matrix(P, lo, hi), params, key
+            )
+            constant = ~np.isnan(lo) & (lo == hi)
+            for i, (_, row) in enumerate(probes.iterrows()):
+                x = P[i]
+                violated = constant & (np.isnan(x) | (x != lo))
+                missing = np.isnan(x)
+                out.append(
+                    [*(row[k] for k in series), *(row[c] for c in probe_cols), t, float(probe_scores[i]), cut,
+                     int(keep.sum()), int(violated.sum()), list(names[violated]), int(missing.sum()),
+                     list(names[missing]), fit_s, test_s]
+                )
+        return pd.DataFrame(out, columns=schema.fieldNames())
+
+    # Fresh column identities: both sides may come from the same profiles.
+    history = history.select(*[F.col(f"`{c}`").alias(c) for c in history.columns])
+    tests = tests.select(*[F.col(f"`{c}`").alias(c) for c in tests.columns])
+    left = spread_models(history, keys).groupBy(*keys)
+    right = spread_models(tests, keys).groupBy(*keys)
+    return left.cogroup(right).applyInPandas(run, schema)
+
+
 def profile_batches(
     batched: DataFrame,
     spec: ProfileSpec,
@@ -173,13 +253,14 @@ def corrupted_vectors(
     keys = [*series_cols, "batch_id"]
     bad = plan.where(F.col("ground_truth") == 1).select(*keys, *run_cols, "error_type", "n_corrupt", "n_rows")
     rows = batched.join(bad, keys)
-    chosen = corrupt.choose_rows(rows, cfg, [*series_cols, *run_cols], row_keys, max_group_rows)
-    injected = corrupt.inject(chosen, spec.numeric, spec.text, cfg, [*series_cols, *run_cols], row_keys)
-    # The profile reads the corrupted rows twice (statistics and sketches).
-    injected = injected.persist()
+    # Injection reads the flagged rows three times (chosen rows, the rest and
+    # batch statistics) and the profile reads its input twice: keep both.
+    chosen = corrupt.choose_rows(rows, cfg, [*series_cols, *run_cols], row_keys, max_group_rows).persist()
+    injected = corrupt.inject(chosen, spec.numeric, spec.text, cfg, [*series_cols, *run_cols], row_keys).persist()
     wide = profile_wide(injected, spec, [*series_cols, *run_cols, "batch_id"], exact_distinct)
     out = materialize(wide.select(*series_cols, *run_cols, "batch_id", feature_vector(spec).alias("features")))
     injected.unpersist()
+    chosen.unpersist()
     return out
 
 
