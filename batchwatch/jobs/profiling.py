@@ -26,8 +26,15 @@ from batchwatch.sources.feeds import FEEDS, SENSOR_MEASURES, read_table
 GRID_SIZES = (100, 1000, 10000)
 
 
-def _sensor_batches(spark, data_dir, size=100, max_batches=None) -> DataFrame:
+def _sensor_batches(spark, data_dir, size=100, max_batches=None, columns=None) -> DataFrame:
+    """Sensor rows with batch and position; ``columns`` limits what is carried.
+
+    Numbering checkpoints its input, which column pruning cannot cross, so
+    jobs name the columns they need up front.
+    """
     raw = read_table(spark, data_dir, "sensor_readings")
+    if columns is not None:
+        raw = raw.select(*dict.fromkeys(["ingest_ts", "reading_id", *columns]))
     batched = batching.assign_batches(raw, ("ingest_ts", "reading_id"), size, tie_break=True)
     return batching.first_batches(batched, max_batches)
 
@@ -39,12 +46,12 @@ def assign_batches(spark: SparkSession, data_dir: str, size: int = 100) -> DataF
 
 def first_batches(spark: SparkSession, data_dir: str, size: int = 100, max_batches: int = 200) -> DataFrame:
     """The readings of the first ``max_batches`` sensor batches."""
-    return _sensor_batches(spark, data_dir, size, max_batches).select("batch_id", "row_idx", "reading_id")
+    return _sensor_batches(spark, data_dir, size, max_batches, ["reading_id"]).select("batch_id", "row_idx", "reading_id")
 
 
 def batch_span(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Time covered by each sensor batch, first to last row by position."""
-    return batching.batch_span(_sensor_batches(spark, data_dir, size), "reading_ts")
+    return batching.batch_span(_sensor_batches(spark, data_dir, size, columns=["reading_ts"]), "reading_ts")
 
 
 def batch_counts(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
@@ -56,7 +63,7 @@ def batch_counts(spark: SparkSession, data_dir: str, size: int = 100) -> DataFra
 
 def completeness(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Non-NULL share of each sensor measurement in each batch."""
-    batched = _sensor_batches(spark, data_dir, size)
+    batched = _sensor_batches(spark, data_dir, size, columns=SENSOR_MEASURES)
     n = F.count(F.lit(1)).cast("double")
     agg = batched.groupBy("batch_id").agg(*[(F.count(m) / n).alias(m) for m in SENSOR_MEASURES])
     entries = [F.struct(F.lit(m).alias("column"), F.col(m).alias("completeness")) for m in SENSOR_MEASURES]
@@ -65,7 +72,7 @@ def completeness(spark: SparkSession, data_dir: str, size: int = 100) -> DataFra
 
 def numeric_profile(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Max, mean, min and sample stddev of each sensor measurement per batch."""
-    batched = _sensor_batches(spark, data_dir, size)
+    batched = _sensor_batches(spark, data_dir, size, columns=SENSOR_MEASURES)
     aggs = []
     for m in SENSOR_MEASURES:
         aggs += [F.max(m).alias(f"{m}__max"), F.avg(m).alias(f"{m}__mean"),
