@@ -104,6 +104,7 @@ def judge(
     detector: Detector,
     series_cols: Sequence[str] = (),
     probe_cols: Sequence[str] = (),
+    emit_history: bool = False,
 ) -> DataFrame:
     """Score and flag test vectors against the clean history of their series.
 
@@ -112,7 +113,9 @@ def judge(
     ``features``; several probes may share one model, history and forest.
     Returns one row per test vector with score, threshold, prediction,
     history size, constant-feature violations, missing features and the
-    forest's fit and scoring seconds.
+    forest's fit and scoring seconds.  With ``emit_history`` the history
+    batches of every model are returned too, scored by that model's forest
+    (``is_test`` false).
 
     Models are grouped in chunks of consecutive batches of one series; each
     chunk receives, once, the history its latest model needs, so history
@@ -133,9 +136,14 @@ def judge(
         *series, "batch_id", "features",
         F.explode(_history_chunks(F.col("batch_id"), F.col("_last"), detector.max_history)).alias("_chunk"),
     )
-    scored = judge_chunks(history, tests, [*series, "_chunk"], series, list(probe_cols), feature_names, detector)
+    scored = judge_chunks(
+        history, tests, [*series, "_chunk"], series, list(probe_cols), feature_names, detector, emit_history
+    )
+    if not emit_history:
+        scored = scored.where(F.col("is_test"))
+    extra = ["model_id", "is_test"] if emit_history else []
     return scored.select(
-        *series_cols, *probe_cols, "batch_id", "score", "threshold", flag().alias("prediction"),
+        *series_cols, *probe_cols, *extra, "batch_id", "score", "threshold", flag().alias("prediction"),
         "history_size", "n_constant_violations", "violated_features", "n_missing_features", "missing_features",
         F.col("train_seconds").alias("train_time"), F.col("test_seconds").alias("test_time"),
         (F.col("train_seconds") + F.col("test_seconds")).alias("total_time"),
@@ -155,6 +163,7 @@ def judge_chunks(
     probe_cols: Sequence[str],
     feature_names: Sequence[str],
     detector: Detector,
+    emit_history: bool = False,
 ) -> DataFrame:
     """Cogroup history and test rows by chunk and judge every model of the chunk."""
     keys = list(group_cols)
@@ -162,6 +171,8 @@ def judge_chunks(
     probe_fields = [tests.schema[c] for c in probe_cols]
     schema = T.StructType(
         key_fields + probe_fields + [
+            T.StructField("model_id", T.LongType()),
+            T.StructField("is_test", T.BooleanType()),
             T.StructField("batch_id", T.LongType()),
             T.StructField("score", T.DoubleType()),
             T.StructField("threshold", T.DoubleType()),
@@ -194,17 +205,25 @@ def judge_chunks(
                 lo = np.nanmin(Ht, axis=0) if Ht.size else np.full(P.shape[1], np.nan)
                 hi = np.nanmax(Ht, axis=0) if Ht.size else np.full(P.shape[1], np.nan)
             key = [probes[k].iloc[0] for k in series] + [t]
-            _, _, probe_scores, cut, fit_s, test_s = fit_and_score(
+            _, train_scores, probe_scores, cut, fit_s, test_s = fit_and_score(
                 scale_matrix(Ht, lo, hi), scale_matrix(P, lo, hi), params, key
             )
             constant = ~np.isnan(lo) & (lo == hi)
+            n_hist = int(keep.sum())
+            first = probes.iloc[0]
+            if emit_history:
+                for b, sc in zip(ids[keep], train_scores):
+                    out.append(
+                        [*(first[k] for k in series), *(None for _ in probe_cols), t, False, int(b), float(sc),
+                         cut, n_hist, None, None, None, None, fit_s, test_s]
+                    )
             for i, (_, row) in enumerate(probes.iterrows()):
                 x = P[i]
                 violated = constant & (np.isnan(x) | (x != lo))
                 missing = np.isnan(x)
                 out.append(
-                    [*(row[k] for k in series), *(row[c] for c in probe_cols), t, float(probe_scores[i]), cut,
-                     int(keep.sum()), int(violated.sum()), list(names[violated]), int(missing.sum()),
+                    [*(row[k] for k in series), *(row[c] for c in probe_cols), t, True, t, float(probe_scores[i]), cut,
+                     n_hist, int(violated.sum()), list(names[violated]), int(missing.sum()),
                      list(names[missing]), fit_s, test_s]
                 )
         return pd.DataFrame(out, columns=schema.fieldNames())

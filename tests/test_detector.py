@@ -100,3 +100,28 @@ def test_spark_scores_equal_local_forest(spark):
         assert out[t]["score"] == pytest.approx(probe[0], abs=1e-12)
         assert out[t]["threshold"] == pytest.approx(cut, abs=1e-12)
         assert out[t]["history_size"] == t
+
+
+def test_fitted_nodes_reproduce_scores(spark, tiny_dir):
+    from batchwatch.jobs import detection
+
+    nodes = detection.iforest_fit(spark, tiny_dir).where("model_id = 20").toPandas()
+    scored = detection.iforest_score(spark, tiny_dir).where("model_id = 20").toPandas()
+    psi = int(nodes["psi"].iloc[0])
+    depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
+    heap = 2 ** (depth + 1)
+    n_trees = int(nodes["tree_id"].max()) + 1
+    feature = np.full((n_trees, heap), -1)
+    split = np.zeros((n_trees, heap))
+    size = np.zeros((n_trees, heap), dtype=int)
+    for r in nodes.itertuples():
+        if not np.isnan(r.split):
+            feature[r.tree_id, r.node_id], split[r.tree_id, r.node_id] = int(r.feature_idx), r.split
+        size[r.tree_id, r.node_id] = r.size
+    forest = fo.Forest(feature, split, size, depth, psi)
+    vectors = {r["batch_id"]: r["features"] for r in detection.sensor_vectors(spark, tiny_dir).collect()}
+    hist = np.array([[np.nan if v is None else v for v in vectors[b]] for b in range(20)])
+    lo, hi = np.nanmin(hist, axis=0), np.nanmax(hist, axis=0)
+    for row in scored.itertuples():
+        x = np.array([[np.nan if v is None else v for v in vectors[row.batch_id]]])
+        assert fo.scores(forest, fo.scale_matrix(x, lo, hi))[0] == pytest.approx(row.score, abs=1e-12)
