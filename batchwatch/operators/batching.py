@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwatch.functions.timekeys import floor_seconds
@@ -55,23 +55,18 @@ def number_rows(
     )
     ranged = materialize(ranged)
     part = F.shiftright(F.col("_nr_pos"), _LOCAL_BITS)
-    offsets = (
-        ranged.groupBy(part.alias("_nr_part"))
-        .agg(F.count(F.lit(1)).alias("_nr_n"))
-        .withColumn(
-            "_nr_offset",
-            F.coalesce(
-                F.sum("_nr_n").over(
-                    Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_nr_part", "_nr_offset")
+    # One count per range partition (at most MAX_RANGES of them): computed
+    # once, summed into offsets, and broadcast as a small local table.
+    counts = sorted(
+        (r[0], r[1]) for r in ranged.groupBy(part.alias("_nr_part")).agg(F.count(F.lit(1))).collect()
     )
+    offsets, total = [], 0
+    for p, c in counts:
+        offsets.append((p, total))
+        total += c
+    offsets_df = df.sparkSession.createDataFrame(offsets, "_nr_part long, _nr_offset long")
     local = F.col("_nr_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    # One row per range partition: the size of this side is bounded by MAX_RANGES.
-    numbered = ranged.withColumn("_nr_part", part).join(F.broadcast(offsets), "_nr_part")
+    numbered = ranged.withColumn("_nr_part", part).join(F.broadcast(offsets_df), "_nr_part")
     out = numbered.withColumn(name, F.col("_nr_offset") + local)
     return out.drop("_nr_part", "_nr_offset", "_nr_pos", "_nr_tie")
 

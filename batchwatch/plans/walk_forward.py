@@ -60,29 +60,24 @@ def history_pairs(
     series_cols: Sequence[str] = (),
     warmup: int = 11,
     max_history: int | None = None,
-    last_model: DataFrame | None = None,
 ) -> DataFrame:
     """Each history batch paired with every model it trains, as ``model_id``.
 
-    ``vectors`` has series columns and ``batch_id``; ``last_model`` gives the
-    highest model per series (the series' last batch by default).
+    ``vectors`` has series columns and ``batch_id``; models run up to the
+    series' last batch.
     """
     series = list(series_cols)
-    if not series:
-        vectors = vectors.withColumn("_series", F.lit(0))
-        if last_model is not None:
-            last_model = last_model.withColumn("_series", F.lit(0))
-        series = ["_series"]
-    if last_model is None:
-        last_model = vectors.groupBy(*series).agg(F.max("batch_id").alias("_last"))
+    if series:
+        last = vectors.groupBy(*series).agg(F.max("batch_id").alias("_last"))
+        keyed = vectors.join(last, series)
     else:
-        last_model = last_model.withColumnRenamed("model_id", "_last")
+        # One series: its last batch is a single number.
+        last_batch = vectors.agg(F.max("batch_id")).first()[0]
+        keyed = vectors.withColumn("_last", F.lit(-1 if last_batch is None else last_batch).cast("long"))
     start = F.greatest(F.col("batch_id") + 1, F.lit(warmup))
     end = F.col("_last") if max_history is None else F.least(F.col("batch_id") + max_history, F.col("_last"))
     models = F.when(start <= end, F.sequence(start, end)).otherwise(_no_models())
-    joined = vectors.join(last_model, series)
-    out = joined.withColumn("model_id", F.explode(models)).drop("_last")
-    return out.drop("_series") if not series_cols else out
+    return keyed.withColumn("model_id", F.explode(models)).drop("_last")
 
 
 MODELS_PER_GROUP = 16
@@ -123,7 +118,8 @@ def judge(
     model takes its own history slice, bounds and scaling.
     """
     series = list(series_cols)
-    if not series:
+    single = not series
+    if single:
         series = ["_series"]
         clean_vectors = clean_vectors.withColumn("_series", F.lit(0))
         test_vectors = test_vectors.withColumn("_series", F.lit(0))
@@ -131,8 +127,14 @@ def judge(
         *series, *probe_cols, "batch_id", "features",
         (F.col("batch_id") / F.lit(MODELS_PER_GROUP)).cast("long").alias("_chunk"),
     )
-    last = tests.groupBy(*series).agg(F.max("_chunk").alias("_last"))
-    history = clean_vectors.join(last, series).select(
+    if single:
+        # One series: its last chunk is a single number, so no join is needed.
+        last_chunk = tests.agg(F.max("_chunk")).first()[0]
+        keyed = clean_vectors.withColumn("_last", F.lit(-1 if last_chunk is None else last_chunk).cast("long"))
+    else:
+        last = tests.groupBy(*series).agg(F.max("_chunk").alias("_last"))
+        keyed = clean_vectors.join(last, series)
+    history = keyed.select(
         *series, "batch_id", "features",
         F.explode(_history_chunks(F.col("batch_id"), F.col("_last"), detector.max_history)).alias("_chunk"),
     )
