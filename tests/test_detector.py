@@ -125,3 +125,23 @@ def test_fitted_nodes_reproduce_scores(spark, tiny_dir):
     for row in scored.itertuples():
         x = np.array([[np.nan if v is None else v for v in vectors[row.batch_id]]])
         assert fo.scores(forest, fo.scale_matrix(x, lo, hi))[0] == pytest.approx(row.score, abs=1e-12)
+
+
+def test_feature_drift_matches_brute_force(spark, tiny_dir):
+    from batchwatch.jobs import detection
+
+    got = {}
+    for r in detection.feature_drift(spark, tiny_dir, top=3).collect():
+        got.setdefault(r["batch_id"], []).append((r["rank"], r["feature_idx"], r["excess"]))
+    vectors = {r["batch_id"]: r["features"] for r in detection.sensor_vectors(spark, tiny_dir).collect()}
+    ids = sorted(vectors)
+    X = np.array([[np.nan if v is None else v for v in vectors[b]] for b in ids])
+    for t in ids[11:]:
+        lo, hi = np.nanmin(X[:t], axis=0), np.nanmax(X[:t], axis=0)
+        s = fo.scale_matrix(X[t : t + 1], lo, hi)[0]
+        excess = np.maximum.reduce([s - 1, -s, np.zeros_like(s)])
+        order = sorted((-e, f) for f, e in enumerate(excess) if e > 0)[:3]
+        want = [(i + 1, f, -e) for i, (e, f) in enumerate(order)]
+        have = sorted(got.get(t, []))
+        assert [(r, f) for r, f, _ in have] == [(r, f) for r, f, _ in want]
+        assert all(a == pytest.approx(b) for (_, _, a), (_, _, b) in zip(have, want))
