@@ -71,3 +71,31 @@ def test_replay_needs_eleven_days_of_history(spark, tiny_dir):
     assert rows and min(r["day_index"] for r in rows) == 11
     latest = monitoring.validate_latest_delivery(spark, tiny_dir).collect()
     assert len(latest) == 1 and latest[0]["ingest_day"] == max(r["ingest_day"] for r in rows)
+
+
+def test_upsert_merges_day_by_day_and_reruns_are_idempotent(spark, tiny_dir, workdir):
+    from batchwatch.functions.timekeys import utc_day
+    from batchwatch.operators.profile import column_stats
+    from batchwatch.plans import daily
+    from batchwatch.sources.feeds import SENSOR_MEASURES, read_table
+
+    raw = read_table(spark, tiny_dir, "sensor_readings")
+    keyed = raw.withColumn("_d", utc_day("ingest_ts")).withColumn("reading_day", utc_day("reading_ts"))
+    days = sorted(r[0] for r in keyed.select("_d").distinct().collect())
+    store = f"{workdir}/store"
+
+    def stored():
+        df = daily.read_reading_day_store(spark, store)
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    daily.upsert_ingest_days(spark, raw, [days[0]], SENSOR_MEASURES, store)
+    daily.upsert_ingest_days(spark, raw, [days[1]], SENSOR_MEASURES, store)
+    touched = keyed.where(keyed._d.isin(days[:2])).select("reading_day").distinct()
+    scope = keyed.where(keyed._d <= days[1]).join(touched, "reading_day")
+    want = column_stats(scope, SENSOR_MEASURES, ["reading_day"]).select(
+        "reading_day", "column", "n_rows", "completeness", "distinct_ratio", "min", "max", "mean", "stddev"
+    )
+    assert stored() == sorted(tuple(str(v) for v in r) for r in want.collect())
+    before = stored()
+    daily.upsert_ingest_days(spark, raw, [days[1]], SENSOR_MEASURES, store)
+    assert stored() == before
