@@ -112,15 +112,22 @@ def _pick_features(X, rows_sorted, starts, counts, rng):
     return chosen, lo, hi
 
 
-def grow_forest(X: np.ndarray, psi: int, n_trees: int, rng: np.random.Generator) -> Forest:
-    """Grow ``n_trees`` isolation trees on rows of ``X``, ``psi`` rows each."""
+def grow_forest(
+    X: np.ndarray, psi: int, n_trees: int, rng: np.random.Generator, sample: np.ndarray | None = None
+) -> Forest:
+    """Grow ``n_trees`` isolation trees on rows of ``X``, ``psi`` rows each.
+
+    ``sample`` optionally gives each tree's rows (trees x psi indices into
+    ``X``); by default they are drawn without replacement from ``rng``.
+    """
     n = X.shape[0]
     depth_limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     heap = 2 ** (depth_limit + 1)
     feature = np.full((n_trees, heap), -1, dtype=np.int64)
     split = np.zeros((n_trees, heap), dtype=np.float64)
     size = np.zeros((n_trees, heap), dtype=np.int64)
-    sample = np.argsort(rng.random((n_trees, n)), axis=1)[:, :psi]
+    if sample is None:
+        sample = np.argsort(rng.random((n_trees, n)), axis=1)[:, :psi]
     tree = np.repeat(np.arange(n_trees), psi)
     row = sample.ravel()
     node = np.ones(tree.size, dtype=np.int64)
@@ -327,3 +334,67 @@ def scale_matrix(X: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
         out = (X - lo) / (hi - lo)
     unknown = np.isnan(X) | np.isnan(lo) | np.isnan(hi) | (hi == lo)
     return np.clip(np.where(unknown, 0.5, out), -_CLIP, _CLIP)
+
+
+
+TREES_PER_GROUP = 10
+
+
+def forest_scores(rows: DataFrame, params: ForestParams, key: Sequence = (0,), features_col: str = "x") -> DataFrame:
+    """Fit one forest on all ``rows`` and score every row, spread over tasks.
+
+    For a forest whose training set is a whole table: each tree's sample is
+    the ``psi`` rows with the smallest keyed draws for that tree (chosen in
+    Spark), trees grow in groups of ``TREES_PER_GROUP`` that receive only
+    their own samples, and each group scores every row with its trees; path
+    lengths are summed per row across groups.  Returns batch_id and score.
+    """
+    from batchwatch.functions.keyed_random import keyed_uniform
+    from batchwatch.operators.corrupt import flag_smallest
+
+    spark = rows.sparkSession
+    n = rows.count()
+    psi = params.psi(n)
+    groups = -(-params.n_trees // TREES_PER_GROUP)
+    cand = rows.select(
+        "batch_id", F.explode(F.sequence(F.lit(0), F.lit(params.n_trees - 1))).alias("tree_id")
+    ).select(
+        "batch_id", "tree_id", F.lit(psi).alias("_k"), F.lit(n).alias("_n"),
+        keyed_uniform(params.seed, "tree-sample", *[F.lit(k) for k in key], F.col("tree_id"), F.col("batch_id")).alias("_u"),
+    )
+    picked = flag_smallest(cand, ["tree_id"], "_u", ["batch_id"], "_k", "_n", "_take").where("_take")
+    sample = picked.select("tree_id", "batch_id").join(rows.select("batch_id", features_col), "batch_id").select(
+        (F.col("tree_id") / F.lit(TREES_PER_GROUP)).cast("int").alias("_grp"), "tree_id", "batch_id", features_col
+    )
+    targets = rows.select("batch_id", features_col, F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_grp"))
+    schema = T.StructType([
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("path_sum", T.DoubleType()),
+        T.StructField("n_trees", T.IntegerType()),
+    ])
+
+    def run(train: pd.DataFrame, score: pd.DataFrame) -> pd.DataFrame:
+        if train.empty or score.empty:
+            return pd.DataFrame(columns=schema.fieldNames())
+        train = train.sort_values(["tree_id", "batch_id"], kind="stable")
+        X = prepare(train[features_col].tolist())
+        tree_ids = train["tree_id"].to_numpy()
+        trees = np.unique(tree_ids)
+        idx = np.arange(len(train))
+        sample = np.vstack([idx[tree_ids == t] for t in trees])
+        rng = model_rng(params.seed, [*key, "trees", int(train["_grp"].iloc[0])])
+        forest = grow_forest(X, sample.shape[1], len(trees), rng, sample)
+        forest = Forest(forest.feature, forest.split, forest.size, forest.depth_limit, psi)
+        S = prepare(score[features_col].tolist())
+        paths = path_lengths(forest, S) * len(trees)
+        return pd.DataFrame({"batch_id": score["batch_id"].to_numpy(), "path_sum": paths, "n_trees": len(trees)})
+
+    sample = sample.select(*[F.col(c).alias(c) for c in sample.columns])
+    targets = targets.select(*[F.col(c).alias(c) for c in targets.columns])
+    left = spread_models(sample, ["_grp"]).groupBy("_grp")
+    right = spread_models(targets, ["_grp"]).groupBy("_grp")
+    paths = left.cogroup(right).applyInPandas(run, schema)
+    norm = float(average_path(psi)) if psi > 1 else 0.0
+    mean_path = F.sum("path_sum") / F.sum("n_trees")
+    score = F.pow(F.lit(2.0), -mean_path / F.lit(norm)) if norm > 0 else F.lit(1.0)
+    return paths.groupBy("batch_id").agg(score.alias("score"))

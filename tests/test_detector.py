@@ -145,3 +145,14 @@ def test_feature_drift_matches_brute_force(spark, tiny_dir):
         have = sorted(got.get(t, []))
         assert [(r, f) for r, f, _ in have] == [(r, f) for r, f, _ in want]
         assert all(a == pytest.approx(b) for (_, _, a), (_, _, b) in zip(have, want))
+
+
+def test_spread_forest_ranks_planted_outlier_first(spark):
+    rng = np.random.default_rng(7)
+    data = rng.uniform(size=(120, 6))
+    data[42] = 5.0
+    rows = spark.createDataFrame([(i, [float(v) for v in data[i]]) for i in range(120)], "batch_id long, x array<double>")
+    a = {r["batch_id"]: r["score"] for r in fo.forest_scores(rows, fo.ForestParams()).collect()}
+    b = {r["batch_id"]: r["score"] for r in fo.forest_scores(rows.repartition(5), fo.ForestParams()).collect()}
+    assert set(a) == set(range(120)) and a == pytest.approx(b, abs=1e-12)
+    assert max(a, key=a.get) == 42 and all(0 < v <= 1 for v in a.values())
