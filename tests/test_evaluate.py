@@ -14,6 +14,7 @@ def _log(spark, rows):
 
 
 def test_auc_golden_and_rounding(spark):
+    # Made-up verdicts for the test: 5 tn, 1 fp, 1 fn, 3 tp.
     cells = [(0, 0)] * 5 + [(0, 1)] + [(1, 0)] + [(1, 1)] * 3
     rows = [(1, "d", 100, i, 0 if t else None, t, p, 1.0, 1.0, 2.0, 10) for i, (t, p) in enumerate(cells)]
     rows.append(rows[0])  # a logged repeat counts once

@@ -73,6 +73,7 @@ def test_time_keys_ignore_session_zone(spark):
 
 
 def test_day_first_parsing(spark):
+    # Made-up date and time text for the test, impossible dates included.
     rows = [("1/2/2007", "00:01:00"), ("31/2/2007", "00:00:00"), ("10/04/2024", "7:05:09"),
             ("2024-05-03", "10:00:00"), ("0/5/2024", "1:00:00"), (None, "1:00:00"), ("1/2/2007", None)]
     df = spark.createDataFrame(rows, "d string, t string")

@@ -17,6 +17,7 @@ def test_results_roundtrip_replaces_partitions(spark, tiny_dir, workdir):
 
 def test_typed_csv_scan_nulls_bad_fields(spark, workdir):
     path = f"{workdir}/meter.csv"
+    # Made-up meter lines for the test, with deliberately unparsable fields.
     with open(path, "w") as fh:
         fh.write("line_no,meter_id,reading_date,reading_time,global_active_power,global_reactive_power,voltage,"
                  "global_intensity,sub_metering_1,sub_metering_2,sub_metering_3\n")
@@ -31,6 +32,7 @@ def test_typed_csv_scan_nulls_bad_fields(spark, workdir):
 def test_result_files_scan_reads_names(spark, workdir):
     folder = f"{workdir}/runs/run_id=42"
     os.makedirs(folder)
+    # A made-up result file for the test.
     with open(f"{folder}/results_onlineretail_1000.csv", "w") as fh:
         fh.write("step,error_type,ground_truth,predictions,train_time,test_time,total_time,batch_time\n")
         fh.write("0,,0,0,1.5,0.5,2.0,100\n1,4,1,,2.5,,,200\n")
