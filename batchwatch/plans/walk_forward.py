@@ -7,10 +7,10 @@ on the scaled history, and the batch is flagged when its score is above the
 cut-off of the top ``contamination`` share of training scores.
 
 Instead of a loop over steps, every model of every series is judged in one
-job: history rows are paired with the models they train by exploding each
-profile to the models that see it, scaled against those models' bounds, and
-grouped by model for the forest.  The job count does not grow with the
-number of batches.  Profiles are computed once and checkpointed.
+job: each profile is sent to the chunks of consecutive models whose history
+holds it, and each chunk's group takes every model's history slice, bounds,
+scaling and forest in turn.  The job count does not grow with the number of
+batches.  Profiles are computed once and checkpointed.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from batchwatch.operators import corrupt, scaling
 from batchwatch.operators.batching import span_aggregates, span_columns
 from batchwatch.operators.corrupt import Corruption
-from batchwatch.operators.forest import ForestParams, fit_and_score, flag, scale_matrix, spread_models
+from batchwatch.operators.forest import ForestParams, fit_and_score, flag, grow_forest, model_rng, scale_matrix, spread_models
 from batchwatch.operators.profile import ProfileSpec, feature_vector, profile_wide
 from batchwatch.session import materialize
 
@@ -117,6 +117,33 @@ def judge(
     rows are copied per chunk rather than per model.  Inside the group every
     model takes its own history slice, bounds and scaling.
     """
+    history, tests, series = chunk_inputs(clean_vectors, test_vectors, detector, series_cols, probe_cols)
+    scored = judge_chunks(
+        history, tests, [*series, "_chunk"], series, list(probe_cols), feature_names, detector, emit_history
+    )
+    if not emit_history:
+        scored = scored.where(F.col("is_test"))
+    extra = ["model_id", "is_test"] if emit_history else []
+    return scored.select(
+        *series_cols, *probe_cols, *extra, "batch_id", "score", "threshold", flag().alias("prediction"),
+        "history_size", "n_constant_violations", "violated_features", "n_missing_features", "missing_features",
+        F.col("train_seconds").alias("train_time"), F.col("test_seconds").alias("test_time"),
+        (F.col("train_seconds") + F.col("test_seconds")).alias("total_time"),
+    )
+
+
+def chunk_inputs(
+    clean_vectors: DataFrame,
+    test_vectors: DataFrame,
+    detector: Detector,
+    series_cols: Sequence[str] = (),
+    probe_cols: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """History and test rows keyed by chunk of models, and the series columns used.
+
+    A single run gets a constant series column so every model key has the
+    same shape.
+    """
     series = list(series_cols)
     single = not series
     if single:
@@ -138,18 +165,76 @@ def judge(
         *series, "batch_id", "features",
         F.explode(_history_chunks(F.col("batch_id"), F.col("_last"), detector.max_history)).alias("_chunk"),
     )
-    scored = judge_chunks(
-        history, tests, [*series, "_chunk"], series, list(probe_cols), feature_names, detector, emit_history
-    )
-    if not emit_history:
-        scored = scored.where(F.col("is_test"))
-    extra = ["model_id", "is_test"] if emit_history else []
-    return scored.select(
-        *series_cols, *probe_cols, *extra, "batch_id", "score", "threshold", flag().alias("prediction"),
-        "history_size", "n_constant_violations", "violated_features", "n_missing_features", "missing_features",
-        F.col("train_seconds").alias("train_time"), F.col("test_seconds").alias("test_time"),
-        (F.col("train_seconds") + F.col("test_seconds")).alias("total_time"),
-    )
+    return history, tests, series
+
+
+NODE_FIELDS = [
+    T.StructField("model_id", T.LongType()),
+    T.StructField("tree_id", T.IntegerType()),
+    T.StructField("node_id", T.LongType()),
+    T.StructField("depth", T.IntegerType()),
+    T.StructField("feature_idx", T.IntegerType()),
+    T.StructField("split", T.DoubleType()),
+    T.StructField("size", T.LongType()),
+    T.StructField("psi", T.IntegerType()),
+]
+
+
+def fit_nodes(
+    clean_vectors: DataFrame,
+    models: DataFrame,
+    detector: Detector,
+    series_cols: Sequence[str] = (),
+) -> DataFrame:
+    """The fitted forest of every model as a node table.
+
+    The forests are exactly those :func:`judge` scores: same history slice,
+    scaling and random stream.  One row per reached node: tree, heap node id,
+    depth, split feature and value (NULL at a leaf) and training points.
+    """
+    history, tests, series = chunk_inputs(clean_vectors, models, detector, series_cols)
+    keys = [*series, "_chunk"]
+    key_fields = [f for f in tests.schema.fields if f.name in set(series_cols)]
+    schema = T.StructType(key_fields + NODE_FIELDS)
+    params, window = detector.forest, detector.max_history
+
+    def run(hist: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
+        if test.empty:
+            return pd.DataFrame(columns=schema.fieldNames())
+        hist = hist.sort_values("batch_id", kind="stable")
+        ids = hist["batch_id"].to_numpy()
+        H = _matrix(hist["features"].tolist())
+        parts = []
+        for t in sorted(set(int(b) for b in test["batch_id"])):
+            keep = (ids < t) if window is None else ((ids < t) & (ids >= t - window))
+            Ht = H[keep]
+            with np.errstate(all="ignore"):
+                lo, hi = np.nanmin(Ht, axis=0), np.nanmax(Ht, axis=0)
+            key = [test[k].iloc[0] for k in series] + [t]
+            forest = grow_forest(
+                scale_matrix(Ht, lo, hi), params.psi(Ht.shape[0]), params.n_trees, model_rng(params.seed, key)
+            )
+            tree_idx, node_idx = np.nonzero(forest.size > 0)
+            feat = forest.feature[tree_idx, node_idx]
+            leaf = feat < 0
+            part = pd.DataFrame({k: test[k].iloc[0] for k in series_cols}, index=range(tree_idx.size))
+            part["model_id"] = t
+            part["tree_id"] = tree_idx.astype(np.int32)
+            part["node_id"] = node_idx.astype(np.int64)
+            part["depth"] = np.floor(np.log2(node_idx)).astype(np.int32)
+            part["feature_idx"] = pd.array(np.where(leaf, 0, feat), dtype="Int32")
+            part.loc[leaf, "feature_idx"] = pd.NA
+            part["split"] = np.where(leaf, np.nan, forest.split[tree_idx, node_idx])
+            part["size"] = forest.size[tree_idx, node_idx]
+            part["psi"] = np.int32(forest.psi)
+            parts.append(part)
+        return pd.concat(parts, ignore_index=True)[schema.fieldNames()]
+
+    history = history.select(*[F.col(f"`{c}`").alias(c) for c in history.columns])
+    tests = tests.select(*[F.col(f"`{c}`").alias(c) for c in tests.columns])
+    left = spread_models(history, keys).groupBy(*keys)
+    right = spread_models(tests, keys).groupBy(*keys)
+    return left.cogroup(right).applyInPandas(run, schema)
 
 
 def _matrix(values) -> np.ndarray:
