@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwatch.llm import language, mixing, packing, quality, token_counts, warc
+from batchwatch.llm import language, mixing, packing, passages, quality, scoring, token_counts, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to web archives and read back through their index."""
     records = warc.archive_round_trip(_table(spark, data_dir, "pages"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occurred before."""
+    left = passages.remove_repeats(_table(spark, data_dir, "documents"), 100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model that leaves out one part in seven."""
+    scored = scoring.score_texts(_table(spark, data_dir, "documents"), _fold(7) != 2)
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
