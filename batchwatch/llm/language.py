@@ -203,6 +203,8 @@ def fit(
 def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id, ``lang_pred`` and ``score``, its posterior (0 to 1).
 
+    ``id_col`` may name any column, a struct of the whole row included.
+
     A null text, and one without a letter, is ``und`` with score 0.  Whole
     texts are read; each distinct word of a batch is scored once.  Null and
     repeated ids keep their rows and other columns are not read.
@@ -239,6 +241,12 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     return docs.select(id_col, text_col).mapInArrow(run, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
+def keep_known(docs: DataFrame, model: Model, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """Rows of ``docs`` whose language is told with a posterior of ``least`` or more."""
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    return identify(whole, model, "row").where((F.col("lang_pred") != "und") & (F.col("score") >= least)).select("row.*")
+
+
 def default_vocabulary() -> str:
     """The vocabulary file that the environment's tokenizer folder provides."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -21,6 +21,7 @@ GROUP_BYTES = 24 << 20
 """Text that one task holds at a time; a single longer text makes a larger group."""
 
 REQUEST = "grp long, bucket long, keys binary, vals binary"
+REQUEST_ARROW = pa.schema([("grp", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("vals", pa.binary())])
 ANSWER = "grp long, bucket long, reply binary"
 
 

@@ -98,3 +98,12 @@ def mix_sources(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "repeats",
         (F.col("repeats") * F.col("size")).alias("taken"),
     )
+
+
+def repeat_by_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it."""
+    whole = docs.select(
+        F.struct(F.col(id_col), F.struct(*docs.columns).alias("row")).alias("whole"), F.col(text_col).alias("text"), F.col(source_col).alias("source")
+    )
+    taken = mix_sources(whole, "whole", "text", "source", **options).where("repeats > 0")
+    return taken.select("whole.row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")

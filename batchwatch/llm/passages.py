@@ -170,11 +170,8 @@ def _ask(buckets: int, length: int, table: pa.Table) -> pa.Table:
     _, _, _, anchors, weight = segments(np.frombuffer(data, np.uint8), starts, length)
     keys, inverse = lookups.sorted_unique(anchors)
     counts = np.bincount(inverse, weights=weight, minlength=len(keys)).astype(np.uint32)
-    found = list(lookups.requests(table["grp"][0].as_py(), keys, counts, buckets))
-    return pa.Table.from_batches(found) if found else EMPTY_REQUEST
-
-
-EMPTY_REQUEST = pa.table({"grp": pa.array([], pa.int64()), "bucket": pa.array([], pa.int64()), "keys": pa.array([], pa.binary()), "vals": pa.array([], pa.binary())})
+    found = lookups.requests(table["grp"][0].as_py(), keys, counts, buckets)
+    return pa.Table.from_batches(found, schema=lookups.REQUEST_ARROW)
 
 
 def _count(asked: pa.Table) -> pa.Table:
@@ -235,8 +232,9 @@ def _compare(length: int, table: pa.Table) -> pa.Table:
 
 def _remove(table: pa.Table, spans: pa.Table) -> pa.Table:
     """Cut the spans out of a group's documents; touching and overlapping ones are one."""
+    carried = [name for name in table.column_names if name.startswith("carried_")]
     if not len(table):
-        return pa.table({"carried": table["carried"], **{n: pa.array([], pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")}, "kept": pa.array([], pa.binary())})
+        return pa.table({**{n: table[n] for n in carried}, **{n: pa.array([], pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")}, "kept": pa.array([], pa.binary())})
     table, data, starts = _group(table)
     change = np.zeros(len(data) + 1, dtype=np.int32)
     if len(spans):
@@ -253,7 +251,7 @@ def _remove(table: pa.Table, spans: pa.Table) -> pa.Table:
     ends = np.cumsum(np.diff(starts) - removed)
     kept = [stay[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
     return pa.table({
-        "carried": table["carried"], "n_bytes": np.diff(starts), "n_removed": removed, "n_spans": total(opens), "kept": pa.array(kept, pa.binary()),
+        **{n: table[n] for n in carried}, "n_bytes": np.diff(starts), "n_removed": removed, "n_spans": total(opens), "kept": pa.array(kept, pa.binary()),
     })
 
 
@@ -273,7 +271,7 @@ def remove_repeats(
     """
     spark = docs.sparkSession
     columns = tuple(dict.fromkeys((id_col, *carry)))
-    dealt, groups = lookups.deal(docs, id_col, text_col, group_bytes, carried=F.struct(*columns))
+    dealt, groups = lookups.deal(docs, id_col, text_col, group_bytes, **{f"carried_{i}": F.col(c) for i, c in enumerate(columns)})
     dealt = dealt.withColumn("id", F.col("id").cast("long"))
     buckets = groups * 2
     answers = dealt.groupBy("grp").applyInArrow(lambda t: _ask(buckets, length, t), lookups.REQUEST).groupBy("bucket").applyInArrow(_count, lookups.ANSWER)
@@ -282,5 +280,18 @@ def remove_repeats(
     marked = spark.read.parquet(path)
     compared = marked.where("bucket >= 0").groupBy("bucket").applyInArrow(lambda t: _compare(length, t), SPAN)
     spans = marked.where("bucket < 0").select("grp", "doc", "start", "stop").unionByName(compared)
-    fields = f"carried {dealt.schema['carried'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return dealt.groupBy("grp").cogroup(spans.groupBy("grp")).applyInArrow(_remove, fields).select("carried.*", "n_bytes", "n_removed", "n_spans", "kept")
+    fields = "".join(f"carried_{i} {docs.schema[c].dataType.simpleString()}, " for i, c in enumerate(columns))
+    left = dealt.groupBy("grp").cogroup(spans.groupBy("grp")).applyInArrow(_remove, f"{fields}n_bytes long, n_removed long, n_spans long, kept binary")
+    return left.select(*(F.col(f"carried_{i}").alias(c) for i, c in enumerate(columns)), "n_bytes", "n_removed", "n_spans", "kept")
+
+
+def cut_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with earlier passages cut out of the text; rows with nothing left go.
+
+    Letters that a cut splits are dropped with it.
+    """
+    others = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c != text_col}
+    renamed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(F.col(c).alias(o) for c, o in others.items()))
+    left = remove_repeats(renamed, length, "id", "text", tuple(others.values()), **options)
+    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    return left.where("n_removed < n_bytes OR n_bytes = 0").select(*(text.alias(c) if c == text_col else F.col(others[c]).alias(c) for c in docs.columns))

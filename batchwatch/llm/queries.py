@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwatch.llm import language, mixing, packing, passages, quality, scoring, token_counts, warc
+from batchwatch.llm import language, mixing, near_texts, near_vectors, packing, passages, quality, scoring, token_counts, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,13 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model that leaves out one part in seven."""
     scored = scoring.score_texts(_table(spark, data_dir, "documents"), _fold(7) != 2)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with one label and a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"), 0.98)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_texts.similar_texts(_table(spark, data_dir, "documents"), 3, 90)
