@@ -10,20 +10,30 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from batchwatch.llm import language, mixing, packing
+from batchwatch.llm import language, mixing, near_texts, packing, passages
 from batchwatch.session import scratch_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told."""
-    model = language.fit(docs, language.default_vocabulary())
-    return language.filter_known(docs, model)
+    return language.keep_known(docs, language.fit(docs, language.default_vocabulary()))
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return near_texts.keep_one(docs, shingle=5, percent=80)
+
+
+def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut out passages of 100 bytes that an earlier document holds already."""
+    return passages.cut_repeats(docs, 100).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    return mixing.apply_mix(docs)
+    return mixing.repeat_by_mix(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +43,8 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 STAGES = [
     ("language", known_language),
+    ("near duplicates", one_of_each_group),
+    ("repeated passages", first_passages),
     ("mixing", mixed_sources),
     ("packing", packed_sequences),
 ]
@@ -42,7 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages, from the documents table to packed sequences."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = scratch_dir(spark, f"corpus-{name}")
+        path = scratch_dir(spark, f"corpus-{name.replace(' ', '-')}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
