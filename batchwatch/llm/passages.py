@@ -37,13 +37,11 @@ MARKED = "grp long, bucket long, anchor long, id long, doc long, start long, sto
 SPAN = "grp long, doc long, start long, stop long"
 
 
-def anchored(data: np.ndarray, length: int, block: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
-    """Anchor hash and anchor position of the passage at every byte of ``data``."""
+def anchored(data: np.ndarray, length: int, block: int = 1 << 17) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Block by block: its start, and anchor hash and place of the passage at each byte."""
     size, width = min(ANCHOR, length), length - min(ANCHOR, length) + 1
-    total = max(len(data) - length + 1, 0)
-    hashes, places = np.empty(total, np.uint64), np.empty(total, np.int64)
     low = np.uint64((1 << 20) - 1)
-    for at in range(0, total, block):
+    for at in range(0, len(data) - length + 1, block):
         h = lookups.mix(data[at : at + block + length - 1].astype(np.uint64) + np.uint64(1))
         done = 1
         while done < size:  # the hash of 2n bytes comes from two hashes of n
@@ -57,8 +55,7 @@ def anchored(data: np.ndarray, length: int, block: int = 1 << 17) -> tuple[np.nd
             least = np.minimum(least[:-step], least[step:])
             done += step
         place = (least & low).astype(np.int64)
-        hashes[at : at + len(place)], places[at : at + len(place)] = h[place], place + at
-    return lookups.mix(hashes), places  # least hashes are small; mixed again, they fill all ranges of keys
+        yield at, h[place], place + at
 
 
 def segments(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -67,18 +64,25 @@ def segments(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndar
     ``starts`` tells where documents begin in ``data``, with the total at the
     end.  A segment with two places of its anchor may repeat itself and weighs 2.
     """
-    hashes, places = anchored(data, length)
-    doc = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[: len(hashes)]
-    inside = np.arange(len(hashes)) + length <= starts[doc + 1]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:] != doc[:-1]) | ~inside[:-1]
-    moved = np.zeros(len(hashes), dtype=np.int64)
-    moved[1:] = (places[1:] != places[:-1]) & ~new[1:] & inside[1:]
-    first = np.flatnonzero(new & inside)
-    if not len(first):
-        return first, first, first, hashes[:0], first
-    count = np.add.reduceat(inside.astype(np.int64), first)
-    return doc[first], first, count, hashes[first], 1 + (np.add.reduceat(moved, first) > 0)
+    changes, anchors, moves = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    last_hash, last_place = None, -1
+    for at, h, place in anchored(data, length):
+        changed, moved = np.append(h[0] != last_hash, h[1:] != h[:-1]), np.append(place[0] != last_place, place[1:] != place[:-1])
+        changes.append(np.flatnonzero(changed) + at)
+        anchors.append(h[changed])
+        moves.append(np.flatnonzero(moved & ~changed) + at)
+        last_hash, last_place = h[-1], place[-1]
+    change, anchor, move = map(np.concatenate, (changes, anchors, moves))
+    first = np.union1d(change, starts[:-1][np.diff(starts) >= length])
+    doc = np.searchsorted(starts, first, "right") - 1
+    doc = np.minimum(doc, len(starts) - 2)
+    stop = np.minimum(np.append(first[1:], len(data)), starts[doc + 1] - length + 1)
+    real = stop > first
+    doc, first, stop = doc[real], first[real], stop[real]
+    # Least hashes are small; mixed again, they fill all ranges of keys.
+    own = lookups.mix(anchor[np.searchsorted(change, first, "right") - 1]) if len(first) else anchor[:0]
+    recurs = np.searchsorted(move, stop) > np.searchsorted(move, first, "right")
+    return doc, first, stop - first, own, 1 + recurs
 
 
 def sort_suffixes(codes: np.ndarray) -> np.ndarray:
@@ -236,22 +240,21 @@ def _remove(table: pa.Table, spans: pa.Table) -> pa.Table:
     if not len(table):
         return pa.table({**{n: table[n] for n in carried}, **{n: pa.array([], pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")}, "kept": pa.array([], pa.binary())})
     table, data, starts = _group(table)
-    change = np.zeros(len(data) + 1, dtype=np.int32)
-    if len(spans):
-        base = starts[spans["doc"].to_numpy()]
-        np.add.at(change, base + spans["start"].to_numpy(), 1)
-        np.add.at(change, base + spans["stop"].to_numpy(), -1)
-    gone = np.cumsum(change[:-1]) > 0
-    opens = gone.copy()
-    opens[1:] &= ~gone[:-1]
-    borders = starts[:-1][starts[:-1] < starts[1:]]  # a span ends with its document
-    opens[borders] = gone[borders]
-    total = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[starts])
-    removed, stay = total(gone), np.frombuffer(data, np.uint8)[~gone].tobytes()
-    ends = np.cumsum(np.diff(starts) - removed)
-    kept = [stay[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+    removed, pieces, kept = np.zeros(len(table), np.int64), np.zeros(len(table), np.int64), []
+    spans = spans.sort_by([("doc", "ascending"), ("start", "ascending")])
+    docs, opens, closes = (spans[name].to_numpy() for name in ("doc", "start", "stop"))
+    bounds = np.searchsorted(docs, np.arange(len(table) + 1))
+    for d, (begin, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)):
+        left, at = [], 0
+        for start, stop in zip(opens[bounds[d] : bounds[d + 1]].tolist(), closes[bounds[d] : bounds[d + 1]].tolist(), strict=True):
+            pieces[d] += start > at or not (left or at)
+            if start > at:
+                left.append(data[begin + at : begin + start])
+            removed[d] += max(0, stop - max(start, at))
+            at = max(at, stop)
+        kept.append(b"".join([*left, data[begin + at : end]]))
     return pa.table({
-        **{n: table[n] for n in carried}, "n_bytes": np.diff(starts), "n_removed": removed, "n_spans": total(opens), "kept": pa.array(kept, pa.binary()),
+        **{n: table[n] for n in carried}, "n_bytes": np.diff(starts), "n_removed": removed, "n_spans": pieces, "kept": pa.array(kept, pa.binary()),
     })
 
 
