@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 12 << 20
 """Text that one task holds at a time; a single longer text makes a larger group."""
 
 REQUEST = "grp long, bucket long, keys binary, vals binary"

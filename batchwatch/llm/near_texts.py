@@ -90,27 +90,35 @@ def fingerprint(h: np.ndarray) -> int:
 
 
 def join_region(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all similar sets of a region, found from pivot to pivot."""
+    """Links that connect all similar sets of a region, found from pivot to pivot.
+
+    Each link joins two components, so there are fewer links than sets.  Sets
+    that are connected already need no comparison with each other, so the next
+    pivot comes from the smallest component of those still waiting.
+    """
     reach, waiting = (100 - percent) / 100 + 1e-9, [np.arange(len(sets))]
-    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    sizes, component = np.array([len(s) for s in sets], dtype=np.int64), np.arange(len(sets))
     while waiting:
-        pivot, *rest = waiting.pop().tolist()
-        if not rest:
+        members = waiting.pop()
+        _, place, count = np.unique(component[members], return_inverse=True, return_counts=True)
+        if len(count) < 2:
             continue
-        ends = np.cumsum(sizes[rest])
-        everything, own = np.concatenate([sets[i] for i in rest]), sets[pivot]
+        at = int(np.argmin(count[place]))
+        pivot, others = int(members[at]), np.delete(members, at)
+        everything, own = np.concatenate([sets[i] for i in others]), sets[pivot]
         found = own[np.minimum(np.searchsorted(own, everything), len(own) - 1)] == everything
-        shared = np.diff(np.concatenate([[0], np.cumsum(found)])[np.append(0, ends)])
-        union = sizes[pivot] + sizes[rest] - shared
-        near, distance, others = 100 * shared >= percent * union, 1 - shared / union, np.array(rest)
-        yield from ((pivot, i) for i in others[near].tolist())
+        shared = np.diff(np.concatenate([[0], np.cumsum(found)])[np.append(0, np.cumsum(sizes[others]))])
+        union = sizes[pivot] + sizes[others] - shared
+        near, distance = 100 * shared >= percent * union, 1 - shared / union
+        merged, first = np.unique(component[others[near]], return_index=True)
+        yield from ((pivot, int(i)) for i, c in zip(others[near][first], merged, strict=True) if c != component[pivot])
+        component[np.isin(component, merged)] = component[pivot]
         if near.all():
             continue
         keep = ~near | (distance >= distance[~near].min() - reach)
         others, distance = others[keep], distance[keep]
         order = np.argsort(distance, kind="stable")
-        gaps = np.flatnonzero(np.diff(distance[order]) > reach) + 1
-        waiting += np.split(others[order], gaps)
+        waiting += np.split(others[order], np.flatnonzero(np.diff(distance[order]) > reach) + 1)
 
 
 def similar_texts(
