@@ -72,14 +72,19 @@ def run_experiment(
     error_types=None,
     seed: int = 1,
     out_dir: str | None = None,
+    max_batches: int | None = 200,
 ) -> DataFrame:
-    """Run one configuration, write its results, and return them."""
-    results = run_backtest(spark, data_dir, dataset, size, error_types, seed)
+    """Run one configuration, write its results, and return them.
+
+    The first ``max_batches`` batches are used, or all if it is None.
+    """
+    results = run_backtest(spark, data_dir, dataset, size, error_types, seed, max_batches=max_batches)
     folder = out_dir or store_dir(spark, "results")
-    keyed = results.select(F.lit(dataset).alias("dataset"), F.lit(size).cast("int").alias("batch_size"), *RESULT_COLUMNS)
-    stores.write_results(keyed, folder)
-    stored = spark.read.parquet(folder).where((F.col("dataset") == dataset) & (F.col("batch_size") == size))
-    return stored.select(*RESULT_COLUMNS)
+    # The run owns one partition, so a rerun without steps replaces earlier rows too.
+    own = f"{folder}/dataset={dataset}/batch_size={size}"
+    results = results.select(*RESULT_COLUMNS)
+    results.write.mode("overwrite").parquet(own)
+    return spark.read.schema(results.schema).parquet(own)
 
 
 def run_experiment_sensor(spark: SparkSession, data_dir: str, size: int = 100, error_types=(0, 1, 2, 3), seed: int = 1) -> DataFrame:

@@ -45,7 +45,7 @@ def validate_latest_delivery(spark: SparkSession, data_dir: str, store: str | No
         todo = loaded.join(known, "ingest_day", "left_anti")
     daily.write_day_profiles(daily.day_profiles(todo, spec), f"{folder}/profiles")
     history = spark.read.parquet(f"{folder}/profiles").where(F.col("ingest_day") <= F.lit(newest))
-    verdicts = daily.judge_days(history, spec.feature_names(), Detector(warmup=1), judged_from=None)
+    verdicts = daily.judge_days(history, spec.feature_names(), Detector(warmup=1), judged_from=history.count() - 1)
     latest = verdicts.where(F.col("ingest_day") == F.lit(newest))
     daily.write_day_profiles(latest, f"{folder}/verdicts")
     out = spark.read.parquet(f"{folder}/verdicts").where(F.col("ingest_day") == F.lit(newest))

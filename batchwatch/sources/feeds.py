@@ -120,6 +120,15 @@ def parse_day_first(date_text, time_text):
     return F.when(date_text.isNotNull() & time_text.isNotNull(), parsed)
 
 
+def plain_number(text):
+    """Number that ``text`` spells with digits, point and exponent; else NULL.
+
+    A plain cast would also take words such as Infinity and typed literals
+    such as 536365D.
+    """
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def load_sensor(raw: DataFrame) -> DataFrame:
     """Sensor feed: keep ids and arrival time, name the event time ``event_ts``."""
     return raw.select(
@@ -137,7 +146,7 @@ def load_meter(raw: DataFrame) -> DataFrame:
         "line_no",
         "meter_id",
         parse_day_first(F.col("reading_date"), F.col("reading_time")).alias("event_ts"),
-        *[F.col(v).try_cast("double").alias(v) for v in METER_VALUES],
+        *[plain_number(F.col(v)).alias(v) for v in METER_VALUES],
     )
 
 
@@ -145,7 +154,7 @@ def load_retail(raw: DataFrame) -> DataFrame:
     """Retail feed: numeric invoice number, no customer, ``event_ts``; text as delivered."""
     return raw.select(
         "line_no",
-        F.col("invoice_no").try_cast("double").alias("invoice_no"),
+        plain_number(F.col("invoice_no")).alias("invoice_no"),
         "stock_code",
         "description",
         F.col("quantity").cast("double").alias("quantity"),
