@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from struct import Struct
 from zlib import crc32
 
 import numpy as np
@@ -39,6 +40,7 @@ def cut_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, memo, end = load_tokenizer(tokenizer_path), {}, np.uint32(end_id).tobytes()
+        pack_ids = [Struct(f"<{n}I").pack for n in range(32)]
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -46,8 +48,9 @@ def cut_documents(
                 if len(memo) > MEMO_ENTRIES:
                     memo.clear()
                 new = list(set().union(*texts) - memo.keys())
-                for word, encoding in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                    memo[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+                for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+                    ids = encoding.ids
+                    memo[word] = pack_ids[len(ids)](*ids) if len(ids) < len(pack_ids) else np.array(ids, dtype="<u4").tobytes()
                 rows, pieces, starts, lengths, sums = [], [], [], [], []
                 for row, words in enumerate(texts):
                     ids = b"".join([*map(memo.__getitem__, words), end])
