@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from struct import Struct
 from zlib import crc32
 
 import numpy as np
@@ -26,13 +25,23 @@ GROUP_PIECES = 200_000
 """Pieces that one task packs at a time."""
 
 
+def plain_parts(word: str) -> tuple[str, str]:
+    """Split off a comma or full stop after letters, and fold the case of Latin letters.
+
+    The tokenizer does both itself, so the parts' ids are the word's; many
+    words share them.
+    """
+    stem, tail = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
+    return (stem.lower() if stem.isalpha() and max(stem) < "\u0100" else stem), tail
+
+
 def cut_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0
 ) -> DataFrame:
     """Tokenise every text, end it with ``end_id`` and cut it at ``capacity`` tokens.
 
-    The tokenizer must drop white space, so that words between spaces are
-    encoded alike alone and in the text; each distinct one is encoded once.
+    The tokenizer must fold case and drop white space, so that words between
+    spaces are encoded alike alone and in the text; each is encoded once.
     A null or empty text is the single token ``end_id``.  ``ids_crc32`` is the
     checksum of a piece's ids as little-endian unsigned 32-bit numbers.
     """
@@ -40,17 +49,19 @@ def cut_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, memo, end = load_tokenizer(tokenizer_path), {}, np.uint32(end_id).tobytes()
-        pack_ids = [Struct(f"<{n}I").pack for n in range(32)]
+        encoded: dict[str, bytes] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 texts = [(text or "").split(" ") for text in part.column(1).to_pylist()]
                 if len(memo) > MEMO_ENTRIES:
                     memo.clear()
-                new = list(set().union(*texts) - memo.keys())
-                for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    ids = encoding.ids
-                    memo[word] = pack_ids[len(ids)](*ids) if len(ids) < len(pack_ids) else np.array(ids, dtype="<u4").tobytes()
+                    encoded.clear()
+                new = {word: plain_parts(word) for word in set().union(*texts) - memo.keys()}
+                parts = list({text for pair in new.values() for text in pair} - encoded.keys())
+                for text, encoding in zip(parts, tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
+                    encoded[text] = np.array(encoding.ids, dtype="<u4").tobytes()
+                memo.update((word, encoded[stem] + encoded[tail]) for word, (stem, tail) in new.items())
                 rows, pieces, starts, lengths, sums = [], [], [], [], []
                 for row, words in enumerate(texts):
                     ids = b"".join([*map(memo.__getitem__, words), end])
