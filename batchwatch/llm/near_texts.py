@@ -7,6 +7,10 @@ similar texts can differ in, so such texts agree in a whole slice.  All texts
 with an equal slice belong to the region of the one with the least fingerprint,
 its pivot; texts between regions are copied to each.
 
+Texts that merely share a passage also agree in some slices.  So regions first
+hold parity sketches, a sixtieth of a set or less, which bound the distance of
+two texts from below; sets travel only to regions where they may have a partner.
+
 Inside a region, distances to the pivot are measured exactly.  Texts within the
 threshold are linked to it.  The others, and those at the boundary that the
 triangle inequality allows near them, split into windows of distance that join
@@ -28,7 +32,9 @@ from batchwatch.session import scratch_dir
 
 REGION = 4_000
 """Texts that one task compares; larger regions are split into pairs of blocks."""
-FOUND = "row_id long, n_shingles long, fingerprint long, pivot long, shingles binary"
+FOUND = "row_id long, n_shingles long, fingerprint long, pivot long, grp long, sketch binary"
+MEMBER = "pivot long, low long, high long, fingerprint long, grp long"
+PLACED = "pivot long, low long, high long, fingerprint long, shingles binary"
 ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 
 
@@ -89,6 +95,45 @@ def fingerprint(h: np.ndarray) -> int:
     return int(lookups.mix(np.array([lookups.mix(h ^ ODD[1]).sum(dtype=np.uint64) + np.uint64(len(h))], np.uint64))[0] >> np.uint64(1)) | 1
 
 
+FOUND_ARROW = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}[k]) for n, k in (f.split() for f in FOUND.split(", "))])
+
+
+def filled(columns: dict[str, list | pa.Array], rows: int) -> pa.Table:
+    """A table of the columns of ``FOUND``, null where none is given."""
+    return pa.table([pa.array(columns.get(f.name, [None] * rows), f.type) for f in FOUND_ARROW], schema=FOUND_ARROW)
+
+
+def parities(h: np.ndarray) -> bytes:
+    """Bits telling whether an odd number of a set's hashes fall in each cell.
+
+    The number of cells is the power of two from twice the size of the set.
+    """
+    cells = 1 << max(6, (2 * len(h) - 1).bit_length())
+    odd = np.bincount((h & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def with_partner(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Whether each set may be similar to another one, judged by parity sketches.
+
+    Every hash that only one of two sets holds changes one bit, so sets differ
+    in at least as many hashes as their sketches in bits.  Larger sketches are
+    folded to the width of smaller ones, which keeps that true.
+    """
+    found, widths = np.zeros(len(sizes), dtype=bool), np.array([len(s) // 8 for s in sketches], dtype=np.int64)
+    for width in np.unique(widths).tolist():
+        members = np.flatnonzero((widths >= width) & (widths * percent <= width * 200))
+        members = members[np.argsort(widths[members], kind="stable")]
+        rows = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, width), axis=0) for i in members])
+        for i in range(int((widths[members] == width).sum())):
+            others = members[i + 1 :]
+            differ = np.bitwise_count(rows[i + 1 :] ^ rows[i]).sum(axis=1, dtype=np.int64)
+            near = differ * (100 + percent) <= (sizes[members[i]] + sizes[others]) * (100 - percent)
+            found[others[near]] = True
+            found[members[i]] |= near.any()
+    return found
+
+
 def join_region(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect all similar sets of a region, found from pivot to pivot.
 
@@ -174,11 +219,31 @@ def similar_texts(
         sizes, prints, distinct, _, owners = keyed(table)
         pivots = lookups.replies(answers, "<u8")
         pairs = np.unique(np.stack([owners, pivots], axis=1)[pivots > 0], axis=0).tolist()
-        none = [None] * len(sizes)
-        own = pa.table([table["id"].combine_chunks(), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(none, pa.int64()), pa.array(none, pa.binary())], schema=FOUND_ARROW)
-        none = pa.array([None] * len(pairs), pa.int64())
-        regions = pa.table([none, none, pa.array([p for p, _ in pairs], pa.int64()), pa.array([q for _, q in pairs], pa.int64()), pa.array([distinct[p].tobytes() for p, _ in pairs], pa.binary())], schema=FOUND_ARROW)
-        return pa.concat_tables([own, regions])
+        own = {"row_id": table["id"].combine_chunks(), "n_shingles": sizes, "fingerprint": prints}
+        sketches = {p: parities(distinct[p]) for p in {p for p, _ in pairs}}
+        regions = {
+            "n_shingles": [len(distinct[p]) for p, _ in pairs],
+            "fingerprint": [p for p, _ in pairs],
+            "pivot": [q for _, q in pairs],
+            "grp": [table["grp"][0].as_py()] * len(pairs),
+            "sketch": [sketches[p] for p, _ in pairs],
+        }
+        return pa.concat_tables([filled(own, len(sizes)), filled(regions, len(pairs))])
+
+    def meet(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("fingerprint", "ascending"), ("grp", "ascending")])
+        names = table["fingerprint"].to_numpy()
+        table = table.take(np.flatnonzero(np.diff(names, prepend=names[0] - 1)))
+        near = with_partner(table["n_shingles"].to_numpy(), table["sketch"].to_pylist(), percent)
+        return table.filter(pa.array(near)).select(["pivot", "low", "high", "fingerprint", "grp"])
+
+    def send(table: pa.Table, members: pa.Table) -> pa.Table:
+        wanted, sets = set(members["fingerprint"].to_pylist()), {}
+        for h in shingle_sets(table["text"].combine_chunks(), shingle) if wanted else ():
+            if len(h) and (name := fingerprint(h)) in wanted:
+                sets[name] = h.tobytes()
+        shingles = pa.array([sets[name] for name in members["fingerprint"].to_pylist()], pa.binary())
+        return members.select(["pivot", "low", "high", "fingerprint"]).append_column("shingles", shingles)
 
     def link(table: pa.Table) -> pa.Table:
         sets = dict(zip(table["fingerprint"].to_pylist(), (np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()), strict=True))
@@ -190,9 +255,12 @@ def similar_texts(
     path = scratch_dir(spark, "regions")
     dealt.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(place, FOUND).write.parquet(path)
     found = spark.read.parquet(path)
-    regions = found.where("pivot IS NOT NULL").select("pivot", "fingerprint", "shingles")
-    tiled = tiles(regions, ["pivot"], F.xxhash64("fingerprint"), region).select("pivot", "low", "high", "fingerprint", "shingles")
-    roots = connect(tiled.groupBy("pivot", "low", "high").applyInArrow(link, "a long, b long"))
+    regions = found.where("pivot IS NOT NULL").select("pivot", "fingerprint", "n_shingles", "grp", "sketch")
+    tiled = tiles(regions, ["pivot"], F.xxhash64("fingerprint"), region)
+    tiled = tiled.select("pivot", "low", "high", "fingerprint", "n_shingles", "grp", "sketch")
+    members = tiled.groupBy("pivot", "low", "high").applyInArrow(meet, MEMBER)
+    sets = dealt.groupBy("grp").cogroup(members.groupBy("grp")).applyInArrow(send, PLACED)
+    roots = connect(sets.groupBy("pivot", "low", "high").applyInArrow(link, "a long, b long"))
     rows = found.where("pivot IS NULL").join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rows = rows.select("row_id", "n_shingles", F.coalesce("component", "fingerprint").alias("class"))
     smallest = rows.where("class IS NOT NULL").groupBy("class").agg(F.min("row_id").alias("first"))
@@ -212,6 +280,3 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
     whole = docs.select(F.col(id_col), F.struct(*docs.columns).alias("row"), F.col(text_col)).where(F.col(id_col).isNotNull())
     kept = whole.join(firsts, whole[id_col] == F.col("kept_id"), "left_semi").withColumn("rank", rank).where("rank = 1").select("row.*")
     return kept.unionByName(docs.where(F.col(id_col).isNull()))
-
-
-FOUND_ARROW = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}[k]) for n, k in (f.split() for f in FOUND.split(", "))])
