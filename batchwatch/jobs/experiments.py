@@ -103,23 +103,25 @@ def run_experiment_retail(spark: SparkSession, data_dir: str, size: int = 100, e
 
 
 def grid_results(spark: SparkSession, data_dir: str, sizes=GRID_SIZES, seed: int = 1, max_batches: int = 200) -> DataFrame:
-    """All feeds at all batch sizes as independent series of one job."""
+    """All feeds at all batch sizes; each feed is numbered once for its sizes.
+
+    Every combination equals the single run of that feed and size.
+    """
     parts = []
-    size_array = F.array(*[F.lit(s) for s in sizes])
     for dataset, spec in FEEDS.items():
         ranked = batching.number_rows(load_feed(spark, data_dir, dataset), spec.order_cols, "_rank0", spec.copies_possible)
-        multi = (
-            ranked.withColumn("batch_size", F.explode(size_array))
-            .withColumn("batch_id", (F.col("_rank0") / F.col("batch_size")).cast("long"))
-            .withColumn("row_idx", F.pmod(F.col("_rank0"), F.col("batch_size")).cast("long"))
-            .where(F.col("batch_id") < max_batches)
-            .drop("_rank0")
-        )
-        res = _backtest(
-            multi, profile_spec(dataset), _experiment(spec.error_types, seed),
-            series_cols=["batch_size"], time_col=spec.time_col, max_group_rows=max(sizes),
-        )
-        parts.append(res.select(F.lit(dataset).alias("dataset"), F.col("batch_size").cast("int"), *RESULT_COLUMNS))
+        for size in sizes:
+            batched = (
+                ranked.where(F.col("_rank0") < size * max_batches)
+                .withColumn("batch_id", (F.col("_rank0") / F.lit(size)).cast("long"))
+                .withColumn("row_idx", F.pmod(F.col("_rank0"), F.lit(size)).cast("long"))
+                .drop("_rank0")
+            )
+            res = _backtest(
+                batched, profile_spec(dataset), _experiment(spec.error_types, seed),
+                time_col=spec.time_col, max_group_rows=size,
+            )
+            parts.append(res.select(F.lit(dataset).alias("dataset"), F.lit(size).alias("batch_size"), *RESULT_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -61,19 +61,27 @@ def upsert_daily_profiles(spark: SparkSession, data_dir: str, store: str | None
 
 
 def validate_batch(spark: SparkSession, data_dir: str, size: int = 100, store: str | None = None, warmup: int = 11) -> DataFrame:
-    """Judge the newest shop-feed batch against the profiles of all earlier batches."""
+    """Judge the newest shop-feed batch against the stored profiles of all earlier batches.
+
+    Only batches that the store does not hold in full are profiled; their
+    profiles are appended to it in a partition of their own.
+    """
     spec = profile_spec("onlineretail")
     folder = store or scratch_dir(spark, "batch-profiles-onlineretail")
-    batched = batched_feed(spark, data_dir, "onlineretail", size, None)
-    profiles = profile_batches(batched, spec)
-    newest = profiles.agg(F.max("batch_id")).first()[0]
     schema = "batch_id bigint, n_rows bigint, score double, threshold double, prediction int, n_constant_violations int, n_missing_features int"
+    stored = daily.read_day_profiles(spark, folder)
+    full = None if stored is None else stored.where(F.col("n_rows") == size).agg(F.max("batch_id")).first()[0]
+    start = 0 if full is None else full + 1
+    batched = batched_feed(spark, data_dir, "onlineretail", size, None).where(F.col("batch_id") >= start)
+    profile_batches(batched, spec).select("batch_id", "n_rows", "features").write.mode("overwrite").parquet(f"{folder}/since={start}")
+    profiles = spark.read.schema("batch_id bigint, n_rows bigint, features array<double>").parquet(folder)
+    # A batch that was short when it was first stored is stored again once it has grown.
+    profiles = profiles.groupBy("batch_id").agg(F.max("n_rows").alias("n_rows"), F.max_by("features", "n_rows").alias("features"))
+    newest = profiles.agg(F.max("batch_id")).first()[0]
     if newest is None or newest < warmup:
         return spark.createDataFrame([], schema)
-    vectors = profiles.select("batch_id", "features")
-    verdict = judge(vectors, vectors.where(F.col("batch_id") == newest), spec.feature_names(), Detector(warmup=warmup))
-    latest = profiles.where(F.col("batch_id") == newest).select("batch_id", "n_rows", "features")
-    daily.write_day_profiles(latest, folder, "batch_id")
+    vectors, latest = profiles.select("batch_id", "features"), profiles.where(F.col("batch_id") == newest)
+    verdict = judge(vectors, latest.select("batch_id", "features"), spec.feature_names(), Detector(warmup=warmup))
     return verdict.join(latest.select("batch_id", "n_rows"), "batch_id").select(
         "batch_id", "n_rows", "score", "threshold", "prediction", "n_constant_violations", "n_missing_features"
     )

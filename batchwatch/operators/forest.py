@@ -221,51 +221,6 @@ def fit_and_score(history: np.ndarray, probes: np.ndarray, params: ForestParams,
     return forest, train_scores, probe_scores, cut, fitted - start, done - fitted
 
 
-SCORE_FIELDS = [
-    T.StructField("score", T.DoubleType()),
-    T.StructField("threshold", T.DoubleType()),
-    T.StructField("train_seconds", T.DoubleType()),
-    T.StructField("test_seconds", T.DoubleType()),
-]
-
-
-def score_models(
-    inputs: DataFrame,
-    model_cols: Sequence[str],
-    params: ForestParams,
-    features_col: str = "x",
-) -> DataFrame:
-    """Fit one forest per model and score its rows.
-
-    ``inputs`` has the model key columns, ``batch_id``, ``is_test`` and the
-    scaled feature array.  History rows (``is_test`` false) train the forest;
-    every row gets its score, the model's threshold and the fit and scoring
-    seconds.  Rows of one model stay in one group, bounded by its history.
-    """
-    passthrough = [f for f in inputs.schema.fields if f.name != features_col]
-    schema = T.StructType(passthrough + SCORE_FIELDS)
-    keys = list(model_cols)
-    names = [f.name for f in passthrough]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["is_test", "batch_id"], kind="stable").reset_index(drop=True)
-        train = ~pdf["is_test"].to_numpy(dtype=bool)
-        X = prepare(pdf[features_col].tolist())
-        key = [pdf[k].iloc[0] for k in keys]
-        _, train_scores, probe_scores, cut, fit_s, test_s = fit_and_score(X[train], X[~train], params, key)
-        out = pdf[names].copy()
-        s = np.empty(len(pdf))
-        s[train] = train_scores
-        s[~train] = probe_scores
-        out["score"] = s
-        out["threshold"] = cut
-        out["train_seconds"] = fit_s
-        out["test_seconds"] = test_s
-        return out
-
-    return spread_models(inputs, keys).groupBy(*keys).applyInPandas(run, schema)
-
-
 def spread_models(inputs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash-partition rows by model into a fixed number of partitions.
 
@@ -283,51 +238,6 @@ def flag(score_col: str = "score", threshold_col: str = "threshold"):
     return F.when(F.round(F.col(score_col), 9) > F.round(F.col(threshold_col), 9), 1).otherwise(0)
 
 
-NODE_SCHEMA = T.StructType(
-    [
-        T.StructField("tree_id", T.IntegerType()),
-        T.StructField("node_id", T.LongType()),
-        T.StructField("depth", T.IntegerType()),
-        T.StructField("feature_idx", T.IntegerType()),
-        T.StructField("split", T.DoubleType()),
-        T.StructField("size", T.LongType()),
-        T.StructField("psi", T.IntegerType()),
-    ]
-)
-
-
-def fit_models(inputs: DataFrame, model_cols: Sequence[str], params: ForestParams, features_col: str = "x") -> DataFrame:
-    """Fit one forest per model on its history rows and return its nodes.
-
-    One row per reached node: tree, heap node id, depth, split feature and
-    value (both NULL at a leaf) and training points reaching it.
-    """
-    key_fields = [f for f in inputs.schema.fields if f.name in set(model_cols)]
-    schema = T.StructType(key_fields + NODE_SCHEMA.fields)
-    keys = list(model_cols)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf[~pdf["is_test"].astype(bool)].sort_values("batch_id", kind="stable")
-        X = prepare(pdf[features_col].tolist())
-        key = [pdf[k].iloc[0] for k in keys]
-        forest = grow_forest(X, params.psi(X.shape[0]), params.n_trees, model_rng(params.seed, key))
-        tree_idx, node_idx = np.nonzero(forest.size > 0)
-        feat = forest.feature[tree_idx, node_idx]
-        leaf = feat < 0
-        out = pd.DataFrame({k: pdf[k].iloc[0] for k in keys}, index=range(tree_idx.size))
-        out["tree_id"] = tree_idx.astype(np.int32)
-        out["node_id"] = node_idx.astype(np.int64)
-        out["depth"] = np.floor(np.log2(node_idx)).astype(np.int32)
-        out["feature_idx"] = pd.array(np.where(leaf, 0, feat), dtype="Int32")
-        out.loc[leaf, "feature_idx"] = pd.NA
-        out["split"] = np.where(leaf, np.nan, forest.split[tree_idx, node_idx])
-        out["size"] = forest.size[tree_idx, node_idx]
-        out["psi"] = np.int32(forest.psi)
-        return out
-
-    return spread_models(inputs.where(~F.col("is_test")), keys).groupBy(*keys).applyInPandas(run, schema)
-
-
 def scale_matrix(X: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
     """Min-max scale rows of ``X``; 0.5 where the value or bounds are unknown or constant."""
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -336,7 +246,6 @@ def scale_matrix(X: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
     return np.clip(np.where(unknown, 0.5, out), -_CLIP, _CLIP)
 
 
-
 TREES_PER_GROUP = 10
 
 

@@ -83,9 +83,9 @@ def history_pairs(
 MODELS_PER_GROUP = 16
 
 
-def _history_chunks(batch_id: Column, last_chunk: Column, max_history: int | None) -> Column:
+def _history_chunks(batch_id: Column, first_chunk: Column, last_chunk: Column, max_history: int | None) -> Column:
     """Chunks of models (``model_id div MODELS_PER_GROUP``) whose history holds ``batch_id``."""
-    first = ((batch_id + 1) / F.lit(MODELS_PER_GROUP)).cast("long")
+    first = F.greatest(((batch_id + 1) / F.lit(MODELS_PER_GROUP)).cast("long"), first_chunk)
     last = last_chunk if max_history is None else F.least(
         ((batch_id + max_history) / F.lit(MODELS_PER_GROUP)).cast("long"), last_chunk
     )
@@ -155,15 +155,16 @@ def chunk_inputs(
         (F.col("batch_id") / F.lit(MODELS_PER_GROUP)).cast("long").alias("_chunk"),
     )
     if single:
-        # One series: its last chunk is a single number, so no join is needed.
-        last_chunk = tests.agg(F.max("_chunk")).first()[0]
-        keyed = clean_vectors.withColumn("_last", F.lit(-1 if last_chunk is None else last_chunk).cast("long"))
+        # One series: its range of judged chunks is two numbers, so no join is needed.
+        first_chunk, last_chunk = tests.agg(F.min("_chunk"), F.max("_chunk")).first()
+        keyed = clean_vectors.withColumn("_first", F.lit(first_chunk or 0).cast("long"))
+        keyed = keyed.withColumn("_last", F.lit(-1 if last_chunk is None else last_chunk).cast("long"))
     else:
-        last = tests.groupBy(*series).agg(F.max("_chunk").alias("_last"))
-        keyed = clean_vectors.join(last, series)
+        judged = tests.groupBy(*series).agg(F.min("_chunk").alias("_first"), F.max("_chunk").alias("_last"))
+        keyed = clean_vectors.join(judged, series)
     history = keyed.select(
         *series, "batch_id", "features",
-        F.explode(_history_chunks(F.col("batch_id"), F.col("_last"), detector.max_history)).alias("_chunk"),
+        F.explode(_history_chunks(F.col("batch_id"), F.col("_first"), F.col("_last"), detector.max_history)).alias("_chunk"),
     )
     return history, tests, series
 
@@ -477,13 +478,6 @@ ACCEPTED_FIELDS = [
 ]
 
 
-def _scale_np(x: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-    with np.errstate(invalid="ignore", divide="ignore"):
-        out = (x - lo) / (hi - lo)
-    unknown = np.isnan(x) | np.isnan(lo) | np.isnan(hi) | (hi == lo)
-    return np.where(unknown, 0.5, out)
-
-
 def backtest_accepted(
     clean: DataFrame,
     tests: DataFrame,
@@ -521,8 +515,8 @@ def backtest_accepted(
             H = np.vstack(history)
             with np.errstate(all="ignore"):
                 lo, hi = np.nanmin(H, axis=0), np.nanmax(H, axis=0)
-            Hs = np.clip(_scale_np(H, lo, hi), -1e12, 1e12)
-            xs = np.clip(_scale_np(x[None, :], lo, hi), -1e12, 1e12)
+            Hs = scale_matrix(H, lo, hi)
+            xs = scale_matrix(x[None, :], lo, hi)
             _, _, probe, cut, _, _ = fit_and_score(Hs, xs, params, [*key, int(batch_id)])
             score = float(probe[0])
             pred = int(round(score, 9) > round(cut, 9))

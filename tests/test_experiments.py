@@ -16,6 +16,27 @@ def test_sensor_run_has_one_row_per_step(spark, tiny_dir, workdir):
     assert again.count() == len(res)
 
 
+def test_grid_equals_single_runs(spark, tiny_dir):
+    key = ["batch_id", "error_type", "ground_truth", "score", "threshold", "prediction", "span_seconds"]
+    grid = experiments.run_experiment_grid(spark, tiny_dir).collect()
+    single = (experiments.run_experiment_sensor, experiments.run_experiment_meter, experiments.run_experiment_retail)
+    for dataset, run in zip(("metropt3", "household", "onlineretail"), single, strict=True):
+        want = sorted(tuple(r[k] for k in key) for r in run(spark, tiny_dir).collect())
+        got = sorted(tuple(r[k] for k in key) for r in grid if (r["dataset"], r["batch_size"]) == (dataset, 100))
+        assert [r[0] for r in got] == [r[0] for r in want] and want
+        for g, w in zip(got, want, strict=True):
+            assert g[1:3] + g[5:] == w[1:3] + w[5:] and g[3:5] == pytest.approx(w[3:5], abs=1e-9)
+
+
+def test_validated_batches_are_profiled_once(spark, tiny_dir, workdir):
+    first = monitoring.validate_batch(spark, tiny_dir, store=f"{workdir}/profiles").collect()
+    stored = spark.read.parquet(f"{workdir}/profiles")
+    assert stored.select("batch_id").distinct().count() == first[0]["batch_id"] + 1
+    assert monitoring.validate_batch(spark, tiny_dir, store=f"{workdir}/profiles").collect() == first
+    later = spark.read.parquet(f"{workdir}/profiles").where("since > 0")
+    assert later.where(F.col("batch_id") < first[0]["batch_id"]).count() == 0
+
+
 def test_unknown_feed_and_bad_types_are_refused(spark, tiny_dir):
     with pytest.raises(ValueError):
         experiments.run_backtest(spark, tiny_dir, "nope")
