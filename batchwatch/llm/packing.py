@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -26,13 +27,34 @@ GROUP_PIECES = 200_000
 
 
 def plain_parts(word: str) -> tuple[str, str]:
-    """Split off a comma or full stop after letters, and fold the case of Latin letters.
+    """Split off punctuation after letters, and fold the case of Latin letters.
 
     The tokenizer does both itself, so the parts' ids are the word's; many
     words share them.
     """
-    stem, tail = (word[:-1], word[-1]) if word[-1:] in (",", ".") and word[:-1].isalpha() else (word, "")
-    return (stem.lower() if stem.isalpha() and max(stem) < "\u0100" else stem), tail
+    stem = word.rstrip(punctuation)
+    if not stem.isalpha():
+        return word, ""
+    return (stem.lower() if stem.isascii() or max(stem) < "\u0100" else stem), word[len(stem) :]
+
+
+def encode_parts(tokenizer, parts: list[str], together: int = 1_000) -> dict[str, bytes]:
+    """Ids of each text as little-endian unsigned 32-bit numbers.
+
+    Words of letters only are encoded many at a time with bars between them: a
+    bar is one token that letters never give, so it tells where a word ends.
+    """
+    encoded: dict[str, bytes] = {}
+    words, others = [p for p in parts if p.isalpha()], [p for p in parts if not p.isalpha()]
+    for text, encoding in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+        encoded[text] = np.array(encoding.ids, dtype="<u4").tobytes()
+    (bar,) = tokenizer.encode("|", add_special_tokens=False).ids
+    for at in range(0, len(words), together):
+        some = words[at : at + together]
+        ids = np.array(tokenizer.encode_batch_fast(["|".join(some) + "|"], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends, raw = (np.flatnonzero(ids == bar) * 4).tolist(), ids.tobytes()
+        encoded.update((word, raw[a:b]) for word, a, b in zip(some, [0, *(e + 4 for e in ends[:-1])], ends, strict=True))
+    return encoded
 
 
 def cut_documents(
@@ -41,7 +63,7 @@ def cut_documents(
     """Tokenise every text, end it with ``end_id`` and cut it at ``capacity`` tokens.
 
     The tokenizer must fold case and drop white space, so that words between
-    spaces are encoded alike alone and in the text; each is encoded once.
+    spaces or line ends are encoded alike alone and in the text; each is encoded once.
     A null or empty text is the single token ``end_id``.  ``ids_crc32`` is the
     checksum of a piece's ids as little-endian unsigned 32-bit numbers.
     """
@@ -53,14 +75,13 @@ def cut_documents(
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [(text or "").split(" ") for text in part.column(1).to_pylist()]
+                texts = [(text or "").replace("\n", " ").split(" ") for text in part.column(1).to_pylist()]
                 if len(memo) > MEMO_ENTRIES:
                     memo.clear()
                     encoded.clear()
                 new = {word: plain_parts(word) for word in set().union(*texts) - memo.keys()}
                 parts = list({text for pair in new.values() for text in pair} - encoded.keys())
-                for text, encoding in zip(parts, tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
-                    encoded[text] = np.array(encoding.ids, dtype="<u4").tobytes()
+                encoded.update(encode_parts(tokenizer, parts))
                 memo.update((word, encoded[stem] + encoded[tail]) for word, (stem, tail) in new.items())
                 rows, pieces, starts, lengths, sums = [], [], [], [], []
                 for row, words in enumerate(texts):
