@@ -175,11 +175,13 @@ def backtest_sliding_history(spark: SparkSession, data_dir: str, size: int = 100
     return res.select("step", "batch_id", "history_size", "error_type", "ground_truth", "score", "threshold", "prediction")
 
 
-def backtest_accepted_history(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 1) -> DataFrame:
+def backtest_accepted_history(
+    spark: SparkSession, data_dir: str, size: int = 100, seed: int = 1, max_batches: int | None = 200
+) -> DataFrame:
     """Sensor backtest whose history admits only batches the detector accepted."""
     spec = feed_spec("metropt3")
     loaded = load_feed(spark, data_dir, "metropt3")
-    batched = batching.first_batches(batching.assign_batches(loaded, spec.order_cols, size, True), 200)
+    batched = batching.first_batches(batching.assign_batches(loaded, spec.order_cols, size, True), max_batches)
     exp = _experiment((0, 1, 2, 3), seed)
     inputs = backtest_inputs(batched, profile_spec("metropt3"), exp, max_group_rows=size)
     verdicts = backtest_accepted(inputs.clean, inputs.tests, exp.detector)
@@ -200,11 +202,13 @@ def guarded_backtest(spark: SparkSession, data_dir: str, size: int = 100, seed:
     )
 
 
-def error_type_sweep(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 1) -> DataFrame:
+def error_type_sweep(
+    spark: SparkSession, data_dir: str, size: int = 100, seed: int = 1, max_batches: int | None = 200
+) -> DataFrame:
     """Shop-feed backtest once per error type, all sharing clean history and forests."""
     spec = feed_spec("onlineretail")
     loaded = load_feed(spark, data_dir, "onlineretail")
-    batched = batching.first_batches(batching.assign_batches(loaded, spec.order_cols, size, False), 200)
+    batched = batching.first_batches(batching.assign_batches(loaded, spec.order_cols, size, False), max_batches)
     runs = [({"run_error_type": e}, Corruption(error_types=(e,), seed=seed)) for e in spec.error_types]
     res = _backtest(batched, profile_spec("onlineretail"), Experiment(), max_group_rows=size, runs=runs)
     return res.select(
