@@ -8,6 +8,28 @@ from pyspark.sql import functions as F
 from batchwatch.session import scratch_dir
 
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` to the shared store and continue from the copy.
+
+    What its plan shuffled is not needed after that, so Spark is told to delete
+    those files at once instead of when the session happens to collect garbage.
+    """
+    spark = table.sparkSession
+    path, before = scratch_dir(spark, name), spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.parquet(path)
+
+
 def connect(edges: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of ``edges`` (columns a and b, long).
 
@@ -17,15 +39,8 @@ def connect(edges: DataFrame) -> DataFrame:
     every component is a star.  Rounds are written to the shared store: that
     cuts the lineage, and lets skewed joins on hubs be split.
     """
-    spark = edges.sparkSession
-
-    def stored(table: DataFrame) -> DataFrame:
-        path = scratch_dir(spark, "links")
-        table.write.parquet(path)
-        return spark.read.parquet(path)
-
     ordered = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    links, before = stored(edges.where("a <> b").select(*ordered).distinct()), None
+    links, before = stored(edges.where("a <> b").select(*ordered).distinct(), "links"), None
     while True:
         mark = tuple(links.select(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if mark == before or mark[0] == 0:
@@ -33,10 +48,10 @@ def connect(edges: DataFrame) -> DataFrame:
         before = mark
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        up = stored(both.join(least, "a").where("b > a AND b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        up = stored(both.join(least, "a").where("b > a AND b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "links")
         least = up.groupBy("a").agg(F.min("b").alias("low"))
         across = up.join(least, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = stored(across.unionByName(least.select("a", F.col("low").alias("b"))).distinct())
+        links = stored(across.unionByName(least.select("a", F.col("low").alias("b"))).distinct(), "links")
 
 
 def tiles(rows: DataFrame, keys: list[str], spread: Column, block: int) -> DataFrame:

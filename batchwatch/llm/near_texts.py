@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwatch.llm import lookups
-from batchwatch.llm.components import connect, tiles
-from batchwatch.session import scratch_dir
+from batchwatch.llm.components import connect, stored, tiles
 
 REGION = 4_000
 """Texts that one task compares; larger regions are split into pairs of blocks."""
+SKETCHES = 20_000
+"""Sketches that one group holds on average, of as many regions as that takes."""
 FOUND = "row_id long, n_shingles long, fingerprint long, pivot long, grp long, sketch binary"
-MEMBER = "pivot long, low long, high long, fingerprint long, grp long"
+MEMBER = "pivot long, low long, high long, fingerprint long, grp long, row_id long"
 PLACED = "pivot long, low long, high long, fingerprint long, shingles binary"
 ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 
@@ -58,35 +59,38 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield h[np.append(True, h[1:] != h[:-1])]
 
 
-def bands(n: int, percent: int) -> Iterator[tuple[int, int]]:
-    """Size bands in which a set of ``n`` can meet a similar one, with their slices.
+def bands(n: int, percent: int) -> Iterator[tuple[int, int, int]]:
+    """Size bands in which a set of ``n`` can meet a similar one.
 
-    A pair meets in the band of its smaller set.  Sets of at most s shingles
-    differ from a similar, not smaller set in s * (100 - percent) / percent
-    shingles at most; with two slices more than that, two agree.
+    A pair meets in the band of its smaller set.  Yields the band, its number of
+    slices and in how many shingles the set can differ from a similar one there:
+    a smaller set of s shingles leaves room for s * (100 - percent) / percent.
+    There are more slices than that, so similar sets agree in some.
     """
     low, least = 1, -(-percent * n // 100)
     while low <= n:
         high = max(low + 1, low * 3 // 2)
         if high > least:
-            yield low, (high - 1) * (100 - percent) // percent + 2
+            most = (high - 1) * (100 - percent) // percent
+            yield low, most + most // 8 + 2, min(n, high - 1) * (100 - percent) // percent
         low = high
 
 
 def slice_keys(h: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of all slices by which a similar set can be found.
 
-    Empty slices agree without meaning, so they count only for a set that has
-    two or more in a band.
+    Empty slices agree without meaning and would gather unrelated sets.  If two
+    similar sets agreed in empty slices only, every filled one would hold a
+    difference; so a set with more filled slices than that needs no empty ones.
     """
     keys, scrambled = [], lookups.mix(h * ODD[1])
-    for band, slices in bands(len(h), percent):
+    for band, slices, differ in bands(len(h), percent):
         place = (h % np.uint64(slices)).astype(np.int64)
         sums = np.zeros(slices, np.uint64)
         np.add.at(sums, place, scrambled)
         named = lookups.mix(sums ^ lookups.mix((np.uint64(band) << np.uint64(32)) + np.arange(slices, dtype=np.uint64)))
         full = np.bincount(place, minlength=slices) > 0
-        keys.append(named[full] if slices - full.sum() < 2 else named)
+        keys.append(named[full] if full.sum() > differ else named)
     return np.concatenate(keys) if keys else h[:0]
 
 
@@ -134,6 +138,13 @@ def with_partner(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.n
     return found
 
 
+def starts(*columns: np.ndarray) -> np.ndarray:
+    """Where rows sorted by ``columns`` begin a new combination of their values."""
+    new = np.ones(len(columns[0]), dtype=bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
+
+
 def join_region(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect all similar sets of a region, found from pivot to pivot.
 
@@ -179,7 +190,6 @@ def similar_texts(
     ids are ignored in the smallest, rows that share an id keep their rows.
     Shingles and whole sets are compared by 64-bit hashes.
     """
-    spark = docs.sparkSession
     dealt, groups = lookups.deal(docs, id_col, text_col, group_bytes)
     dealt = dealt.withColumn("id", F.col("id").cast("long"))
     buckets = groups * 2
@@ -221,7 +231,9 @@ def similar_texts(
         pairs = np.unique(np.stack([owners, pivots], axis=1)[pivots > 0], axis=0).tolist()
         own = {"row_id": table["id"].combine_chunks(), "n_shingles": sizes, "fingerprint": prints}
         sketches = {p: parities(distinct[p]) for p in {p for p, _ in pairs}}
+        holder = dict(zip(reversed(prints), reversed(table["id"].to_pylist()), strict=True))
         regions = {
+            "row_id": [holder[p] for p, _ in pairs],
             "n_shingles": [len(distinct[p]) for p, _ in pairs],
             "fingerprint": [p for p, _ in pairs],
             "pivot": [q for _, q in pairs],
@@ -231,11 +243,14 @@ def similar_texts(
         return pa.concat_tables([filled(own, len(sizes)), filled(regions, len(pairs))])
 
     def meet(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("fingerprint", "ascending"), ("grp", "ascending")])
-        names = table["fingerprint"].to_numpy()
-        table = table.take(np.flatnonzero(np.diff(names, prepend=names[0] - 1)))
-        near = with_partner(table["n_shingles"].to_numpy(), table["sketch"].to_pylist(), percent)
-        return table.filter(pa.array(near)).select(["pivot", "low", "high", "fingerprint", "grp"])
+        tile = ["pivot", "low", "high"]
+        table = table.sort_by([(c, "ascending") for c in [*tile, "fingerprint", "grp"]])
+        table = table.take(starts(*(table[c].to_numpy() for c in [*tile, "fingerprint"])))
+        sizes, sketches, near = table["n_shingles"].to_numpy(), table["sketch"].to_pylist(), np.zeros(len(table), dtype=bool)
+        edges = np.append(starts(*(table[c].to_numpy() for c in tile)), len(table)).tolist()
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            near[a:b] = b - a > 1 and with_partner(sizes[a:b], sketches[a:b], percent)
+        return table.filter(pa.array(near)).select([*tile, "fingerprint", "grp", "row_id"])
 
     def send(table: pa.Table, members: pa.Table) -> pa.Table:
         wanted, sets = set(members["fingerprint"].to_pylist()), {}
@@ -252,14 +267,16 @@ def similar_texts(
         return pa.table({"a": pa.array([names[i] for i, _ in found], pa.int64()), "b": pa.array([names[j] for _, j in found], pa.int64())})
 
     answers = dealt.groupBy("grp").applyInArrow(ask, lookups.REQUEST).groupBy("bucket").applyInArrow(choose, lookups.ANSWER)
-    path = scratch_dir(spark, "regions")
-    dealt.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(place, FOUND).write.parquet(path)
-    found = spark.read.parquet(path)
-    regions = found.where("pivot IS NOT NULL").select("pivot", "fingerprint", "n_shingles", "grp", "sketch")
+    found = stored(dealt.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(place, FOUND), "regions")
+    regions = found.where("pivot IS NOT NULL").select("pivot", "fingerprint", "n_shingles", "grp", "row_id", "sketch")
+    parts = regions.count() // SKETCHES + 1
     tiled = tiles(regions, ["pivot"], F.xxhash64("fingerprint"), region)
-    tiled = tiled.select("pivot", "low", "high", "fingerprint", "n_shingles", "grp", "sketch")
-    members = tiled.groupBy("pivot", "low", "high").applyInArrow(meet, MEMBER)
-    sets = dealt.groupBy("grp").cogroup(members.groupBy("grp")).applyInArrow(send, PLACED)
+    tiled = tiled.select("pivot", "low", "high", "fingerprint", "n_shingles", "grp", "row_id", "sketch")
+    part = F.pmod(F.xxhash64("pivot", "low", "high"), F.lit(parts)).alias("part")
+    members = stored(tiled.groupBy(part).applyInArrow(meet, MEMBER), "members")
+    holders = members.select(F.col("row_id").alias("holder")).distinct()
+    needed = dealt.join(holders, F.col("id").eqNullSafe(F.col("holder")), "left_semi")
+    sets = needed.groupBy("grp").cogroup(members.groupBy("grp")).applyInArrow(send, PLACED)
     roots = connect(sets.groupBy("pivot", "low", "high").applyInArrow(link, "a long, b long"))
     rows = found.where("pivot IS NULL").join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rows = rows.select("row_id", "n_shingles", F.coalesce("component", "fingerprint").alias("class"))

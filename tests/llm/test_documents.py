@@ -215,3 +215,14 @@ def test_repeated_ids_and_empty_tables(spark, docs):
         assert [r.count() for r in results] == [n] * len(results)
     assert near_texts.keep_one(odd).count() == 2 and passages.cut_repeats(odd).columns == odd.columns
     assert lookups.deal(docs.limit(0), "doc_id", "text")[1] == 1
+
+
+def test_similar_sets_share_a_slice():
+    rng = np.random.default_rng(3)
+    for percent in (60, 80, 90):
+        for n in [*range(1, 150), 1000, 5000]:
+            gone = int(rng.integers(0, n * (100 - percent) // 100 + 1))
+            new = 100 * (n - gone) // percent - n  # the most that keeps the sets similar
+            drawn = rng.integers(0, 1 << 63, n + new, dtype=np.uint64)
+            one, other = np.sort(drawn[:n]), np.sort(drawn[gone:])
+            assert len(np.intersect1d(near_texts.slice_keys(one, percent), near_texts.slice_keys(other, percent))), (percent, n, gone)
