@@ -45,6 +45,7 @@ def test_nulls_only_blank_out(spark, tiny_dir, original):
         diff = [c for c in VALUES if not _same(r[c], o[c])]
         assert all(r[c] is None for c in diff) and len(diff) <= r["n_changed"]
         assert 1 <= r["n_changed"] <= 6
+        assert len(diff) + sum(o[c] is None for c in VALUES) >= r["n_changed"]
 
 
 def test_rows_per_batch_within_share(spark, tiny_dir, original):
@@ -74,6 +75,7 @@ def test_swaps_keep_each_rows_values(spark, tiny_dir, original):
             assert all(_same(r[c], o[c]) for c in other)
             a, b = r["swapped"].split("|")
             assert cols.index(a) < cols.index(b)
+            assert _same(r[a], o[b]) and _same(r[b], o[a])
 
 
 def test_typos_change_one_letter(spark, tiny_dir, original):
@@ -81,6 +83,7 @@ def test_typos_change_one_letter(spark, tiny_dir, original):
 
     rows = corruption.inject_typos(spark, tiny_dir).collect()
     _check_common(rows, original)
+    assert any(r["changed"] for r in rows if r["corrupted"])
     for r in [r for r in rows if r["corrupted"]]:
         o = original[r["line_no"]]
         assert all(_same(r[c], o[c]) for c in NUMERIC)
@@ -97,6 +100,7 @@ def test_typos_change_one_letter(spark, tiny_dir, original):
 def test_gaussian_only_touches_numbers(spark, tiny_dir, original):
     rows = corruption.inject_gaussian(spark, tiny_dir).collect()
     _check_common(rows, original)
+    assert any(not _same(r[c], original[r["line_no"]][c]) for r in rows if r["corrupted"] for c in NUMERIC)
     for r in [r for r in rows if r["corrupted"]]:
         o = original[r["line_no"]]
         assert all(_same(r[c], o[c]) for c in TEXT)
