@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwatch.llm import language, mixing, near_texts, near_vectors, packing, passages, quality, scoring, token_counts, warc
+from batchwatch.llm import decontaminate, importance, language, mixing, near_texts, near_vectors, packing, passages, quality, scoring, token_counts, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +90,17 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_texts.similar_texts(_table(spark, data_dir, "documents"), 3, 90)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark, and the weights of all."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of ten benchmark words, and of which items."""
+    marked = decontaminate.mark(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
