@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = regex.compile(r"[\p{L}\p{M}]+")
+WORD = regex.compile(r"\p{M}*\p{L}[\p{L}\p{M}]*")
 MARK = "▁"
 """What the vocabulary puts in front of a word."""
 STRETCH = 30
@@ -210,11 +210,12 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     repeated ids keep their rows and other columns are not read.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    model = replace(model, keys=piece_keys(model.pieces))
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # vocabulary x languages numbers
+    # Vocabulary x languages numbers, sent without the class so that executors need not have this package.
+    parts = model.languages, model.pieces, model.probability, piece_keys(model.pieces)
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = Model(*shared.value)
         memo: dict[str, int] = {}
         scores = np.zeros((0, len(model.languages)))
         for batch in batches:

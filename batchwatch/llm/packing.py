@@ -8,13 +8,15 @@ are mixed with those of other such partitions and packed again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import reduce
 from string import punctuation
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,35 +28,48 @@ GROUP_PIECES = 200_000
 """Pieces that one task packs at a time."""
 
 
-def plain_parts(word: str) -> tuple[str, str]:
-    """Split off punctuation after letters, and fold the case of Latin letters.
-
-    The tokenizer does both itself, so the parts' ids are the word's; many
-    words share them.
-    """
-    stem = word.rstrip(punctuation)
-    if not stem.isalpha():
-        return word, ""
-    return (stem.lower() if stem.isascii() or max(stem) < "\u0100" else stem), word[len(stem) :]
+BYTE_LETTERS = {b: b for b in (*range(33, 127), *range(161, 173), *range(174, 256))}
+BYTE_LETTERS |= {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in BYTE_LETTERS)}
+"""Code points that byte-level vocabularies write for bytes: printable ones as they are, others from 256 on."""
 
 
-def encode_parts(tokenizer, parts: list[str], together: int = 1_000) -> dict[str, bytes]:
-    """Ids of each text as little-endian unsigned 32-bit numbers.
+def word_encoder(tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Return a function giving the ids of words as little-endian unsigned 32-bit numbers.
 
-    Words of letters only are encoded many at a time with bars between them: a
-    bar is one token that letters never give, so it tells where a word ends.
+    Most words are Latin letters with punctuation behind.  The tokenizer folds
+    their case and takes letters and punctuation apart, so the letters go to its
+    model alone, where many words share them.  A letter whose small form is more
+    than letters (a capital I with a dot) would join what follows, so such
+    words, like all others, are encoded whole.
     """
-    encoded: dict[str, bytes] = {}
-    words, others = [p for p in parts if p.isalpha()], [p for p in parts if not p.isalpha()]
-    for text, encoding in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-        encoded[text] = np.array(encoding.ids, dtype="<u4").tobytes()
-    (bar,) = tokenizer.encode("|", add_special_tokens=False).ids
-    for at in range(0, len(words), together):
-        some = words[at : at + together]
-        ids = np.array(tokenizer.encode_batch_fast(["|".join(some) + "|"], add_special_tokens=False)[0].ids, dtype="<u4")
-        ends, raw = (np.flatnonzero(ids == bar) * 4).tolist(), ids.tobytes()
-        encoded.update((word, raw[a:b]) for word, a, b in zip(some, [0, *(e + 4 for e in ends[:-1])], ends, strict=True))
-    return encoded
+    model, stems, tails = tokenizer.model, {}, {"": b""}
+
+    def whole(words: list[str]) -> Iterator[bytes]:
+        for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(encoding.ids, dtype="<u4").tobytes()
+
+    def encode(words: list[str]) -> list[bytes]:
+        found, others = [], []
+        if len(stems) > MEMO_ENTRIES:
+            stems.clear()
+        for at, word in enumerate(words):
+            letters = word.rstrip(punctuation)
+            stem, tail = letters.lower(), word[len(letters) :]
+            if not stem.isalpha() or max(stem) >= "\u0250":
+                others.append(at)
+                found.append(b"")
+                continue
+            if stem not in stems:
+                spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_LETTERS)
+                stems[stem] = array("I", [token.id for token in model.tokenize(spelled)]).tobytes()
+            if tail not in tails:
+                tails[tail] = next(whole([tail]))
+            found.append(stems[stem] + tails[tail])
+        for at, ids in zip(others, whole([words[at] for at in others]), strict=True):
+            found[at] = ids
+        return found
+
+    return encode
 
 
 def cut_documents(
@@ -62,39 +77,43 @@ def cut_documents(
 ) -> DataFrame:
     """Tokenise every text, end it with ``end_id`` and cut it at ``capacity`` tokens.
 
-    The tokenizer must fold case and drop white space, so that words between
-    spaces or line ends are encoded alike alone and in the text; each is encoded once.
+    The tokenizer must fold case and drop white space, so that words are encoded
+    alike alone and in the text; each distinct one is encoded once.
     A null or empty text is the single token ``end_id``.  ``ids_crc32`` is the
     checksum of a piece's ids as little-endian unsigned 32-bit numbers.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, memo, end = load_tokenizer(tokenizer_path), {}, np.uint32(end_id).tobytes()
-        encoded: dict[str, bytes] = {}
+        encode, memo = word_encoder(load_tokenizer(tokenizer_path)), {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [(text or "").replace("\n", " ").split(" ") for text in part.column(1).to_pylist()]
+            for at in range(0, batch.num_rows, 1_024):
+                part = batch.slice(at, 1_024)
+                lists = pc.ascii_split_whitespace(pc.fill_null(part.column(1), "").cast(pa.large_string()))
+                ends = lists.offsets.to_numpy()
+                coded = lists.values.slice(ends[0], ends[-1] - ends[0]).dictionary_encode()
+                words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
                 if len(memo) > MEMO_ENTRIES:
                     memo.clear()
-                    encoded.clear()
-                new = {word: plain_parts(word) for word in set().union(*texts) - memo.keys()}
-                parts = list({text for pair in new.values() for text in pair} - encoded.keys())
-                encoded.update(encode_parts(tokenizer, parts))
-                memo.update((word, encoded[stem] + encoded[tail]) for word, (stem, tail) in new.items())
-                rows, pieces, starts, lengths, sums = [], [], [], [], []
-                for row, words in enumerate(texts):
-                    ids = b"".join([*map(memo.__getitem__, words), end])
-                    for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
-                        own = ids[4 * start : 4 * (start + capacity)]
+                new = [word for word in words if word not in memo]
+                memo.update(zip(new, encode(new), strict=True))
+
+                ids = np.empty(len(words), dtype=object)
+                ids[:] = [memo[word] for word in words]
+                tokens = ids[coded.indices.to_numpy(zero_copy_only=False)].tolist()
+                edges, end = (ends - ends[0]).tolist(), np.uint32(end_id).tobytes()
+                rows, pieces, firsts, lengths, sums = [], [], [], [], []
+                for row, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+                    text = b"".join([*tokens[a:b], end])
+                    for piece, start in enumerate(range(0, len(text) // 4, capacity)):
+                        cut = text[4 * start : 4 * (start + capacity)]
                         rows.append(row)
                         pieces.append(piece)
-                        starts.append(start)
-                        lengths.append(len(own) // 4)
-                        sums.append(crc32(own))
+                        firsts.append(start)
+                        lengths.append(len(cut) // 4)
+                        sums.append(crc32(cut))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums))],
+                    [part.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()), *(pa.array(x, pa.int64()) for x in (firsts, lengths, sums))],
                     names=["id", "piece", "start", "length", "ids_crc32"],
                 )
 
@@ -149,16 +168,20 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset, np.array(free, np.int64)
 
 
-def pack(pieces: DataFrame, capacity: int, rounds: int = 4, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a table with a column ``length``.
+def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """Add ``sequence_id``, ``offset`` and ``gap`` to a table with a column ``length``.
 
     Lengths lie between 1 and ``capacity``; repeated rows are packed one by
-    one and an empty table stays empty.  All other columns pass through.  Each
-    of at most ``rounds`` passes is written to the shared store, so lost
-    executors cost a pass at most.
+    one and an empty table stays empty.  All other columns pass through.
+    ``gap`` says how many sequences more than proven necessary the partition
+    of the piece has; 0 certifies the best packing of that partition.
+
+    Partitions with a gap open their sequences that have room and exchange the
+    pieces, pass after pass, until that saves no sequence any more.  Each pass
+    is written to the shared store, so lost executors cost a pass at most.
     """
     spark = pieces.sparkSession
-    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset", "gap")]
     fields = ", ".join(f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in columns)
 
     def packed(number: int):
@@ -166,31 +189,34 @@ def pack(pieces: DataFrame, capacity: int, rounds: int = 4, group_pieces: int =
             lengths = table["length"].to_numpy()
             sequence, offset, free = best_fit(lengths, capacity)
             gap = len(free) - lower_bound(lengths, capacity)
-            group = table["pack_group"][0].as_py()
-            ids = (np.int64(number) << 58) + (np.int64(group) << 28) + sequence
-            reopened = (free[sequence] > 0) & (gap > 0)
-            return table.select(columns).append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offset)).append_column("reopened", pa.array(reopened))
+            ids = (np.int64(number) << 48) + (np.int64(table["pack_group"][0].as_py()) << 20) + sequence
+            added = {"sequence_id": ids, "offset": offset, "gap": np.full(len(ids), gap), "reopened": (free[sequence] > 0) & (gap > 0)}
+            return pa.table({**{c: table[c] for c in columns}, **added})
 
         return run
 
-    closed, waiting, groups = [], pieces.select(columns), 0
-    for number in range(rounds):
-        count = waiting.count()
-        before, groups = groups, max(1, -(-count // group_pieces))
-        if number and (count == 0 or before == 1):
-            break  # nothing is left to exchange with
+    def sequences(table: DataFrame) -> int:
+        return table.where("offset = 0").count()
+
+    closed, opened, waiting, number = [], None, pieces.select(columns), 0
+    while True:
+        groups = max(1, -(-waiting.count() // group_pieces))
         spread = F.pmod(F.xxhash64(F.lit(number), *[F.col(f"`{c}`") for c in columns]), F.lit(groups))
         path = scratch_dir(spark, f"packing-{number}")
         waiting.withColumn("pack_group", spread).groupBy("pack_group").applyInArrow(
-            packed(number), f"{fields}, sequence_id long, offset long, reopened boolean"
+            packed(number), f"{fields}, sequence_id long, offset long, gap long, reopened boolean"
         ).write.parquet(path)
         done = spark.read.parquet(path)
-        last = number == rounds - 1 or groups == 1
-        closed.append(done.drop("reopened") if last else done.where(~F.col("reopened")).drop("reopened"))
-        if last:
+        if opened is not None and sequences(done) >= sequences(opened):
+            closed.append(opened)  # the exchange saved nothing, so the earlier places stand
+            break
+        if groups == 1:
+            closed.append(done)  # nothing is left to exchange with
             break
-        waiting = done.where("reopened").select(columns)
-    return reduce(DataFrame.unionByName, closed)
+        closed.append(done.where("NOT reopened"))
+        opened, number = done.where("reopened"), number + 1
+        waiting = opened.select(columns)
+    return reduce(DataFrame.unionByName, closed).drop("reopened")
 
 
 def pack_documents(
@@ -199,8 +225,8 @@ def pack_documents(
     """Pieces of all ``docs`` with their place in sequences of ``capacity`` tokens.
 
     Columns: id, ``piece``, ``start``, ``length``, ``ids_crc32``,
-    ``sequence_id``, ``offset``.  Only documents longer than a sequence are
-    cut.  Null and repeated ids keep their rows; other columns are not read.
+    ``sequence_id``, ``offset``, ``gap`` (see :func:`pack`).  Only documents
+    longer than a sequence are cut.  Null and repeated ids keep their rows; other columns are not read.
     """
     path = scratch_dir(docs.sparkSession, "pieces")
     cut_documents(docs, tokenizer_path, capacity, id_col, text_col, end_id).write.parquet(path)

@@ -112,6 +112,15 @@ def test_packing_places_every_piece(docs, texts):
     check_places(rows, 256)
 
 
+def test_words_are_encoded_as_in_their_text():
+    tokenizer, draw = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json"), random.Random(8)
+    encode = packing.word_encoder(tokenizer)
+    parts = ["İ", "I", "ı", "e\u0301", "é", "ΑΣ", "'s", "'", "|", ".", ",", "Elma", "B", "ß", "1", "²", "中", "\u0338", "\u0307", "<|endoftext|>", "Å", "\x85", "ɏ", "ɐ", "-"]
+    words = ["İKİ", "elmaİ.", "İ", "İ|", *("".join(draw.choice(parts) for _ in range(draw.randint(1, 8))) for _ in range(3000))]
+    together = np.frombuffer(b"".join(encode(words)), "<u4").tolist()
+    assert together == tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+
+
 def check_places(rows, capacity):
     ends = defaultdict(int)
     for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
@@ -127,6 +136,9 @@ def test_partitions_exchange_pieces(spark):
     used = check_places(rows, 100)
     least = packing.lower_bound(np.array([r["length"] for r in rows]), 100)
     assert len(rows) == 3000 and least <= used <= 1.05 * least
+    alone = packing.pack(pieces, 100).collect()
+    assert check_places(alone, 100) - alone[0]["gap"] == least
+    assert len(alone) == 3000 and len({r["gap"] for r in alone}) == 1
 
 
 def test_segmentations_are_summed():
