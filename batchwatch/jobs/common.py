@@ -20,12 +20,12 @@ def batched_feed(
     dataset: str,
     size: int = 100,
     max_batches: int | None = 200,
+    kind: str = "parquet",
 ) -> DataFrame:
     """A loaded feed with ``batch_id`` and ``row_idx`` in its arrival order."""
     spec = feed_spec(dataset)
-    loaded = load_feed(spark, data_dir, dataset)
-    batched = batching.assign_batches(loaded, spec.order_cols, size, tie_break=spec.copies_possible)
-    return batching.first_batches(batched, max_batches)
+    loaded = load_feed(spark, data_dir, dataset, kind)
+    return batching.assign_batches(loaded, spec.order_cols, size, spec.copies_possible, max_batches)
 
 
 def ranked_feed(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

@@ -3,21 +3,25 @@
 A run takes a feed by name, a batch size and the error types to inject.
 Unknown feeds and error types a feed cannot take are refused before any
 work.  Results are written to a store partitioned by dataset and batch size;
-a rerun replaces only its own partitions.
+a run returns its own rows only, and a rerun replaces only what it computed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchwatch.functions.timekeys import utc_day, utc_hour
-from batchwatch.jobs.common import profile_spec
+from batchwatch.jobs.common import batched_feed, profile_spec
 from batchwatch.operators import batching, corrupt
 from batchwatch.operators import evaluate as ev
 from batchwatch.operators.corrupt import Corruption
+from batchwatch.operators.forest import flag
 from batchwatch.plans.walk_forward import Detector, Experiment, backtest as _backtest, backtest_accepted, backtest_inputs
-from batchwatch.session import store_dir
+from batchwatch.session import scratch_dir, store_dir
 from batchwatch.sources import stores
 from batchwatch.sources.feeds import FEEDS, feed_spec, load_feed, read_table
 from batchwatch.sources.feeds import load_meter as _load_meter
@@ -29,9 +33,9 @@ RESULT_COLUMNS = [
 ]
 
 
-def _experiment(error_types, seed, max_history=None) -> Experiment:
+def _experiment(error_types, seed, max_history=None, levels=()) -> Experiment:
     return Experiment(
-        detector=Detector(max_history=max_history),
+        detector=Detector(max_history=max_history, levels=levels),
         corruption=Corruption(error_types=tuple(error_types), seed=seed),
     )
 
@@ -50,17 +54,16 @@ def run_backtest(
     seed: int = 1,
     max_batches: int | None = 200,
     max_history: int | None = None,
+    levels: tuple[float, ...] = (),
+    kind: str = "parquet",
 ) -> DataFrame:
     """Results of one walk-forward run (not yet written)."""
     spec = feed_spec(dataset)
     types = tuple(error_types) if error_types is not None else spec.error_types
     _check(dataset, types)
-    loaded = load_feed(spark, data_dir, dataset)
-    batched = batching.assign_batches(loaded, spec.order_cols, size, tie_break=spec.copies_possible)
-    batched = batching.first_batches(batched, max_batches)
     return _backtest(
-        batched, profile_spec(dataset), _experiment(types, seed, max_history),
-        time_col=spec.time_col, max_group_rows=size,
+        batched_feed(spark, data_dir, dataset, size, max_batches, kind), profile_spec(dataset),
+        _experiment(types, seed, max_history, levels), time_col=spec.time_col, max_group_rows=size,
     )
 
 
@@ -79,12 +82,14 @@ def run_experiment(
     The first ``max_batches`` batches are used, or all if it is None.
     """
     results = run_backtest(spark, data_dir, dataset, size, error_types, seed, max_batches=max_batches)
+    results = results.select(F.lit(dataset).alias("dataset"), F.lit(size).alias("batch_size"), *RESULT_COLUMNS)
+    return _written(spark, results, out_dir, [(dataset, size)]).select(*RESULT_COLUMNS)
+
+
+def _written(spark: SparkSession, results: DataFrame, out_dir: str | None, covers: list[tuple[str, int]]) -> DataFrame:
+    """Add a run to the results store and continue from its stored rows."""
     folder = out_dir or store_dir(spark, "results")
-    # The run owns one partition, so a rerun without steps replaces earlier rows too.
-    own = f"{folder}/dataset={dataset}/batch_size={size}"
-    results = results.select(*RESULT_COLUMNS)
-    results.write.mode("overwrite").parquet(own)
-    return spark.read.schema(results.schema).parquet(own)
+    return stores.read_run(spark, folder, stores.write_run(results, folder, covers), results.schema)
 
 
 def run_experiment_sensor(spark: SparkSession, data_dir: str, size: int = 100, error_types=(0, 1, 2, 3), seed: int = 1) -> DataFrame:
@@ -102,18 +107,23 @@ def run_experiment_retail(spark: SparkSession, data_dir: str, size: int = 100, e
     return run_experiment(spark, data_dir, "onlineretail", size, error_types, seed)
 
 
-def grid_results(spark: SparkSession, data_dir: str, sizes=GRID_SIZES, seed: int = 1, max_batches: int = 200) -> DataFrame:
+def grid_results(
+    spark: SparkSession, data_dir: str, sizes=GRID_SIZES, seed: int = 1, max_batches: int | None = 200
+) -> DataFrame:
     """All feeds at all batch sizes; each feed is numbered once for its sizes.
 
     Every combination equals the single run of that feed and size.
     """
     parts = []
     for dataset, spec in FEEDS.items():
-        ranked = batching.number_rows(load_feed(spark, data_dir, dataset), spec.order_cols, "_rank0", spec.copies_possible)
+        loaded = load_feed(spark, data_dir, dataset)
+        if max_batches is not None:
+            loaded = batching.leading_rows(loaded, spec.order_cols, max(sizes) * max_batches)
+        ranked = batching.number_rows(loaded, spec.order_cols, "_rank0", spec.copies_possible)
         for size in sizes:
+            kept = ranked if max_batches is None else ranked.where(F.col("_rank0") < size * max_batches)
             batched = (
-                ranked.where(F.col("_rank0") < size * max_batches)
-                .withColumn("batch_id", (F.col("_rank0") / F.lit(size)).cast("long"))
+                kept.withColumn("batch_id", (F.col("_rank0") / F.lit(size)).cast("long"))
                 .withColumn("row_idx", F.pmod(F.col("_rank0"), F.lit(size)).cast("long"))
                 .drop("_rank0")
             )
@@ -122,22 +132,20 @@ def grid_results(spark: SparkSession, data_dir: str, sizes=GRID_SIZES, seed: int
                 time_col=spec.time_col, max_group_rows=size,
             )
             parts.append(res.select(F.lit(dataset).alias("dataset"), F.lit(size).alias("batch_size"), *RESULT_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
-def run_experiment_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1) -> DataFrame:
-    """Run the nine configurations in one job and write them partitioned."""
-    folder = out_dir or store_dir(spark, "grid-results")
-    stores.write_results(grid_results(spark, data_dir, seed=seed), folder)
-    return spark.read.parquet(folder).select("dataset", F.col("batch_size").cast("int"), *RESULT_COLUMNS)
+def run_experiment_grid(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1, max_batches: int | None = 200
+) -> DataFrame:
+    """Run the nine configurations in one job, write them partitioned and return them."""
+    covers = [(dataset, size) for dataset in FEEDS for size in GRID_SIZES]
+    return _written(spark, grid_results(spark, data_dir, seed=seed, max_batches=max_batches), out_dir, covers)
 
 
 def experiment_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1) -> DataFrame:
     """Run the grid and summarise accuracy per dataset and batch size."""
-    folder = out_dir or store_dir(spark, "grid-report")
+    folder = out_dir or scratch_dir(spark, "grid-report")
     grid = run_experiment_grid(spark, data_dir, f"{folder}/results", seed)
     counts = grid.groupBy("dataset", "batch_size").agg(
         *ev.confusion_aggregates("ground_truth", "prediction"), F.avg("total_time").alias("avg_total_time")
@@ -150,6 +158,75 @@ def experiment_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema(report.schema).option("header", True).csv(f"{folder}/summary_by_dataset").select(*report.columns)
 
 
+def run_experiment_csv(
+    spark: SparkSession, csv_dir: str, size: int = 100, seed: int = 1, out_dir: str | None = None, datasets: Sequence[str] = tuple(FEEDS)
+) -> DataFrame:
+    """Run the feeds over every batch straight from the CSV files in ``csv_dir``.
+
+    Verdicts equal those of the same run on Parquet tables.  Two columns
+    describe each tested batch before injection: ``completeness``, the share of
+    its profiled cells that are not NULL, and ``peculiarity``, the highest of
+    its text values (NULL for feeds without text).
+    """
+    parts = []
+    for dataset in datasets:
+        metrics = [metric for _, metric in profile_spec(dataset).features()]
+        found = lambda name: F.array(*[F.get("features", i) for i, metric in enumerate(metrics) if metric == name])
+        complete = F.aggregate(found("completeness"), F.lit(0.0), lambda a, x: a + x) / metrics.count("completeness")
+        peculiar = F.array_max(found("pcidx")) if "pcidx" in metrics else F.lit(None)
+        results = run_backtest(spark, csv_dir, dataset, size, seed=seed, max_batches=None, kind="csv")
+        parts.append(results.select(
+            F.lit(dataset).alias("dataset"), F.lit(size).alias("batch_size"), "step", "batch_id", complete.alias("completeness"),
+            peculiar.cast("double").alias("peculiarity"), *[c for c in RESULT_COLUMNS[2:] if not c.endswith("_time") or c == "batch_time"],
+        ))
+    results = reduce(DataFrame.unionByName, parts)
+    return _written(spark, results, out_dir or store_dir(spark, "csv-results"), [(dataset, size) for dataset in datasets]).drop("batch_size")
+
+
+def choose_contamination(
+    spark: SparkSession, data_dir: str, size: int = 100, levels: tuple[float, ...] = (0.01, 0.05, 0.1, 0.2), seed: int = 1,
+    datasets: Sequence[str] = tuple(FEEDS),
+) -> DataFrame:
+    """How many corrupted and clean batches of each feed are flagged at several contaminations.
+
+    Each model is fitted once; every level's cut-off is read off its training
+    scores.  All batches are used.
+    """
+    parts = []
+    for dataset in datasets:
+        steps = run_backtest(spark, data_dir, dataset, size, seed=seed, max_batches=None, levels=tuple(levels))
+        each = F.explode(F.arrays_zip(F.array(*map(F.lit, map(float, levels))).alias("level"), F.col("level_thresholds").alias("cut")))
+        judged = steps.select(F.lit(dataset).alias("dataset"), "ground_truth", "score", each.alias("at"))
+        parts.append(judged.select("dataset", "ground_truth", "score", F.col("at.level").alias("contamination"), F.col("at.cut").alias("cut")))
+    flagged = reduce(DataFrame.unionByName, parts).withColumn("prediction", flag("score", "cut"))
+    counts = flagged.groupBy("dataset", "contamination").agg(*ev.confusion_aggregates("ground_truth", "prediction"))
+    cells = ["tn", "fp", "fn", "tp"]
+    return counts.select("dataset", "contamination", "n_steps", *cells, ev.auc_of(*map(F.col, ("tp", "fp", "fn", "tn"))).alias("roc"))
+
+
+def verdict_latency_by_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1) -> DataFrame:
+    """Measured seconds of training and judging against the time span of the batches judged.
+
+    The grid runs over every batch; its times include profiling.
+    """
+    return mean_latency(run_experiment_grid(spark, data_dir, out_dir or store_dir(spark, "latency-results"), seed, max_batches=None))
+
+
+def mean_latency(steps: DataFrame) -> DataFrame:
+    """Mean times and spans per dataset and batch size, and the steps that kept up with the data.
+
+    A NULL span is left out of the means and never keeps up.
+    """
+    means = {f"avg_{c}": F.avg(c) for c in ("train_time", "test_time")}
+    spans = {f"avg_{c}": F.avg(c) for c in ("span_seconds", "batch_time")}
+    found = steps.groupBy("dataset", "batch_size").agg(
+        F.count("*").alias("n_steps"), *(v.alias(k) for k, v in (means | spans).items()),
+        F.count_if(F.col("total_time") <= F.col("batch_time")).alias("n_keeps_up"),
+    )
+    total = (F.col("avg_train_time") + F.col("avg_test_time")).alias("avg_total_time")
+    return found.select("dataset", "batch_size", "n_steps", *means, total, *spans, "n_keeps_up")
+
+
 def backtest(spark: SparkSession, data_dir: str, error_types=(0, 1, 2, 3), seed: int = 1) -> DataFrame:
     """Backtest of the meter feed with one batch per UTC hour of event time."""
     spec = feed_spec("household")
@@ -179,9 +256,7 @@ def backtest_accepted_history(
     spark: SparkSession, data_dir: str, size: int = 100, seed: int = 1, max_batches: int | None = 200
 ) -> DataFrame:
     """Sensor backtest whose history admits only batches the detector accepted."""
-    spec = feed_spec("metropt3")
-    loaded = load_feed(spark, data_dir, "metropt3")
-    batched = batching.first_batches(batching.assign_batches(loaded, spec.order_cols, size, True), max_batches)
+    batched = batched_feed(spark, data_dir, "metropt3", size, max_batches)
     exp = _experiment((0, 1, 2, 3), seed)
     inputs = backtest_inputs(batched, profile_spec("metropt3"), exp, max_group_rows=size)
     verdicts = backtest_accepted(inputs.clean, inputs.tests, exp.detector)
@@ -192,9 +267,11 @@ def backtest_accepted_history(
     )
 
 
-def guarded_backtest(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 1) -> DataFrame:
+def guarded_backtest(
+    spark: SparkSession, data_dir: str, size: int = 100, seed: int = 1, max_batches: int | None = 200
+) -> DataFrame:
     """Sensor backtest that also flags features constant in history that changed."""
-    res = run_backtest(spark, data_dir, "metropt3", size, (0, 1, 2, 3), seed)
+    res = run_backtest(spark, data_dir, "metropt3", size, (0, 1, 2, 3), seed, max_batches)
     return res.select(
         "step", "batch_id", "error_type", "ground_truth", "n_constant_violations",
         F.col("prediction").alias("forest_prediction"),
@@ -207,8 +284,7 @@ def error_type_sweep(
 ) -> DataFrame:
     """Shop-feed backtest once per error type, all sharing clean history and forests."""
     spec = feed_spec("onlineretail")
-    loaded = load_feed(spark, data_dir, "onlineretail")
-    batched = batching.first_batches(batching.assign_batches(loaded, spec.order_cols, size, False), max_batches)
+    batched = batched_feed(spark, data_dir, "onlineretail", size, max_batches)
     runs = [({"run_error_type": e}, Corruption(error_types=(e,), seed=seed)) for e in spec.error_types]
     res = _backtest(batched, profile_spec("onlineretail"), Experiment(), max_group_rows=size, runs=runs)
     return res.select(

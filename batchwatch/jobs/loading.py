@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchwatch.jobs.common import batched_feed
 from batchwatch.sources import feeds
+from batchwatch.sources.csv_files import read_csv
 
 
 def load_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +52,7 @@ METER_CSV_SCHEMA = feeds.T.StructType(
 
 def read_meter_csv(spark: SparkSession, path: str) -> DataFrame:
     """Meter lines from comma-separated text; unparsable values become NULL."""
-    from batchwatch.sources.stores import read_typed_csv
-
-    return read_typed_csv(spark, path, METER_CSV_SCHEMA)
+    return read_csv(spark, path, METER_CSV_SCHEMA, multi_line=False, special=False)
 
 
 # Reference SQL (DuckDB) of the retail loader.

@@ -9,9 +9,20 @@ from batchwatch.functions.timekeys import utc_day
 from batchwatch.jobs.common import batched_feed, profile_spec
 from batchwatch.operators.forest import ForestParams
 from batchwatch.plans import daily
+from batchwatch.plans.gate import gate_days
 from batchwatch.plans.walk_forward import Detector, Experiment, backtest, judge, profile_batches
 from batchwatch.session import scratch_dir
-from batchwatch.sources.feeds import SENSOR_MEASURES, load_feed, read_table
+from batchwatch.sources.feeds import SENSOR_MEASURES, load_feed, load_retail, read_table
+
+
+VERDICT_FIELDS = "n_rows bigint, score double, threshold double, prediction int, n_constant_violations int, n_missing_features int"
+
+
+def gate_daily_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish each day of shop lines, or quarantine it if it looks unlike the days published before."""
+    folder = store or scratch_dir(spark, "gate-onlineretail")
+    lines = read_table(spark, data_dir, "retail_lines")
+    return gate_days(lines, "invoice_ts", load_retail, profile_spec("onlineretail"), folder)
 
 
 def replay_daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,18 +37,20 @@ def replay_daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_latest_delivery(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def validate_latest_delivery(spark: SparkSession, data_dir: str, store: str | None = None, warmup: int = 11) -> DataFrame:
     """Judge the newest ingest day against the stored profiles of earlier days.
 
     Days missing from the store are profiled first; the newest day's profile
     replaces any stored profile of that day, and its verdict is stored too.
+    With fewer than ``warmup`` earlier days there is no verdict yet.
     """
+    schema = f"ingest_day date, {VERDICT_FIELDS}"
     spec = profile_spec("metropt3")
     folder = store or scratch_dir(spark, "daily-metropt3")
     loaded = load_feed(spark, data_dir, "metropt3").withColumn("ingest_day", utc_day("ingest_ts"))
     newest = loaded.agg(F.max("ingest_day")).first()[0]
     if newest is None:
-        return spark.createDataFrame([], "ingest_day date, n_rows bigint, score double, threshold double, prediction int, n_constant_violations int, n_missing_features int")
+        return spark.createDataFrame([], schema)
     stored = daily.read_day_profiles(spark, f"{folder}/profiles")
     todo = loaded
     if stored is not None:
@@ -45,7 +58,10 @@ def validate_latest_delivery(spark: SparkSession, data_dir: str, store: str | No
         todo = loaded.join(known, "ingest_day", "left_anti")
     daily.write_day_profiles(daily.day_profiles(todo, spec), f"{folder}/profiles")
     history = spark.read.parquet(f"{folder}/profiles").where(F.col("ingest_day") <= F.lit(newest))
-    verdicts = daily.judge_days(history, spec.feature_names(), Detector(warmup=1), judged_from=history.count() - 1)
+    earlier = history.count() - 1
+    if earlier < warmup:
+        return spark.createDataFrame([], schema)
+    verdicts = daily.judge_days(history, spec.feature_names(), Detector(warmup=warmup), judged_from=earlier)
     latest = verdicts.where(F.col("ingest_day") == F.lit(newest))
     daily.write_day_profiles(latest, f"{folder}/verdicts")
     out = spark.read.parquet(f"{folder}/verdicts").where(F.col("ingest_day") == F.lit(newest))
@@ -68,7 +84,7 @@ def validate_batch(spark: SparkSession, data_dir: str, size: int = 100, store: s
     """
     spec = profile_spec("onlineretail")
     folder = store or scratch_dir(spark, "batch-profiles-onlineretail")
-    schema = "batch_id bigint, n_rows bigint, score double, threshold double, prediction int, n_constant_violations int, n_missing_features int"
+    schema = f"batch_id bigint, {VERDICT_FIELDS}"
     stored = daily.read_day_profiles(spark, folder)
     full = None if stored is None else stored.where(F.col("n_rows") == size).agg(F.max("batch_id")).first()[0]
     start = 0 if full is None else full + 1

@@ -162,7 +162,8 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     not_profiled = {"reading_id", "unit_id", "ingest_ts", "line_no", "meter_id", "event_ts"}
     rows = []
     for dataset, spec in FEEDS.items():
-        loaded = spec.loader(read_table(spark, data_dir, spec.table))
+        # The files' own schemas, not the declared ones: a missing column is noticed here.
+        loaded = spec.loader(spark.read.parquet(f"{data_dir}/{spec.table}.parquet"))
         profiled = ProfileSpec.from_schema(loaded.schema, exclude=sorted(not_profiled))
         idx = 0
         for column, kind in profiled.columns:

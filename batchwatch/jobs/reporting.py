@@ -110,8 +110,7 @@ def results_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store logged results partitioned by dataset and batch size; read them back."""
     log = _log(spark, data_dir)
     folder = out_dir or store_dir(spark, "results-roundtrip")
-    stores.write_results(log, folder)
-    return stores.read_results(spark, folder)
+    return stores.read_run(spark, folder, stores.write_run(log, folder), log.schema)
 
 
 # Reference SQL (DuckDB) of the verdict-log reports.  Logged repeats are exact

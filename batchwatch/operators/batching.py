@@ -19,6 +19,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from batchwatch.functions.timekeys import floor_seconds
 from batchwatch.session import materialize
@@ -71,15 +72,48 @@ def number_rows(
     return out.drop("_nr_part", "_nr_offset", "_nr_pos", "_nr_tie")
 
 
+def leading_rows(df: DataFrame, order_cols: Sequence[str], n: int) -> DataFrame:
+    """Few rows that surely hold the first ``n`` in ``order_cols`` order.
+
+    Quantiles of the first order column propose a cut, and a count proves that
+    ``n`` rows lie at or below it.  Rows beyond are filtered out by that one
+    column, which reaches the scan, instead of being sorted.  Quantiles of a
+    very long table are coarse, so the cut is refined on what it leaves.
+    """
+    timed = isinstance(df.schema[order_cols[0]].dataType, T.TimestampType)
+    column = F.col(order_cols[0])
+    number = F.unix_micros(column) if timed else column
+    literal = (lambda v: F.timestamp_micros(F.lit(v))) if timed else F.lit
+    rows, total = df, df.count()
+    while total > 4 * n:
+        shares = [min(1.0, times * n / total) for times in (1.1, 1.5, 3.0)]
+        cuts = rows.agg(F.percentile_approx(number, shares)).first()[0] or []
+        counts = rows.agg(F.lit(0), *[F.count_if(column.isNull() | (column <= literal(c))) for c in cuts]).first()[1:]
+        enough = [(count, cut) for count, cut in zip(counts, cuts, strict=True) if count >= n]
+        if not enough or 2 * min(enough)[0] > total:
+            break  # one value of the column holds most of the rows
+        total, cut = min(enough)
+        rows = rows.where(column.isNull() | (column <= literal(cut)))
+    return rows
+
+
 def assign_batches(
     df: DataFrame,
     order_cols: Sequence[str],
     size: int = 100,
     tie_break: bool = True,
+    max_batches: int | None = None,
 ) -> DataFrame:
-    """Add ``batch_id`` (position div ``size``) and ``row_idx`` (position mod ``size``)."""
+    """Add ``batch_id`` (position div ``size``) and ``row_idx`` (position mod ``size``).
+
+    With ``max_batches`` only the first batches are returned, and rows far
+    behind them are not sorted.
+    """
     if size < 1:
         raise ValueError("batch size must be positive")
+    if max_batches is not None:
+        first = leading_rows(df, order_cols, size * max_batches)
+        return first_batches(assign_batches(first, order_cols, size, tie_break), max_batches)
     numbered = number_rows(df, order_cols, "_rank0", tie_break=tie_break)
     return numbered.select(
         (F.col("_rank0") / F.lit(size)).cast("long").alias("batch_id"),

@@ -15,6 +15,7 @@ batches.  Profiles are computed once and checkpointed.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 from typing import Sequence
 
@@ -27,18 +28,23 @@ from pyspark.sql import types as T
 from batchwatch.operators import corrupt, scaling
 from batchwatch.operators.batching import span_aggregates, span_columns
 from batchwatch.operators.corrupt import Corruption
-from batchwatch.operators.forest import ForestParams, fit_and_score, flag, grow_forest, model_rng, scale_matrix, spread_models
+from batchwatch.operators.forest import ForestParams, fit_and_score, flag, grow_forest, model_rng, scale_matrix, spread_models, threshold
 from batchwatch.operators.profile import ProfileSpec, feature_vector, profile_wide
 from batchwatch.session import materialize
 
 
 @dataclass(frozen=True)
 class Detector:
-    """How each batch is judged: warm-up, history window and forest settings."""
+    """How each batch is judged: warm-up, history window and forest settings.
+
+    ``levels`` are further contaminations whose cut-offs are read off the same
+    training scores.
+    """
 
     warmup: int = 11
     max_history: int | None = None
     forest: ForestParams = field(default_factory=ForestParams)
+    levels: tuple[float, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -107,8 +113,9 @@ def judge(
     ``test_vectors``: series and probe columns, ``batch_id`` (the model) and
     ``features``; several probes may share one model, history and forest.
     Returns one row per test vector with score, threshold, prediction,
-    history size, constant-feature violations, missing features and the
-    forest's fit and scoring seconds.  With ``emit_history`` the history
+    history size, constant-feature violations, missing features, the
+    cut-offs of the detector's further levels and the forest's fit and scoring
+    seconds.  With ``emit_history`` the history
     batches of every model are returned too, scored by that model's forest
     (``is_test`` false).
 
@@ -125,7 +132,7 @@ def judge(
         scored = scored.where(F.col("is_test"))
     extra = ["model_id", "is_test"] if emit_history else []
     return scored.select(
-        *series_cols, *probe_cols, *extra, "batch_id", "score", "threshold", flag().alias("prediction"),
+        *series_cols, *probe_cols, *extra, "batch_id", "score", "threshold", flag().alias("prediction"), "level_thresholds",
         "history_size", "n_constant_violations", "violated_features", "n_missing_features", "missing_features",
         F.col("train_seconds").alias("train_time"), F.col("test_seconds").alias("test_time"),
         (F.col("train_seconds") + F.col("test_seconds")).alias("total_time"),
@@ -264,6 +271,7 @@ def judge_chunks(
             T.StructField("batch_id", T.LongType()),
             T.StructField("score", T.DoubleType()),
             T.StructField("threshold", T.DoubleType()),
+            T.StructField("level_thresholds", T.ArrayType(T.DoubleType())),
             T.StructField("history_size", T.IntegerType()),
             T.StructField("n_constant_violations", T.IntegerType()),
             T.StructField("violated_features", T.ArrayType(T.StringType())),
@@ -274,7 +282,7 @@ def judge_chunks(
         ]
     )
     names = np.array(list(feature_names), dtype=object)
-    params, window = detector.forest, detector.max_history
+    params, window, levels = detector.forest, detector.max_history, detector.levels
     series = list(series_cols)
 
     def run(hist: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
@@ -296,6 +304,7 @@ def judge_chunks(
             _, train_scores, probe_scores, cut, fit_s, test_s = fit_and_score(
                 scale_matrix(Ht, lo, hi), scale_matrix(P, lo, hi), params, key
             )
+            cuts = [threshold(train_scores, level) for level in levels]
             constant = ~np.isnan(lo) & (lo == hi)
             n_hist = int(keep.sum())
             first = probes.iloc[0]
@@ -303,14 +312,14 @@ def judge_chunks(
                 for b, sc in zip(ids[keep], train_scores):
                     out.append(
                         [*(first[k] for k in series), *(None for _ in probe_cols), t, False, int(b), float(sc),
-                         cut, n_hist, None, None, None, None, fit_s, test_s]
+                         cut, cuts, n_hist, None, None, None, None, fit_s, test_s]
                     )
             for i, (_, row) in enumerate(probes.iterrows()):
                 x = P[i]
                 violated = constant & (np.isnan(x) | (x != lo))
                 missing = np.isnan(x)
                 out.append(
-                    [*(row[k] for k in series), *(row[c] for c in probe_cols), t, True, t, float(probe_scores[i]), cut,
+                    [*(row[k] for k in series), *(row[c] for c in probe_cols), t, True, t, float(probe_scores[i]), cut, cuts,
                      n_hist, int(violated.sum()), list(names[violated]), int(missing.sum()),
                      list(names[missing]), fit_s, test_s]
                 )
@@ -324,6 +333,15 @@ def judge_chunks(
     return left.cogroup(right).applyInPandas(run, schema)
 
 
+def timed_copy(profiles: DataFrame) -> DataFrame:
+    """Compute ``profiles`` once and share the seconds it took out by rows, as ``profile_seconds``."""
+    start = time.perf_counter()
+    profiles = materialize(profiles)
+    took = time.perf_counter() - start
+    n_rows = profiles.agg(F.sum("n_rows")).first()[0] or 1
+    return profiles.withColumn("profile_seconds", F.col("n_rows") * F.lit(took / n_rows))
+
+
 def profile_batches(
     batched: DataFrame,
     spec: ProfileSpec,
@@ -332,7 +350,7 @@ def profile_batches(
     time_col: str | None = None,
     position: Column | None = None,
 ) -> DataFrame:
-    """Clean profile of every batch (checkpointed): ids, n_rows, span, features."""
+    """Clean profile of every batch (checkpointed): ids, n_rows, span, features, profile_seconds."""
     extra = []
     if time_col is not None:
         pos = position if position is not None else F.col("row_idx")
@@ -342,7 +360,7 @@ def profile_batches(
     cols = [*series_cols, "batch_id", "n_rows"]
     if time_col is not None:
         cols += ["first_ts", "last_ts", *span_columns(F.col("first_ts"), F.col("last_ts"))]
-    return materialize(wide.select(*cols, feature_vector(spec).alias("features")))
+    return timed_copy(wide.select(*cols, feature_vector(spec).alias("features")))
 
 
 def corrupted_vectors(
@@ -365,7 +383,7 @@ def corrupted_vectors(
     chosen = corrupt.choose_rows(rows, cfg, [*series_cols, *run_cols], row_keys, max_group_rows).persist()
     injected = corrupt.inject(chosen, spec.numeric, spec.text, cfg, [*series_cols, *run_cols], row_keys).persist()
     wide = profile_wide(injected, spec, [*series_cols, *run_cols, "batch_id"], exact_distinct)
-    out = materialize(wide.select(*series_cols, *run_cols, "batch_id", feature_vector(spec).alias("features")))
+    out = timed_copy(wide.select(*series_cols, *run_cols, "batch_id", "n_rows", feature_vector(spec).alias("features"))).drop("n_rows")
     injected.unpersist()
     chosen.unpersist()
     return out
@@ -420,16 +438,17 @@ def backtest_inputs(
         )
         cfg_all = exp.corruption
     plan = materialize(plan)
-    clean_vectors = clean.select(*series, "batch_id", "features")
+    clean_vectors = clean.select(*series, "batch_id", "features", "profile_seconds")
     tests = plan.join(clean_vectors, [*series, "batch_id"])
     if exp.inject or runs:
         bad = corrupted_vectors(
             batched, plan, spec, cfg_all, series, run_cols, row_keys, max_group_rows, exp.exact_distinct
-        ).withColumnRenamed("features", "_bad")
+        ).withColumnsRenamed({"features": "_bad", "profile_seconds": "_bad_seconds"})
         tests = (
             tests.join(bad, [*series, *run_cols, "batch_id"], "left")
             .withColumn("features", F.coalesce("_bad", "features"))
-            .drop("_bad")
+            .withColumn("profile_seconds", F.coalesce("_bad_seconds", "profile_seconds"))
+            .drop("_bad", "_bad_seconds")
         )
     return BacktestInputs(clean, plan, tests, run_cols)
 
@@ -447,6 +466,10 @@ def backtest(
 ) -> DataFrame:
     """Walk-forward backtest with injected errors; one row per tested batch.
 
+    ``features`` is the batch's profile before injection.  Times are measured
+    seconds: ``train_time`` to profile the newest history batch and fit the
+    forest, ``test_time`` to profile, scale and score the tested one.
+
     ``batched`` has series columns, ``batch_id`` (dense from 0 per series)
     and the profiled columns.  ``runs`` optionally lists extra runs sharing
     the clean history, each a (run key values, corruption settings) pair;
@@ -461,11 +484,16 @@ def backtest(
         inputs.tests.select(*series, *run_cols, "batch_id", "features"),
         spec.feature_names(), exp.detector, series, run_cols,
     )
-    info = inputs.plan.select(*series, *run_cols, "batch_id", "ground_truth", "error_type", "n_rows")
+    info = inputs.tests.select(*series, *run_cols, "batch_id", "ground_truth", "error_type", "n_rows", "profile_seconds")
     out = verdicts.join(info, [*series, *run_cols, "batch_id"])
-    if time_col is not None:
-        spans = inputs.clean.select(*series, "batch_id", "first_ts", "last_ts", "span_seconds", "batch_time")
-        out = out.join(spans, [*series, "batch_id"])
+    # Judging a batch takes its own profile; training on it begins with that of the newest history batch.
+    newest = inputs.clean.select(*series, (F.col("batch_id") + 1).alias("batch_id"), F.col("profile_seconds").alias("_history_seconds"))
+    out = out.join(newest, [*series, "batch_id"]).withColumns({
+        "train_time": F.col("train_time") + F.col("_history_seconds"), "test_time": F.col("test_time") + F.col("profile_seconds"),
+    })
+    out = out.withColumn("total_time", F.col("train_time") + F.col("test_time")).drop("_history_seconds", "profile_seconds")
+    described = ["features"] if time_col is None else ["features", "first_ts", "last_ts", "span_seconds", "batch_time"]
+    out = out.join(inputs.clean.select(*series, "batch_id", *described), [*series, "batch_id"])
     return out.withColumn("step", (F.col("batch_id") - exp.detector.warmup).cast("int"))
 
 
@@ -491,12 +519,18 @@ def backtest_accepted(
     of that series.  Warm-up batches enter history clean; a tested batch
     joins history, as tested, only when it was not flagged.
     """
+    history = clean.where(F.col("batch_id") < detector.warmup)
+    return judge_in_order(history, tests.where(F.col("batch_id") >= detector.warmup), detector, series_cols)
+
+
+def judge_in_order(history: DataFrame, tests: DataFrame, detector: Detector, series_cols: Sequence[str] = ()) -> DataFrame:
+    """Judge ``tests`` one after the other, each joining ``history`` unless it is flagged.
+
+    Both have series columns, ``batch_id`` and ``features``.
+    """
     series = list(series_cols)
-    rows = clean.where(F.col("batch_id") < detector.warmup).select(
-        *series, "batch_id", F.lit(False).alias("is_test"), "features"
-    ).unionByName(
-        tests.where(F.col("batch_id") >= detector.warmup).select(*series, "batch_id", F.lit(True).alias("is_test"), "features")
-    )
+    columns = [*series, "batch_id", "features"]
+    rows = history.select(*columns, F.lit(False).alias("is_test")).unionByName(tests.select(*columns, F.lit(True).alias("is_test")))
     key_fields = [f for f in rows.schema.fields if f.name in set(series)]
     schema = T.StructType(key_fields + ACCEPTED_FIELDS)
     params = detector.forest

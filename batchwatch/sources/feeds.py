@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchwatch.sources.csv_files import plain_number, read_csv
+
 SENSOR_MEASURES = (
     "tp2",
     "tp3",
@@ -105,8 +107,14 @@ TABLE_SCHEMAS = {
 METER_TIME_FORMAT = "d/M/yyyy H:mm:ss"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` under its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, kind: str = "parquet") -> DataFrame:
+    """Read table ``name`` from ``data_dir`` under its declared schema.
+
+    The table is the file or folder ``<name>.<kind>``, Parquet or CSV.  Only
+    shop lines hold text with line breaks; other CSV files are split.
+    """
+    if kind == "csv":
+        return read_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv", TABLE_SCHEMAS[name], multi_line=name == "retail_lines")
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
@@ -120,15 +128,6 @@ def parse_day_first(date_text, time_text):
     return F.when(date_text.isNotNull() & time_text.isNotNull(), parsed)
 
 
-def plain_number(text):
-    """Number that ``text`` spells with digits, point and exponent; else NULL.
-
-    A plain cast would also take words such as Infinity and typed literals
-    such as 536365D.
-    """
-    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
-
-
 def load_sensor(raw: DataFrame) -> DataFrame:
     """Sensor feed: keep ids and arrival time, name the event time ``event_ts``."""
     return raw.select(
@@ -231,7 +230,7 @@ def feed_spec(dataset: str) -> FeedSpec:
         raise ValueError(f"unknown dataset {dataset!r}; expected one of {sorted(FEEDS)}") from None
 
 
-def load_feed(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+def load_feed(spark: SparkSession, data_dir: str, dataset: str, kind: str = "parquet") -> DataFrame:
     """Read and load a feed by name (``metropt3``, ``household``, ``onlineretail``)."""
     spec = feed_spec(dataset)
-    return spec.loader(read_table(spark, data_dir, spec.table))
+    return spec.loader(read_table(spark, data_dir, spec.table, kind))

@@ -39,3 +39,19 @@ def test_span_is_last_minus_first_by_position(spark):
     assert out[0]["span_seconds"] == 90000 and out[0]["batch_time"] == 3600
     assert out[1]["span_seconds"] == -7200 and out[1]["batch_time"] == 86400 - 7200
     assert out[2]["span_seconds"] is None and out[2]["n_rows"] == 2
+
+
+def test_leading_rows_hold_the_first_ones(spark):
+    from batchwatch.operators.batching import assign_batches, leading_rows
+
+    rows = spark.range(20_000).selectExpr(
+        "timestamp_micros(CASE WHEN id % 50 = 0 THEN NULL ELSE (id * 7919 % 20011) div 3 END) AS ts", "id % 17 AS k", "id"
+    )
+    few = leading_rows(rows, ["ts", "k"], 700)
+    assert few.count() < 3_000
+    cut = assign_batches(rows, ["ts", "k", "id"], 70, max_batches=10).select("batch_id", "row_idx", "id")
+    whole = assign_batches(rows, ["ts", "k", "id"], 70).where("batch_id < 10").select("batch_id", "row_idx", "id")
+    assert sorted(cut.collect()) == sorted(whole.collect())
+    hot = rows.withColumn("ts", F.timestamp_micros(F.lit(5)))  # one value holds every row
+    assert leading_rows(hot, ["ts"], 10).count() == 20_000
+    assert assign_batches(rows.limit(0), ["ts"], 5, max_batches=3).count() == 0

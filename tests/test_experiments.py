@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from batchwatch.jobs import experiments, monitoring
 from batchwatch.jobs.common import batched_feed, profile_spec
 from batchwatch.plans.walk_forward import Experiment, backtest
+from batchwatch.sources.csv_files import write_csv
+from batchwatch.sources.feeds import FEEDS, load_feed, read_table
 
 
 def test_sensor_run_has_one_row_per_step(spark, tiny_dir, workdir):
@@ -14,6 +16,44 @@ def test_sensor_run_has_one_row_per_step(spark, tiny_dir, workdir):
     assert all((r["error_type"] is None) == (r["ground_truth"] == 0) for r in res)
     again = experiments.run_experiment(spark, tiny_dir, "metropt3", 100, (0, 1, 2, 3), out_dir=workdir)
     assert again.count() == len(res)
+    assert all(r["train_time"] > 0 and r["test_time"] > 0 and r["total_time"] == r["train_time"] + r["test_time"] for r in res)
+
+
+def test_csv_run_equals_the_run_on_tables(spark, tiny_dir, workdir):
+    # Shop lines have text, numbers and times; other feeds only differ in their loaders.
+    write_csv(read_table(spark, tiny_dir, "retail_lines"), f"{workdir}/retail_lines.csv")
+    found = experiments.run_experiment_csv(spark, workdir, out_dir=f"{workdir}/results", datasets=["onlineretail"]).collect()
+    want = {r["batch_id"]: r for r in experiments.run_backtest(spark, tiny_dir, "onlineretail", max_batches=None).collect()}
+    own = {r["batch_id"]: r for r in found}
+    assert set(own) == set(want) and own
+    for b, r in own.items():
+        same = ("error_type", "ground_truth", "prediction", "span_seconds", "batch_time")
+        assert [r[c] for c in same] == [want[b][c] for c in same]
+        assert r["score"] == pytest.approx(want[b]["score"], abs=1e-9) and 0 < r["completeness"] <= 1 and r["peculiarity"] > 0
+    for name in ("metropt3", "household"):
+        table = FEEDS[name].table
+        write_csv(read_table(spark, tiny_dir, table), f"{workdir}/{table}.csv")
+        assert sorted(map(repr, load_feed(spark, workdir, name, "csv").collect())) == sorted(map(repr, load_feed(spark, tiny_dir, name).collect()))
+
+
+def test_flags_never_fall_as_contamination_rises(spark, tiny_dir):
+    found = {}
+    for r in experiments.choose_contamination(spark, tiny_dir, datasets=["metropt3"]).collect():
+        assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == r["n_steps"]
+        found.setdefault(r["dataset"], []).append((r["contamination"], r["fp"], r["tp"], r["tp"] + r["fn"]))
+    usual = experiments.run_backtest(spark, tiny_dir, "metropt3", max_batches=None).where("prediction = 1").count()
+    for dataset, levels in found.items():
+        levels.sort()
+        assert [level for level, *_ in levels] == [0.01, 0.05, 0.1, 0.2]
+        assert all(a[1] <= b[1] and a[2] <= b[2] and a[3] == b[3] for a, b in zip(levels, levels[1:]))
+        assert dataset != "metropt3" or levels[0][1] + levels[0][2] == usual
+
+
+def test_latency_leaves_out_unknown_spans(spark):
+    # Made-up steps: the second has no span, the third is slower than its span.
+    steps = [("a", 100, 1.0, 0.5, 1.5, 9, 9), ("a", 100, 2.0, 0.5, 2.5, None, None), ("a", 100, 3.0, 2.0, 5.0, 86403, 3)]
+    columns = "dataset string, batch_size int, train_time double, test_time double, total_time double, span_seconds long, batch_time long"
+    assert experiments.mean_latency(spark.createDataFrame(steps, columns)).collect() == [("a", 100, 3, 2.0, 1.0, 3.0, 43206.0, 6.0, 1)]
 
 
 def test_grid_equals_single_runs(spark, tiny_dir):
@@ -94,6 +134,13 @@ def test_replay_needs_eleven_days_of_history(spark, tiny_dir):
     assert len(latest) == 1 and latest[0]["ingest_day"] == max(r["ingest_day"] for r in rows)
 
 
+def test_newest_delivery_needs_eleven_earlier_days(spark, tiny_dir, workdir):
+    raw = read_table(spark, tiny_dir, "sensor_readings").where("ingest_ts < '2024-03-08'")
+    raw.write.parquet(f"{workdir}/sensor_readings.parquet")
+    assert monitoring.validate_latest_delivery(spark, workdir, f"{workdir}/store").count() == 0
+    assert spark.read.parquet(f"{workdir}/store/profiles").count() > 3
+
+
 def test_upsert_merges_day_by_day_and_reruns_are_idempotent(spark, tiny_dir, workdir):
     from batchwatch.functions.timekeys import utc_day
     from batchwatch.operators.profile import column_stats

@@ -1,18 +1,57 @@
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from batchwatch.jobs import loading, reporting
-from batchwatch.sources import stores
+from batchwatch.sources import csv_files, stores
 from batchwatch.sources.feeds import read_table
 
 
-def test_results_roundtrip_replaces_partitions(spark, tiny_dir, workdir):
+def test_a_run_returns_its_own_rows_only(spark, tiny_dir, workdir):
     log = read_table(spark, tiny_dir, "verdict_log")
     back = reporting.results_roundtrip(spark, tiny_dir, workdir)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, log.collect()), key=str)
-    again = reporting.results_roundtrip(spark, tiny_dir, workdir)
-    assert again.count() == log.count()
+    few = log.limit(3)
+    run = stores.write_run(few, workdir, covers=[("household", 1000)])
+    assert stores.read_run(spark, workdir, run, log.schema).count() == 3
+    none = stores.write_run(log.limit(0), workdir)
+    assert stores.read_run(spark, workdir, none, log.schema).count() == 0
+
+
+def test_latest_results_join_the_newest_complete_runs(spark, workdir):
+    schema = "dataset string, batch_size int, step int"
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    stores.write_run(rows(("a", 1, 0), ("a", 1, 1), ("b", 1, 0), ("c", 2, 5)), workdir)
+    stores.write_run(rows(("a", 1, 7)), workdir, covers=[("a", 1), ("b", 1)])
+    # A run that broke off: rows without a manifest.
+    rows(("c", 2, 9)).write.partitionBy("dataset", "batch_size").parquet(f"{workdir}/rows/run=99999999999999999999-x")
+    found = stores.latest_results(spark, workdir, rows(("", 0, 0)).schema)
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 7), ("c", 2, 5)]
+
+
+def test_csv_reads_back_as_it_was(spark, workdir):
+    # Made-up text that is hard to keep in comma-separated files.
+    texts = ["a,b", 'q"uo"te', '"', '""', "line\nbreak", "cr\r\nlf", "\r", " out ", "", "\\N", "null", 'end\\"', "\\", "#c", "é中🙂", "NaN", None, "\n", "a\x00b", ","]
+    numbers = [float("nan"), None, float("-inf"), -0.0, 1e-300, 0.1, 1e22]
+    start = datetime(2024, 3, 31, 1, 59, 59, 1)
+    rows = [(i, t, numbers[i % 7], start + timedelta(microseconds=i) if i % 3 else None, t) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "i long, t string, d double, at timestamp, last string")
+    csv_files.write_csv(table.repartition(2), f"{workdir}/t.csv", rows_per_file=4)
+    back = csv_files.read_csv(spark, f"{workdir}/t.csv", table.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))
+
+
+def test_csv_numbers_are_strict(spark, workdir):
+    # Made-up fields, most of them no decimal numbers.
+    fields = ["1.5", " 2 ", "-3e2", "+.5", "1.5d", "2f", "0x1p3", "Infinity", "NaN", "?", "", "1,5", "٣"]
+    with open(f"{workdir}/n.csv", "w") as out:
+        out.write("n,x\n" + "".join(f'{i},"{f}"\n' for i, f in enumerate(fields)))
+    schema = "n long, x double"
+    schema = spark.createDataFrame([], schema).schema
+    found = {r["n"]: r["x"] for r in csv_files.read_csv(spark, f"{workdir}/n.csv", schema, special=False).collect()}
+    assert [found[i] for i in range(len(fields))] == [1.5, 2.0, -300.0, 0.5, *[None] * 9]
+    assert csv_files.read_csv(spark, f"{workdir}/n.csv", schema).where("x IS NOT NULL").count() == 6
 
 
 def test_typed_csv_scan_nulls_bad_fields(spark, workdir):
