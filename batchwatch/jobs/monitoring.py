@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwatch.functions.timekeys import utc_day
 from batchwatch.jobs.common import batched_feed, profile_spec
-from batchwatch.operators.forest import ForestParams
+from batchwatch.operators.profile import ProfileSpec
 from batchwatch.plans import daily
 from batchwatch.plans.gate import gate_days
+from batchwatch.plans.trace import values_outside_history
 from batchwatch.plans.walk_forward import Detector, Experiment, backtest, judge, profile_batches
-from batchwatch.session import scratch_dir
+from batchwatch.session import materialize, scratch_dir
 from batchwatch.sources.feeds import SENSOR_MEASURES, load_feed, load_retail, read_table
 
 
@@ -25,6 +28,36 @@ def gate_daily_deliveries(spark: SparkSession, data_dir: str, store: str | None
     return gate_days(lines, "invoice_ts", load_retail, profile_spec("onlineretail"), folder)
 
 
+def trace_unusual_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of each day's shop lines that lie outside all that earlier days held."""
+    lines = read_table(spark, data_dir, "retail_lines").withColumn("delivery_day", utc_day("invoice_ts"))
+    return values_outside_history(
+        lines.where("delivery_day IS NOT NULL"), "delivery_day", ["line_no"], ["quantity", "unit_price"], ["stock_code", "description", "country"]
+    )
+
+
+PERIODS = {"orders": ("o_orderdate", "month"), "lineitem": ("l_shipdate", "month"), "events": ("ts", "day")}
+"""Warehouse tables with the time that places their rows, and the period judged."""
+
+
+def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every month of orders and order lines and every day of events against its past.
+
+    These tables have no loader: all their columns but the first, an id, and
+    the time are profiled by their type.
+    """
+    verdicts = []
+    for table, (time, period) in PERIODS.items():
+        rows = read_table(spark, data_dir, table)
+        spec = ProfileSpec.from_schema(rows.schema, exclude=[rows.columns[0], time])
+        day = utc_day(time) if dict(rows.dtypes)[time] == "timestamp" else F.col(time).cast("date")
+        dated = rows.withColumn("period_start", F.trunc(day, "month") if period == "month" else day).where("period_start IS NOT NULL")
+        profiles = materialize(daily.day_profiles(dated, spec, "period_start"))
+        judged = daily.judge_days(profiles, spec.feature_names(), Detector(), day_col="period_start")
+        verdicts.append(judged.select(F.lit(table).alias("table_name"), "period_start", "n_rows", "n_missing_features", "score", "threshold", "prediction"))
+    return reduce(DataFrame.unionByName, verdicts)
+
+
 def replay_daily_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every ingest day of the sensor feed against all earlier days."""
     loaded = load_feed(spark, data_dir, "metropt3").withColumn("ingest_day", utc_day("ingest_ts"))

@@ -10,6 +10,7 @@ from batchwatch.functions.peculiarity import peculiarity_score
 from batchwatch.functions.timekeys import utc_day
 from batchwatch.jobs.common import batched_feed, profile_spec, ranked_feed
 from batchwatch.operators import batching
+from batchwatch.operators.partials import finished, merge_partials, partial_profiles
 from batchwatch.operators.profile import (
     NUMERIC_METRICS,
     TEXT_METRICS,
@@ -20,8 +21,10 @@ from batchwatch.operators.profile import (
     profile_wide as _profile_wide,
     wide_to_long,
 )
+from batchwatch.session import scratch_dir
 from batchwatch.sources import feeds
 from batchwatch.sources.feeds import FEEDS, SENSOR_MEASURES, read_table
+from batchwatch.streaming.landing import exists
 
 GRID_SIZES = (100, 1000, 10000)
 
@@ -181,6 +184,29 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def roll_up_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Sensor profile per day, month and overall, for each unit and the whole fleet.
+
+    The store keeps a partial profile per unit and ingest day.  Only days it
+    lacks are read; every level is answered from the store alone.
+    """
+    folder = store or scratch_dir(spark, "unit-day-partials")
+    rows = read_table(spark, data_dir, "sensor_readings").withColumn("ingest_day", utc_day("ingest_ts"))
+    if exists(spark, folder):
+        rows = rows.join(spark.read.parquet(folder).select("ingest_day").distinct(), "ingest_day", "left_anti")
+    partial_profiles(rows, SENSOR_MEASURES, ["ingest_day", "unit_id"]).write.mode("append").parquet(folder)
+
+    day, unit = F.col("ingest_day"), F.col("unit_id")
+    periods = {"day": day, "month": F.trunc(day, "month"), "all": F.lit(None).cast("date")}
+    groups = [
+        F.struct(F.lit(level).alias("level"), start.alias("period_start"), who.alias("unit_id"))
+        for level, start in periods.items() for who in (unit, F.lit(None).cast("long"))
+    ]
+    stored = spark.read.parquet(folder).select("*", F.explode(F.array(*groups)).alias("group"))
+    keys = ["level", "period_start", "unit_id"]
+    return finished(merge_partials(stored.drop("unit_id", "ingest_day").select("*", "group.*").drop("group"), keys), keys)
+
+
 def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact profile of every sensor measurement per UTC day of reading time."""
     raw = read_table(spark, data_dir, "sensor_readings")
