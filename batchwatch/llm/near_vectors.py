@@ -69,7 +69,9 @@ def near_vectors(
     null, empty or zero, has a null or non-finite component or no id, is linked
     with nothing.  ``component_id`` is the smallest id reachable by links; only that
     vector is kept.  Equal vectors are compared once and counted as often as
-    they occur.  Rows that share an id are separate vectors; one without id is kept.
+    they occur.  Ids should be unique: rows that share one get the links of all
+    of them.  A row without id is kept.  Within a label every pair of distinct
+    vectors is compared, so the work grows with the square of a label's size.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))

@@ -13,6 +13,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -44,19 +45,22 @@ def plan_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     large = sized.where(F.col("payload_bytes") >= least_bytes)
     shared = large.groupBy("digest").agg(F.count("*").alias("n"), F.max("page_id").alias("response")).where("n > 1").drop("n")
     revisit = (F.col("response") != F.col("page_id")) | (F.col("page_id").isNull() & F.col("response").isNotNull())
+    # Small payloads refer to nothing; a key of their own keeps equal ones, such as empty pages, apart.
+    own = F.when(F.col("payload_bytes") >= least_bytes, F.col("digest")).otherwise(F.coalesce(F.col("page_id").cast("string"), F.col("url")))
     return (
-        sized.join(shared, "digest", "left")
+        sized.withColumn("key", own).join(shared.withColumnRenamed("digest", "key"), "key", "left")
         .withColumn("refers_to", F.when(F.coalesce(revisit, F.lit(False)), F.col("response")))
         .withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
         .select("page_id", "url", "digest", "payload_bytes", "record_type", "refers_to", F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"))
     )
 
 
-def _record(row: dict) -> bytes:
+def _record(row: dict, date: str) -> bytes:
     """One compressed record; a revisit has no payload of its own."""
     header = [
         "WARC/1.1",
         f"WARC-Type: {row['record_type']}",
+        f"WARC-Date: {date}",
         f"WARC-Record-ID: <urn:page:{row['page_id']}>",
         f"WARC-Target-URI: {' '.join((row['url'] or '').split())}",
         f"WARC-Payload-Digest: sha1:{row['digest']}",
@@ -70,13 +74,17 @@ def _record(row: dict) -> bytes:
     return packer.compress(head) + packer.compress(body) + packer.compress(b"\r\n\r\n") + packer.flush()
 
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, date: datetime | None = None) -> DataFrame:
     """Write ``pages`` (page_id, url, html) below ``folder`` and return the stored index.
 
     ``folder`` is a path or URI that all executors share and pyarrow can open.
-    A null ``html`` is an empty payload, a null ``url`` an empty address.
+    A null ``html`` is an empty payload, a null ``url`` an empty address; both
+    may be as long as a task's memory holds a few times.  Repeated and null
+    page ids keep their records; other columns are not read.  ``date`` is when
+    the pages were captured, by default now.
     """
     spark = pages.sparkSession
+    captured = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pafs.FileSystem.from_uri(folder)
@@ -87,7 +95,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
             for batch in batches:
                 index = []
                 for row in batch.to_pylist():
-                    data = _record(row)
+                    data = _record(row, captured)
                     out.write(data)
                     row.pop("payload")
                     index.append(row | {"path": name, "offset": at, "length": len(data)})

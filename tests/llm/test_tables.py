@@ -1,7 +1,9 @@
 """Embeddings, components and web archives against plain Python on made-up rows."""
 
+import gzip
 import hashlib
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -56,6 +58,13 @@ def test_archives_round_trip(spark, workdir):
         assert (r["payload_bytes"], r["payload_digest"]) == (len(data), hashlib.sha1(data).hexdigest())
         assert (r["record_type"], r["refers_to"]) == (("revisit", 9) if i in (1, 2) else ("response", None))
         assert r["payload"] is None if i in (1, 2) else bytes(r["payload"]) == data
+    odd = [(1, None, large), (1, None, large), (None, "http://x", ""), (None, None, None), (None, None, "x" * 2_000_000)]
+    odd = spark.createDataFrame([(*row, "x") for row in odd], "page_id long, url string, html string, digest string")
+    back = warc.archive_round_trip(odd).collect()
+    assert sorted(len(r["payload"]) for r in back) == [0, 0, len(large.encode()), len(large.encode()), 2_000_000]
+    (path,) = {r["path"] for r in index.select("path").limit(1).collect()}
+    with gzip.open(f"{workdir}/archives/{path}") as archive:
+        assert re.search(rb"^WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r$", archive.read(), re.M)
     some = warc.read_records(index.where(F.col("page_id").isin(5, 7)), f"{workdir}/archives").collect()
     assert {r["page_id"] for r in some} == {5, 7}
     assert warc.archive_round_trip(pages.limit(0)).count() == 0
