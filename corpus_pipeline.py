@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, sf_dir), where docs is what its predecessor
 kept, and returns a DataFrame; between stages the table is written as Parquet
 and read again.  All but the last return the columns of documents.
+
+A null or empty text has no language, so the first stage drops it.  Rows that
+share an id are judged by their own text until near duplicates are sought, which
+keeps one of them.  An empty table passes through all stages.
 """
 
 from __future__ import annotations
