@@ -20,10 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwatch.llm.token_counts import MEMO_ENTRIES, load_tokenizer
+from batchwatch.llm.token_counts import load_tokenizer
 from batchwatch.session import scratch_dir
 
 PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long"
+MEMO_ENTRIES = 200_000
+"""Words, and parts of words, whose ids one task remembers; it starts afresh beyond them."""
 GROUP_PIECES = 200_000
 """Pieces that one task packs at a time."""
 
