@@ -20,6 +20,7 @@ from batchwatch.operators import batching, corrupt
 from batchwatch.operators import evaluate as ev
 from batchwatch.operators.corrupt import Corruption
 from batchwatch.operators.forest import flag
+from batchwatch.plans.sensitivity import flagged_by_share
 from batchwatch.plans.walk_forward import Detector, Experiment, backtest as _backtest, backtest_accepted, backtest_inputs
 from batchwatch.session import scratch_dir, store_dir
 from batchwatch.sources import stores
@@ -204,6 +205,14 @@ def choose_contamination(
     return counts.select("dataset", "contamination", "n_steps", *cells, ev.auc_of(*map(F.col, ("tp", "fp", "fn", "tn"))).alias("roc"))
 
 
+def detection_limit(
+    spark: SparkSession, data_dir: str, error_types: Sequence[int] = (0, 1, 2, 3, 4, 5), percents: Sequence[int] = (0, 1, 5, 10, 20, 50), seed: int = 1
+) -> DataFrame:
+    """How many days of shop lines are flagged per kind of error and share of damaged lines."""
+    lines = load_feed(spark, data_dir, "onlineretail").withColumn("day", utc_day("event_ts"))
+    return flagged_by_share(lines, profile_spec("onlineretail"), "day", ["line_no"], error_types, percents, Detector(), seed)
+
+
 def verdict_latency_by_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1) -> DataFrame:
     """Measured seconds of training and judging against the time span of the batches judged.
 

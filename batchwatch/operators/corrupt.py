@@ -130,10 +130,17 @@ def flag_smallest(
     ``RANK_GROUP_ROWS`` rows; sub-range counts locate the k-th draw, and only
     rows inside one sub-range are ranked together.
     """
-    order = [F.col(u_col), *[F.col(c) for c in tie_cols]]
     if max_group_rows is not None and max_group_rows <= RANK_GROUP_ROWS:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
+        w = Window.partitionBy(*group_cols).orderBy(u_col, *tie_cols)
         return df.withColumn(out_col, F.row_number().over(w) <= F.col(k_col))
+    ranked = rank_draws(df, group_cols, u_col, tie_cols, n_col, "_rank")
+    return ranked.withColumn(out_col, F.col("_rank") <= F.col(k_col)).drop("_rank")
+
+
+def rank_draws(
+    df: DataFrame, group_cols: Sequence[str], u_col: str, tie_cols: Sequence[str], n_col: str, out_col: str
+) -> DataFrame:
+    """Rank rows from 1 by their draw ``u`` in groups of any size, ``n_col`` rows each."""
     parts = F.greatest(F.lit(1), F.ceil(F.col(n_col) / F.lit(RANK_GROUP_ROWS)))
     sub = df.withColumn("_sub", F.least(F.floor(F.col(u_col) * parts), parts - 1).cast("long"))
     counts = sub.groupBy(*group_cols, "_sub").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -142,8 +149,8 @@ def flag_smallest(
     )
     counts = counts.select(*group_cols, "_sub", F.coalesce(before, F.lit(0)).alias("_before"))
     joined = sub.join(counts, [*group_cols, "_sub"])
-    rank = F.row_number().over(Window.partitionBy(*group_cols, "_sub").orderBy(*order))
-    return joined.withColumn(out_col, F.col("_before") + rank <= F.col(k_col)).drop("_sub", "_before")
+    rank = F.row_number().over(Window.partitionBy(*group_cols, "_sub").orderBy(u_col, *tie_cols))
+    return joined.withColumn(out_col, F.col("_before") + rank).drop("_sub", "_before")
 
 
 def choose_rows(

@@ -245,9 +245,13 @@ def fit_nodes(
     return left.cogroup(right).applyInPandas(run, schema)
 
 
+DECIMALS = 9
+"""Features enter models rounded, so that no split hangs on the order in which rows were summed."""
+
+
 def _matrix(values) -> np.ndarray:
     rows = [np.array([np.nan if v is None else v for v in row], dtype=np.float64) for row in values]
-    return np.vstack(rows) if rows else np.zeros((0, 0))
+    return np.round(np.vstack(rows), DECIMALS) if rows else np.zeros((0, 0))
 
 
 def judge_chunks(
@@ -539,13 +543,10 @@ def judge_in_order(history: DataFrame, tests: DataFrame, detector: Detector, ser
         pdf = pdf.sort_values("batch_id", kind="stable")
         key = [pdf[k].iloc[0] for k in series]
 
-        def vec(v):
-            return np.array([np.nan if e is None else e for e in v], dtype=np.float64)
-
-        history = [vec(v) for v in pdf.loc[~pdf["is_test"].astype(bool), "features"]]
+        history = list(_matrix(pdf.loc[~pdf["is_test"].astype(bool), "features"]))
         out = []
         for batch_id, v in zip(pdf.loc[pdf["is_test"].astype(bool), "batch_id"], pdf.loc[pdf["is_test"].astype(bool), "features"]):
-            x = vec(v)
+            x = _matrix([v])[0]
             H = np.vstack(history)
             with np.errstate(all="ignore"):
                 lo, hi = np.nanmin(H, axis=0), np.nanmax(H, axis=0)
