@@ -20,8 +20,9 @@ from batchwatch.operators import batching, corrupt
 from batchwatch.operators import evaluate as ev
 from batchwatch.operators.corrupt import Corruption
 from batchwatch.operators.forest import flag
+from batchwatch.plans.daily import number_days
 from batchwatch.plans.sensitivity import flagged_by_share
-from batchwatch.plans.walk_forward import Detector, Experiment, backtest as _backtest, backtest_accepted, backtest_inputs
+from batchwatch.plans.walk_forward import Detector, Experiment, backtest as _backtest, backtest_accepted, backtest_inputs, judge
 from batchwatch.session import scratch_dir, store_dir
 from batchwatch.sources import stores
 from batchwatch.sources.feeds import FEEDS, feed_spec, load_feed, read_table
@@ -213,6 +214,45 @@ def detection_limit(
     return flagged_by_share(lines, profile_spec("onlineretail"), "day", ["line_no"], error_types, percents, Detector(), seed)
 
 
+DELIVERIES = {
+    "metropt3": ("ingest_ts", ("reading_id", "ingest_ts")), "household": ("event_ts", ("line_no",)), "onlineretail": ("event_ts", ("line_no",)),
+}
+"""The time that places a feed's rows in a day, and the columns that tell its rows apart."""
+
+
+def compare_detectors(
+    spark: SparkSession, data_dir: str, neighbours: int = 5, seed: int = 1, out_dir: str | None = None, datasets: Sequence[str] = tuple(FEEDS)
+) -> DataFrame:
+    """Judge the same daily batches by isolation forest and by distance to their nearest neighbours.
+
+    Some days are damaged first, as in the other experiments.  The verdicts are
+    stored in ``out_dir``, and beside them in ``summary`` each detector's
+    confusion counts and ROC AUC per feed.
+    """
+    folder = out_dir or scratch_dir(spark, "detectors")
+    parts = []
+    for dataset in datasets:
+        time, row_keys = DELIVERIES[dataset]
+        spec = profile_spec(dataset)
+        rows = load_feed(spark, data_dir, dataset).withColumn("day", utc_day(time)).where("day IS NOT NULL")
+        days = number_days(rows.select("day").distinct(), "day").withColumnRenamed("day_index", "batch_id")
+        exp = Experiment(corruption=Corruption(error_types=feed_spec(dataset).error_types, seed=seed), exact_distinct=True)
+        inputs = backtest_inputs(rows.join(days, "day"), spec, exp, row_keys=row_keys)
+        verdicts = inputs.tests.join(days, "batch_id").select("batch_id", F.lit(dataset).alias("dataset"), "day", "n_rows", "error_type", "ground_truth")
+        for name, detector in (("forest", Detector()), ("neighbour", Detector(neighbours=neighbours))):
+            judged = judge(inputs.clean, inputs.tests, spec.feature_names(), detector)
+            own = [F.col(c).alias(f"{name}_{c}") for c in ("score", "threshold", "prediction")]
+            verdicts = verdicts.join(judged.select("batch_id", *own), "batch_id")
+        parts.append(verdicts.drop("batch_id", "forest_score", "forest_threshold"))
+    reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(f"{folder}/verdicts")
+    verdicts = spark.read.parquet(f"{folder}/verdicts")
+    each = F.inline(F.array(*[F.struct(F.lit(n).alias("detector"), F.col(f"{n}_prediction").alias("prediction")) for n in ("forest", "neighbour")]))
+    counts = verdicts.select("dataset", "ground_truth", each).groupBy("dataset", "detector").agg(*ev.confusion_aggregates("ground_truth", "prediction"))
+    counts = counts.select("dataset", "detector", "tn", "fp", "fn", "tp", ev.auc_of(*map(F.col, ("tp", "fp", "fn", "tn"))).alias("roc"))
+    counts.write.mode("overwrite").parquet(f"{folder}/summary")
+    return verdicts
+
+
 def verdict_latency_by_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1) -> DataFrame:
     """Measured seconds of training and judging against the time span of the batches judged.
 

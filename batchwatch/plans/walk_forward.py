@@ -29,6 +29,7 @@ from batchwatch.operators import corrupt, scaling
 from batchwatch.operators.batching import span_aggregates, span_columns
 from batchwatch.operators.corrupt import Corruption
 from batchwatch.operators.forest import ForestParams, fit_and_score, flag, grow_forest, model_rng, scale_matrix, spread_models, threshold
+from batchwatch.operators.neighbours import measure
 from batchwatch.operators.profile import ProfileSpec, feature_vector, profile_wide
 from batchwatch.session import materialize
 
@@ -38,13 +39,15 @@ class Detector:
     """How each batch is judged: warm-up, history window and forest settings.
 
     ``levels`` are further contaminations whose cut-offs are read off the same
-    training scores.
+    training scores.  With ``neighbours``, batches are judged by their distance
+    to that many nearest profiles of the past instead of by a forest.
     """
 
     warmup: int = 11
     max_history: int | None = None
     forest: ForestParams = field(default_factory=ForestParams)
     levels: tuple[float, ...] = ()
+    neighbours: int | None = None
 
 
 @dataclass(frozen=True)
@@ -305,9 +308,11 @@ def judge_chunks(
                 lo = np.nanmin(Ht, axis=0) if Ht.size else np.full(P.shape[1], np.nan)
                 hi = np.nanmax(Ht, axis=0) if Ht.size else np.full(P.shape[1], np.nan)
             key = [probes[k].iloc[0] for k in series] + [t]
-            _, train_scores, probe_scores, cut, fit_s, test_s = fit_and_score(
-                scale_matrix(Ht, lo, hi), scale_matrix(P, lo, hi), params, key
-            )
+            past, tested = scale_matrix(Ht, lo, hi), scale_matrix(P, lo, hi)
+            if detector.neighbours is None:
+                _, train_scores, probe_scores, cut, fit_s, test_s = fit_and_score(past, tested, params, key)
+            else:
+                train_scores, probe_scores, cut, fit_s, test_s = measure(past, tested, detector.neighbours, params.contamination)
             cuts = [threshold(train_scores, level) for level in levels]
             constant = ~np.isnan(lo) & (lo == hi)
             n_hist = int(keep.sum())
