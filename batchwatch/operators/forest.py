@@ -85,23 +85,25 @@ def _pick_features(X, rows_sorted, starts, counts, rng):
     Returns the feature (-1 when nothing varies) and its min and max.
     """
     n_groups, n_features = starts.size, X.shape[1]
-    group_of = np.repeat(np.arange(n_groups), counts)
+    flat = X.ravel()
     chosen = np.full(n_groups, -1, dtype=np.int64)
     lo = np.zeros(n_groups)
     hi = np.zeros(n_groups)
     pending = np.flatnonzero(counts >= 2)
+    rows, sizes = rows_sorted, counts
+    if pending.size < n_groups:
+        rows, sizes = rows[np.repeat(counts >= 2, counts)], counts[pending]
     for _ in range(_REDRAWS):
         if pending.size == 0:
             return chosen, lo, hi
-        feature = np.zeros(n_groups, dtype=np.int64)
-        feature[pending] = rng.integers(n_features, size=pending.size)
-        values = X[rows_sorted, feature[group_of]]
-        mn = np.minimum.reduceat(values, starts)[pending]
-        mx = np.maximum.reduceat(values, starts)[pending]
+        feature = rng.integers(n_features, size=pending.size)
+        values = flat[rows * n_features + np.repeat(feature, sizes)]
+        first = np.cumsum(sizes) - sizes
+        mn, mx = np.minimum.reduceat(values, first), np.maximum.reduceat(values, first)
         ok = mx > mn
         done = pending[ok]
-        chosen[done], lo[done], hi[done] = feature[done], mn[ok], mx[ok]
-        pending = pending[~ok]
+        chosen[done], lo[done], hi[done] = feature[ok], mn[ok], mx[ok]
+        rows, pending, sizes = rows[np.repeat(~ok, sizes)], pending[~ok], sizes[~ok]
     for g in pending:
         block = X[rows_sorted[starts[g] : starts[g] + counts[g]]]
         bmin, bmax = block.min(axis=0), block.max(axis=0)
@@ -120,61 +122,87 @@ def grow_forest(
     ``sample`` optionally gives each tree's rows (trees x psi indices into
     ``X``); by default they are drawn without replacement from ``rng``.
     """
-    n = X.shape[0]
+    n, n_features = X.shape
     depth_limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     heap = 2 ** (depth_limit + 1)
-    feature = np.full((n_trees, heap), -1, dtype=np.int64)
+    feature = np.full((n_trees, heap), -1, dtype=np.int32)
     split = np.zeros((n_trees, heap), dtype=np.float64)
-    size = np.zeros((n_trees, heap), dtype=np.int64)
+    size = np.zeros((n_trees, heap), dtype=np.int32)
     if sample is None:
-        sample = np.argsort(rng.random((n_trees, n)), axis=1)[:, :psi]
-    tree = np.repeat(np.arange(n_trees), psi)
+        sample = _draw_samples(n, psi, n_trees, rng)
+    flat = X.ravel()
+    # Rows stay gathered by node, nodes in heap order; a node is its place in the flattened forest.
     row = sample.ravel()
-    node = np.ones(tree.size, dtype=np.int64)
+    nodes = np.arange(n_trees) * heap + 1
+    counts = np.full(n_trees, psi)
     for depth in range(depth_limit + 1):
-        key = tree * heap + node
-        order = np.argsort(key, kind="stable")
-        key_sorted = key[order]
-        starts = np.flatnonzero(np.r_[True, key_sorted[1:] != key_sorted[:-1]])
-        counts = np.diff(np.r_[starts, key_sorted.size])
-        groups = key_sorted[starts]
-        size.ravel()[groups] = counts
+        size.ravel()[nodes] = counts
         if depth == depth_limit:
             break
-        chosen, lo, hi = _pick_features(X, row[order], starts, counts, rng)
-        at = lo + rng.random(groups.size) * (hi - lo)
-        splittable = chosen >= 0
-        ok = np.flatnonzero(splittable)
-        feature.ravel()[groups[ok]] = chosen[ok]
-        split.ravel()[groups[ok]] = at[ok]
-        group_of = np.empty(key.size, dtype=np.int64)
-        group_of[order] = np.repeat(np.arange(groups.size), counts)
-        moving = splittable[group_of]
-        right = X[row, np.maximum(chosen[group_of], 0)] >= at[group_of]
-        tree, row = tree[moving], row[moving]
-        node = (2 * node + right)[moving]
-        if tree.size == 0:
+        chosen, lo, hi = _pick_features(X, row, np.cumsum(counts) - counts, counts, rng)
+        at = lo + rng.random(nodes.size) * (hi - lo)
+        inner = chosen >= 0
+        if not inner.all():
+            row = row[np.repeat(inner, counts)]
+            nodes, counts, chosen, at = nodes[inner], counts[inner], chosen[inner], at[inner]
+        if nodes.size == 0:
             break
+        feature.ravel()[nodes] = chosen
+        split.ravel()[nodes] = at
+        right = flat[row * n_features + np.repeat(chosen, counts)] >= np.repeat(at, counts)
+        starts = np.cumsum(counts) - counts
+        n_right = np.add.reduceat(right, starts, dtype=np.int64)
+        # Each node's rows are dealt to its two children in place, the left one first.
+        n_left = counts - n_right
+        dealt = np.empty_like(row)
+        left_shift, right_shift = starts - (np.cumsum(n_left) - n_left), starts + n_left - (np.cumsum(n_right) - n_right)
+        dealt[np.arange(n_left.sum()) + np.repeat(left_shift, n_left)] = row[~right]
+        dealt[np.arange(n_right.sum()) + np.repeat(right_shift, n_right)] = row[right]
+        row = dealt
+        children = nodes + nodes % heap
+        nodes, counts = np.stack([children, children + 1], axis=1).ravel(), np.stack([n_left, n_right], axis=1).ravel()
+        nodes, counts = nodes[counts > 0], counts[counts > 0]
     return Forest(feature, split, size, depth_limit, psi)
 
 
+_BLOCK = 1 << 18
+"""Draws or tree positions held at a time, so that memory does not grow with trees times profiles."""
+
+
+def _draw_samples(n: int, psi: int, n_trees: int, rng: np.random.Generator) -> np.ndarray:
+    """For each tree, ``psi`` of ``n`` rows drawn without replacement, in no order."""
+    sample = np.empty((n_trees, psi), dtype=np.int64)
+    step = max(1, _BLOCK // n)
+    for at in range(0, n_trees, step):
+        draws = rng.random((min(step, n_trees - at), n))
+        sample[at : at + step] = np.argpartition(draws, psi - 1, axis=1)[:, :psi]
+    return sample
+
+
 def path_lengths(forest: Forest, X: np.ndarray) -> np.ndarray:
     """Mean path length of each row of ``X`` over the forest's trees."""
-    n_trees = forest.feature.shape[0]
-    trees = np.arange(n_trees)[:, None]
-    points = np.arange(X.shape[0])[None, :]
-    node = np.ones((n_trees, X.shape[0]), dtype=np.int64)
-    depth = np.zeros((n_trees, X.shape[0]), dtype=np.float64)
-    for _ in range(forest.depth_limit):
-        feat = forest.feature[trees, node]
-        internal = feat >= 0
-        if not internal.any():
-            break
-        x = X[points, np.where(internal, feat, 0)]
-        child = 2 * node + (x >= forest.split[trees, node])
-        node = np.where(internal, child, node)
-        depth += internal
-    return (depth + average_path(forest.size[trees, node])).mean(axis=0)
+    n_trees, heap = forest.feature.shape
+    feature, size = forest.feature.ravel(), forest.size.ravel()
+    # A leaf leads back to itself: nothing reaches its split, and its left child is the leaf.
+    split = np.where(feature < 0, np.inf, forest.split.ravel())
+    left = np.arange(feature.size, dtype=np.int32 if feature.size < 2**31 else np.int64)
+    inner = np.flatnonzero(feature >= 0)
+    left[inner] += (inner % heap).astype(left.dtype)
+    # What is left to go at each leaf depends on its size alone.
+    rest = average_path(np.arange(size.max() + 1))
+    roots = (np.arange(n_trees) * heap + 1)[:, None]
+    out = np.empty(X.shape[0])
+    step = max(1, _BLOCK // n_trees)
+    for at in range(0, X.shape[0], step):
+        block = X[at : at + step]
+        flat, starts = block.ravel(), (np.arange(block.shape[0]) * X.shape[1])[None, :]
+        place = np.repeat(roots, block.shape[0], axis=1)
+        for _ in range(forest.depth_limit):
+            x = flat[starts + feature[place]]
+            place = left[place] + (x >= split[place])
+        depth = np.frexp(place % heap)[1] - 1.0
+        out[at : at + step] = (depth + rest[size[place]]).mean(axis=0)
+    return out
 
 
 def scores(forest: Forest, X: np.ndarray) -> np.ndarray:

@@ -253,7 +253,7 @@ DECIMALS = 9
 
 
 def _matrix(values) -> np.ndarray:
-    rows = [np.array([np.nan if v is None else v for v in row], dtype=np.float64) for row in values]
+    rows = [np.asarray(row, dtype=np.float64) for row in values]  # None reads as NaN
     return np.round(np.vstack(rows), DECIMALS) if rows else np.zeros((0, 0))
 
 

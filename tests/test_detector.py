@@ -156,3 +156,16 @@ def test_spread_forest_ranks_planted_outlier_first(spark):
     b = {r["batch_id"]: r["score"] for r in fo.forest_scores(rows.repartition(5), fo.ForestParams()).collect()}
     assert set(a) == set(range(120)) and a == pytest.approx(b, abs=1e-12)
     assert max(a, key=a.get) == 42 and all(0 < v <= 1 for v in a.values())
+
+
+def test_scoring_memory_does_not_grow_with_trees_times_points():
+    import tracemalloc
+
+    X = np.random.default_rng(5).normal(size=(60_000, 4))
+    forest = fo.grow_forest(X, 64, 100, fo.model_rng(1, ["memory"]))
+    tracemalloc.start()
+    found = fo.scores(forest, X)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6  # 100 trees times 60,000 positions of 8 bytes alone take 48 MB
+    assert found[:50] == pytest.approx(fo.scores(forest, X[:50]), abs=1e-12)
