@@ -110,11 +110,14 @@ def profile_wide(
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
     distinct_aggs: list[Column] = []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    counted_together = [name for name, _ in spec.columns if exact_distinct and types[name] == T.DoubleType()]
     for name, kind in spec.columns:
         col = _c(name)
         aggs.append(F.count(col).alias(f"_{name}__present"))
-        distinct = F.count_distinct(col) if exact_distinct else approx_distinct(col, kind)
-        distinct_aggs.append(distinct.alias(f"_{name}__distinct"))
+        if name not in counted_together:
+            distinct = F.count_distinct(col) if exact_distinct else approx_distinct(col, kind)
+            distinct_aggs.append(distinct.alias(f"_{name}__distinct"))
         if kind == "numeric":
             value = col.cast("double")
             aggs += [
@@ -133,6 +136,8 @@ def profile_wide(
         # distinct rewrite's expansion.
         distinct = df.groupBy(*group_cols).agg(*distinct_aggs)
         agg = join_on_keys(agg, distinct, group_cols)
+    if counted_together:
+        agg = join_on_keys(agg, distinct_values(df, counted_together, group_cols), group_cols)
     n = F.col("_n").cast("double")
     feature_cols = []
     for name, metric in spec.features():
@@ -151,6 +156,20 @@ def profile_wide(
     )
 
 
+def distinct_values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]) -> DataFrame:
+    """Exact number of distinct non-NULL values of columns of type double, as ``_<column>__distinct``.
+
+    The columns are stacked, so a task holds one value per entry; counting them
+    side by side would hold a whole row for each value of each column.
+    """
+    keys = [_c(k) for k in group_cols]
+    stacked = df.select(*keys, F.posexplode(F.array(*[_c(c) for c in columns])).alias("_column", "_value"))
+    counts = stacked.groupBy(*keys, "_column").agg(F.count_distinct("_value").alias("_distinct"))
+    return counts.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_column") == i, F.col("_distinct"))).alias(f"_{c}__distinct") for i, c in enumerate(columns)]
+    )
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where NULL keys match each other."""
     r = right.select(*[F.col(f"`{k}`").alias(f"_r_{i}") for i, k in enumerate(keys)],

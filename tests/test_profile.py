@@ -58,3 +58,13 @@ def test_profile_ignores_partitioning(spark):
     b = sorted(map(tuple, profile_wide(df.repartition(9), spec).collect()))
     for x, y in zip(a, b):
         assert x[:4] == y[:4] and all(math.isclose(p, q, rel_tol=1e-12) for p, q in zip(x[4:], y[4:]))
+
+
+def test_exact_distinct_counts_of_doubles_are_stacked(spark):
+    rows = [(1, 0.0, 1.0), (1, -0.0, None), (1, float("nan"), 2.0), (1, float("nan"), 2.0), (None, None, 3.0)]
+    df = spark.createDataFrame(rows, "batch_id long, a double, `b c` double")
+    wide = profile_wide(df, ProfileSpec.of(numeric=["a", "b c"]), exact_distinct=True)
+    found = {r["batch_id"]: (r["a_approx_distinct_count"], r["b c_approx_distinct_count"]) for r in wide.collect()}
+    assert found == {1: (0.5, 0.5), None: (0.0, 1.0)}
+    # Counting the columns side by side would expand every row once per column, each copy as wide as the row.
+    assert "Expand" not in wide._jdf.queryExecution().executedPlan().toString()
