@@ -9,7 +9,8 @@ prefix sum of the counts (one row per partition) then turns local numbers
 into global ones.  A copy of a row may hold any share of the table: a
 position tie-break splits equal keys across ranges.  There are at least as
 many ranges as task slots, so later map-side work on the batches runs in
-parallel even when the table is small.
+parallel even when the table is small; a longer table gets more ranges, not
+longer ones, so no task reads or holds more as it grows.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from batchwatch.functions.timekeys import floor_seconds
 from batchwatch.session import materialize
 
-ROWS_PER_RANGE = 2_000_000
+ROWS_PER_RANGE = 200_000
 MAX_RANGES = 100_000
 _LOCAL_BITS = 33
 

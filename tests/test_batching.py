@@ -55,3 +55,9 @@ def test_leading_rows_hold_the_first_ones(spark):
     hot = rows.withColumn("ts", F.timestamp_micros(F.lit(5)))  # one value holds every row
     assert leading_rows(hot, ["ts"], 10).count() == 20_000
     assert assign_batches(rows.limit(0), ["ts"], 5, max_batches=3).count() == 0
+
+
+def test_longer_tables_get_more_ranges_not_longer_ones(spark):
+    rows = spark.range(0, 900_000, numPartitions=2)
+    sizes = batching.number_rows(rows, ["id"], "n", tie_break=False).groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in sizes.collect()) < 1.2 * batching.ROWS_PER_RANGE
