@@ -113,20 +113,9 @@ def distinct_ratio(spark: SparkSession, data_dir: str, size: int = 100) -> DataF
 
 def distinct_ratio_approx(spark: SparkSession, data_dir: str, size: int = 100, tolerance: float = 0.1) -> DataFrame:
     """Sketched distinct ratio beside the exact one, and whether they agree."""
-    batched = _retail_batches(spark, data_dir, size)
-    spec = profile_spec("onlineretail")
-    n = F.count(F.lit(1)).cast("double")
-    aggs = []
-    for c, kind in spec.columns:
-        col = F.col(c)
-        aggs += [(approx_distinct(col, kind) / n).alias(f"{c}__approx"),
-                 (F.count_distinct(col) / n).alias(f"{c}__exact")]
-    agg = batched.groupBy("batch_id").agg(*aggs)
-    entries = [
-        F.struct(F.lit(c).alias("column"), F.col(f"{c}__approx").alias("approx_ratio"), F.col(f"{c}__exact").alias("exact_ratio"))
-        for c, _ in spec.columns
-    ]
-    out = agg.select("batch_id", F.inline(F.array(*entries)))
+    # Sketches and exact counts are taken apart: together, every value would drag a sketch of each column along.
+    approx = _distinct_ratios(spark, data_dir, size, exact=False).withColumnRenamed("ratio", "approx_ratio")
+    out = approx.join(distinct_ratio(spark, data_dir, size).withColumnRenamed("distinct_ratio", "exact_ratio"), ["batch_id", "column"])
     return out.withColumn(
         "within_tolerance",
         F.abs(F.col("approx_ratio") - F.col("exact_ratio")) <= F.lit(tolerance) * F.col("exact_ratio"),
