@@ -9,6 +9,8 @@ Windows run per series and feature over blocks of ``BLOCK`` batches, so no
 window partition holds a whole long series: a sliding window copies the last
 ``W`` rows of a block into the next one; an expanding window combines the
 running extreme inside a block with the prefix extreme of earlier blocks.
+Blocks are dealt to as many tasks as the vectors come in, so that a longer
+series gets more tasks, not larger ones.
 """
 
 from __future__ import annotations
@@ -26,13 +28,22 @@ def _long_features(vectors: DataFrame, series_cols: Sequence[str]) -> DataFrame:
     return exploded.withColumn("x", F.when(~F.isnan("x"), F.col("x")))
 
 
+def tasks_for(vectors: DataFrame) -> int:
+    """Tasks for steps on single features: those of ``vectors``, but at least the usual number."""
+    return max(vectors.rdd.getNumPartitions(), int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def history_bounds(
     vectors: DataFrame,
     series_cols: Sequence[str] = (),
     warmup: int = 11,
     max_history: int | None = None,
 ) -> DataFrame:
-    """(series..., model_id, feature_idx, lo, hi) for every batch from ``warmup`` on."""
+    """(series..., model_id, feature_idx, x, lo, hi) for every batch from ``warmup`` on.
+
+    ``x`` is the batch's own value, NULL where it is NaN.
+    """
+    tasks = tasks_for(vectors)
     long = _long_features(vectors, series_cols)
     part = [*series_cols, "feature_idx"]
     if max_history is not None:
@@ -40,15 +51,15 @@ def history_bounds(
         home = (F.col("batch_id") / F.lit(block)).cast("long")
         reaches_next = F.col("batch_id") + F.lit(max_history) >= (home + 1) * F.lit(block)
         blocks = F.when(reaches_next, F.array(home, home + 1)).otherwise(F.array(home))
-        spread = long.withColumn("_blk", F.explode(blocks))
+        spread = long.withColumn("_blk", F.explode(blocks)).repartition(tasks, *part, "_blk")
         w = Window.partitionBy(*part, "_blk").orderBy("batch_id").rowsBetween(-max_history, -1)
         out = spread.select(
-            *part, "batch_id", "_blk",
+            *part, "batch_id", "_blk", "x",
             F.min("x").over(w).alias("lo"), F.max("x").over(w).alias("hi"),
         ).where(F.col("_blk") == (F.col("batch_id") / F.lit(block)).cast("long"))
     else:
         blk = (F.col("batch_id") / F.lit(BLOCK)).cast("long")
-        keyed = long.withColumn("_blk", blk)
+        keyed = long.withColumn("_blk", blk).repartition(tasks, *part, "_blk")
         per_block = keyed.groupBy(*part, "_blk").agg(F.min("x").alias("_bmin"), F.max("x").alias("_bmax"))
         prior = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
         prefix = per_block.select(
@@ -56,20 +67,25 @@ def history_bounds(
         )
         inside = Window.partitionBy(*part, "_blk").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
         running = keyed.select(
-            *part, "batch_id", "_blk", F.min("x").over(inside).alias("_rmin"), F.max("x").over(inside).alias("_rmax")
+            *part, "batch_id", "_blk", "x", F.min("x").over(inside).alias("_rmin"), F.max("x").over(inside).alias("_rmax")
         )
         joined = running.join(prefix, [*part, "_blk"])
         out = joined.select(
-            *part, "batch_id",
+            *part, "batch_id", "x",
             F.least("_rmin", "_pmin").alias("lo"), F.greatest("_rmax", "_pmax").alias("hi"),
         )
     return out.where(F.col("batch_id") >= F.lit(warmup)).select(
-        *series_cols, F.col("batch_id").alias("model_id"), "feature_idx", "lo", "hi"
+        *series_cols, F.col("batch_id").alias("model_id"), "feature_idx", "x", "lo", "hi"
     )
 
 
-def bounds_arrays(bounds: DataFrame, series_cols: Sequence[str] = ()) -> DataFrame:
-    """Collect long bounds into ``lo`` and ``hi`` arrays per model, in feature order."""
+def bounds_arrays(bounds: DataFrame, series_cols: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
+    """Collect long bounds into ``lo`` and ``hi`` arrays per model, in feature order.
+
+    ``tasks`` spreads the models over that many tasks (see :func:`tasks_for`).
+    """
+    if tasks is not None:
+        bounds = bounds.repartition(tasks, *series_cols, "model_id")
     nested = bounds.groupBy(*series_cols, "model_id").agg(
         F.sort_array(F.collect_list(F.struct("feature_idx", "lo", "hi"))).alias("_b")
     )

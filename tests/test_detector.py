@@ -86,6 +86,14 @@ def test_bounds_match_brute_force_across_blocks(spark, monkeypatch):
                 assert got[(t, f)] == (pytest.approx(h.min()), pytest.approx(h.max()))
 
 
+@pytest.mark.parametrize("window", [None, 3])
+def test_bounds_get_as_many_tasks_as_vectors(spark, window):
+    vectors = spark.range(0, 900, 1, 9).select(F.col("id").alias("batch_id"), F.array(*[F.col("id") * i % 11.0 for i in range(20)]).alias("features"))
+    bounds = scaling.history_bounds(vectors, (), 2, window)
+    assert bounds.rdd.getNumPartitions() == 9
+    assert bounds.count() == 898 * 20
+
+
 def test_spark_scores_equal_local_forest(spark):
     rng = np.random.default_rng(11)
     data = rng.uniform(size=(30, 4))
