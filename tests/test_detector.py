@@ -48,6 +48,22 @@ def test_hand_built_tree_path_lengths():
     assert list(fo.path_lengths(forest, X)) == [1 + 1.0, 2 + 0.0, 2 + 1.0]
 
 
+def test_path_lengths_equal_a_walk_down_each_tree():
+    rng = np.random.default_rng(5)
+    X = np.round(rng.normal(size=(1500, 7)), 1)
+    forest = fo.grow_forest(X, 300, 40, rng)
+
+    def walk(tree: int, x: np.ndarray) -> float:
+        node, depth = 1, 0
+        while forest.feature[tree, node] >= 0:
+            node = 2 * node + int(x[forest.feature[tree, node]] >= forest.split[tree, node])
+            depth += 1
+        return depth + float(fo.average_path(forest.size[tree, node]))
+
+    some = [0, 700, 1023, 1024, 1499]
+    assert list(fo.path_lengths(forest, X)[some]) == pytest.approx([np.mean([walk(t, X[i]) for t in range(40)]) for i in some], abs=1e-12)
+
+
 def test_threshold_is_existing_value():
     s = np.arange(1, 101) / 100.0
     assert fo.threshold(s, 0.01) == 0.99
