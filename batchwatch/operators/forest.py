@@ -76,13 +76,20 @@ class Forest:
 _REDRAWS = 8
 
 
-def _pick_features(X, rows, starts, counts, rng):
+def _drawn(draw, rngs, owner) -> np.ndarray:
+    """``draw(rng, size)`` from the random stream of each node's model; ``owner`` is in order."""
+    sizes = np.bincount(owner, minlength=len(rngs)).tolist()
+    return np.concatenate([draw(rng, size) for rng, size in zip(rngs, sizes, strict=True) if size])
+
+
+def _pick_features(X, rows, starts, counts, rngs, owner):
     """For each node of two or more rows, a feature drawn uniformly among those that vary in it.
 
     A feature is drawn uniformly and redrawn while it is constant in the node
     (rejection sampling, so the choice is uniform over varying features);
     nodes still unresolved after a few draws get an exhaustive check.
-    ``rows`` are places of rows in the flattened ``X``.  Returns the feature
+    ``rows`` are places of rows in the flattened ``X``; ``owner`` is each node's
+    model, whose random stream is in ``rngs``.  Returns the feature
     (-1 when nothing varies), its min and max, and each row's value of it.
     """
     n_features, flat = X.shape[1], X.ravel()
@@ -94,7 +101,7 @@ def _pick_features(X, rows, starts, counts, rng):
     for _ in range(_REDRAWS):
         if pending.size == 0:
             return chosen, lo, hi, found
-        feature = rng.integers(n_features, size=pending.size)
+        feature = _drawn(lambda rng, size: rng.integers(n_features, size=size), rngs, owner[pending])
         values = flat.take(np.repeat(feature, sizes) + left)
         first = np.cumsum(sizes) - sizes
         mn, mx = np.minimum.reduceat(values, first), np.maximum.reduceat(values, first)
@@ -114,7 +121,7 @@ def _pick_features(X, rows, starts, counts, rng):
         bmin, bmax = block.min(axis=0), block.max(axis=0)
         varying = np.flatnonzero(bmax > bmin)
         if varying.size:
-            f = varying[rng.integers(varying.size)]
+            f = varying[rngs[owner[g]].integers(varying.size)]
             chosen[g], lo[g], hi[g] = f, bmin[f], bmax[f]
             found[own] = block[:, f]
     return chosen, lo, hi, found
@@ -128,27 +135,46 @@ def grow_forest(
     ``sample`` optionally gives each tree's rows (trees x psi indices into
     ``X``); by default they are drawn without replacement from ``rng``.
     """
-    n, n_features = X.shape
-    depth_limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-    heap = 2 ** (depth_limit + 1)
-    feature = np.full((n_trees, heap), -1, dtype=np.int32)
-    split = np.zeros((n_trees, heap), dtype=np.float64)
-    size = np.zeros((n_trees, heap), dtype=np.int32)
     if sample is None:
-        sample = _draw_samples(n, psi, n_trees, rng)
+        sample = _draw_samples(X.shape[0], psi, n_trees, rng)
+    return grow_forests([X], [sample], [rng])[0]
+
+
+def grow_forests(histories: Sequence[np.ndarray], samples: Sequence[np.ndarray], rngs: Sequence[np.random.Generator]) -> list[Forest]:
+    """Grow one forest per history, all in one pass, each as if it were grown alone.
+
+    ``samples`` gives each forest's rows (trees x psi), as many trees for all.
+    """
+    X = histories[0] if len(histories) == 1 else np.vstack(histories)
+    n_features, n_trees = X.shape[1], samples[0].shape[0]
+    psis = np.array([sample.shape[1] for sample in samples])
+    limits = np.array([math.ceil(math.log2(psi)) for psi in psis.tolist()])
+    deepest = int(limits.max())
+    heap = 2 ** (deepest + 1)
+    feature = np.full((len(samples) * n_trees, heap), -1, dtype=np.int32)
+    split = np.zeros(feature.shape, dtype=np.float64)
+    size = np.zeros(feature.shape, dtype=np.int32)
+    before = np.cumsum([0, *(history.shape[0] for history in histories[:-1])])
     # Rows stay gathered by node, nodes in heap order; a node is its place in the flattened forest.
     # A node of one row is a leaf, and its row is left out.
-    row = sample.ravel() * n_features
-    nodes = np.arange(n_trees) * heap + 1
-    counts = np.full(n_trees, psi)
-    for depth in range(depth_limit + 1):
+    row = np.concatenate([(sample.ravel() + n) * n_features for sample, n in zip(samples, before, strict=True) if sample.shape[1] > 1] or [before[:0]])
+    nodes = np.arange(feature.shape[0]) * heap + 1
+    counts = np.repeat(psis, n_trees)
+    for depth in range(deepest + 1):
         size.ravel()[nodes] = counts
-        if depth == depth_limit:
+        if depth == deepest or nodes.size == 0:
             break
-        many = counts > 1
-        n_nodes, nodes, counts = nodes.size, nodes[many], counts[many]
-        chosen, lo, hi, x = _pick_features(X, row, np.cumsum(counts) - counts, counts, rng)
-        at = lo + rng.random(n_nodes)[many] * (hi - lo)
+        many, owner = counts > 1, nodes // (n_trees * heap)
+        if depth in limits:
+            # Shallower forests are complete.
+            growing = limits[owner] > depth
+            row = row[np.repeat(growing[many], counts[many])]
+            nodes, counts, many, owner = nodes[growing], counts[growing], many[growing], owner[growing]
+            if nodes.size == 0:
+                break
+        nodes, counts = nodes[many], counts[many]
+        chosen, lo, hi, x = _pick_features(X, row, np.cumsum(counts) - counts, counts, rngs, owner[many])
+        at = lo + _drawn(lambda rng, size: rng.random(size), rngs, owner)[many] * (hi - lo)
         inner = chosen >= 0
         if not inner.all():
             kept = np.repeat(inner, counts)
@@ -173,7 +199,11 @@ def grow_forest(
         children = nodes + nodes % heap
         nodes, counts = np.stack([children, children + 1], axis=1).ravel(), sides.ravel()
         nodes, counts = nodes[counts > 0], counts[counts > 0]
-    return Forest(feature, split, size, depth_limit, psi)
+    forests = []
+    for i, (limit, psi) in enumerate(zip(limits.tolist(), psis.tolist(), strict=True)):
+        own = (slice(i * n_trees, (i + 1) * n_trees), slice(2 ** (limit + 1)))
+        forests.append(Forest(feature[own], split[own], size[own], limit, psi))
+    return forests
 
 
 _BLOCK = 1 << 18
@@ -259,15 +289,27 @@ def prepare(X) -> np.ndarray:
 
 def fit_and_score(history: np.ndarray, probes: np.ndarray, params: ForestParams, key: Sequence):
     """Fit a forest on ``history``; score history and probes; time both parts."""
+    return fit_and_score_all([(history, probes, key)], params)[0]
+
+
+def fit_and_score_all(models: Sequence[tuple[np.ndarray, np.ndarray, Sequence]], params: ForestParams) -> list[tuple]:
+    """:func:`fit_and_score` of several (history, probes, key), whose forests grow in one pass and share its time."""
     start = time.perf_counter()
-    rng = model_rng(params.seed, key)
-    forest = grow_forest(history, params.psi(history.shape[0]), params.n_trees, rng)
-    train_scores = scores(forest, history)
-    cut = threshold(train_scores, params.contamination)
-    fitted = time.perf_counter()
-    probe_scores = scores(forest, probes) if probes.shape[0] else np.zeros(0)
-    done = time.perf_counter()
-    return forest, train_scores, probe_scores, cut, fitted - start, done - fitted
+    rngs = [model_rng(params.seed, key) for _, _, key in models]
+    sizes = [history.shape[0] for history, _, _ in models]
+    samples = [_draw_samples(n, params.psi(n), params.n_trees, rng) for n, rng in zip(sizes, rngs, strict=True)]
+    forests = grow_forests([history for history, _, _ in models], samples, rngs)
+    grown = (time.perf_counter() - start) / len(models)
+    out = []
+    for forest, (history, probes, _) in zip(forests, models, strict=True):
+        start = time.perf_counter()
+        train_scores = scores(forest, history)
+        cut = threshold(train_scores, params.contamination)
+        fitted = time.perf_counter()
+        probe_scores = scores(forest, probes) if probes.shape[0] else np.zeros(0)
+        done = time.perf_counter()
+        out.append((forest, train_scores, probe_scores, cut, grown + fitted - start, done - fitted))
+    return out
 
 
 def spread_models(inputs: DataFrame, keys: Sequence[str]) -> DataFrame:

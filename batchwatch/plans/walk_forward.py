@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass, field
-from typing import Sequence
+from typing import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from batchwatch.operators import corrupt, scaling
 from batchwatch.operators.batching import gather_batches, span_aggregates, span_columns
 from batchwatch.operators.corrupt import Corruption
-from batchwatch.operators.forest import ForestParams, fit_and_score, flag, grow_forest, model_rng, scale_matrix, spread_models, threshold
+from batchwatch.operators.forest import ForestParams, fit_and_score, fit_and_score_all, flag, grow_forest, model_rng, scale_matrix, spread_models, threshold
 from batchwatch.operators.neighbours import measure
 from batchwatch.operators.profile import ProfileSpec, feature_vector, profile_wide
 from batchwatch.session import materialize
@@ -257,6 +257,33 @@ def _matrix(values) -> np.ndarray:
     return np.round(np.vstack(rows), DECIMALS) if rows else np.zeros((0, 0))
 
 
+ROWS_TOGETHER = 4096
+"""Profiles in histories from which forests start to grow; short histories are grown together, as calls cost them more than rows."""
+
+
+def _measured(models: Iterable[tuple], detector: Detector) -> Iterator[tuple]:
+    """Each model's description with its training and probe scores, cut-off and seconds.
+
+    ``models`` are pairs of a description and the model's (history, probes, key).
+    """
+    if detector.neighbours is not None:
+        for about, (past, tested, _) in models:
+            yield about, measure(past, tested, detector.neighbours, detector.forest.contamination)
+        return
+    waiting: list[tuple] = []
+
+    def fitted() -> Iterator[tuple]:
+        found = fit_and_score_all([model for _, model in waiting], detector.forest) if waiting else []
+        return zip([about for about, _ in waiting], [result[1:] for result in found], strict=True)
+
+    for model in models:
+        waiting.append(model)
+        if sum(past.shape[0] for _, (past, _, _) in waiting) >= ROWS_TOGETHER:
+            yield from fitted()
+            waiting = []
+    yield from fitted()
+
+
 def judge_chunks(
     history: DataFrame,
     tests: DataFrame,
@@ -289,7 +316,7 @@ def judge_chunks(
         ]
     )
     names = np.array(list(feature_names), dtype=object)
-    params, window, levels = detector.forest, detector.max_history, detector.levels
+    window, levels = detector.max_history, detector.levels
     series = list(series_cols)
 
     def run(hist: pd.DataFrame, test: pd.DataFrame) -> pd.DataFrame:
@@ -299,8 +326,8 @@ def judge_chunks(
         ids = hist["batch_id"].to_numpy()
         H = _matrix(hist["features"].tolist())
         out = []
-        for t, probes in test.groupby("batch_id", sort=True):
-            t = int(t)
+
+        def prepared(t: int, probes: pd.DataFrame) -> tuple:
             keep = (ids < t) if window is None else ((ids < t) & (ids >= t - window))
             Ht = H[keep]
             P = _matrix(probes["features"].tolist())
@@ -308,11 +335,10 @@ def judge_chunks(
                 lo = np.nanmin(Ht, axis=0) if Ht.size else np.full(P.shape[1], np.nan)
                 hi = np.nanmax(Ht, axis=0) if Ht.size else np.full(P.shape[1], np.nan)
             key = [probes[k].iloc[0] for k in series] + [t]
-            past, tested = scale_matrix(Ht, lo, hi), scale_matrix(P, lo, hi)
-            if detector.neighbours is None:
-                _, train_scores, probe_scores, cut, fit_s, test_s = fit_and_score(past, tested, params, key)
-            else:
-                train_scores, probe_scores, cut, fit_s, test_s = measure(past, tested, detector.neighbours, params.contamination)
+            return (t, probes, keep, P, lo, hi), (scale_matrix(Ht, lo, hi), scale_matrix(P, lo, hi), key)
+
+        models = (prepared(int(t), probes) for t, probes in test.groupby("batch_id", sort=True))
+        for (t, probes, keep, P, lo, hi), (train_scores, probe_scores, cut, fit_s, test_s) in _measured(models, detector):
             cuts = [threshold(train_scores, level) for level in levels]
             constant = ~np.isnan(lo) & (lo == hi)
             n_hist = int(keep.sum())

@@ -64,6 +64,17 @@ def test_path_lengths_equal_a_walk_down_each_tree():
     assert list(fo.path_lengths(forest, X)[some]) == pytest.approx([np.mean([walk(t, X[i]) for t in range(40)]) for i in some], abs=1e-12)
 
 
+def test_forests_grown_together_equal_forests_grown_alone():
+    data = np.round(np.random.default_rng(6).normal(size=(90, 6)), 1)
+    data[:, 2] = 1.0
+    models = [(data[:n], data[n : n + 2], ["unit", n]) for n in (1, 2, 11, 12, 40, 85)]
+    together = fo.fit_and_score_all(models, fo.ForestParams())
+    for model, (forest, past, tested, cut, _, _) in zip(models, together, strict=True):
+        alone = fo.fit_and_score(model[0], model[1], fo.ForestParams(), model[2])
+        assert (forest.feature == alone[0].feature).all() and (forest.split == alone[0].split).all()
+        assert (list(past), list(tested), cut) == (list(alone[1]), list(alone[2]), alone[3])
+
+
 def test_threshold_is_existing_value():
     s = np.arange(1, 101) / 100.0
     assert fo.threshold(s, 0.01) == 0.99
