@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ from batchwatch.operators.profile import (
     profile_wide as _profile_wide,
     wide_to_long,
 )
-from batchwatch.session import scratch_dir
+from batchwatch.session import materialize, scratch_dir
 from batchwatch.sources import feeds
 from batchwatch.sources.feeds import FEEDS, SENSOR_MEASURES, read_table
 from batchwatch.streaming.landing import exists
@@ -185,15 +187,23 @@ def roll_up_profiles(spark: SparkSession, data_dir: str, store: str | None = Non
         rows = rows.join(spark.read.parquet(folder).select("ingest_day").distinct(), "ingest_day", "left_anti")
     partial_profiles(rows, SENSOR_MEASURES, ["ingest_day", "unit_id"]).write.mode("append").parquet(folder)
 
-    day, unit = F.col("ingest_day"), F.col("unit_id")
-    periods = {"day": day, "month": F.trunc(day, "month"), "all": F.lit(None).cast("date")}
-    groups = [
-        F.struct(F.lit(level).alias("level"), start.alias("period_start"), who.alias("unit_id"))
-        for level, start in periods.items() for who in (unit, F.lit(None).cast("long"))
-    ]
-    stored = spark.read.parquet(folder).select("*", F.explode(F.array(*groups)).alias("group"))
-    keys = ["level", "period_start", "unit_id"]
-    return finished(merge_partials(stored.drop("unit_id", "ingest_day").select("*", "group.*").drop("group"), keys), keys)
+    return rolled_up(spark.read.parquet(folder).withColumnRenamed("ingest_day", "period_start"))
+
+
+def rolled_up(days: DataFrame) -> DataFrame:
+    """Profiles per day, month and overall, for each unit and the whole fleet.
+
+    ``days`` holds one partial per day (``period_start``), unit and column.  Each
+    level is merged from the one below it, so that the many sketches of days are
+    not copied for every level.
+    """
+    keys = ["period_start", "unit_id"]
+    levels = []
+    for daily in (days, materialize(merge_partials(days.withColumn("unit_id", F.lit(None).cast("long")), keys))):
+        monthly = materialize(merge_partials(daily.withColumn("period_start", F.trunc("period_start", "month")), keys))
+        overall = merge_partials(monthly.withColumn("period_start", F.lit(None).cast("date")), keys)
+        levels += [part.withColumn("level", F.lit(level)) for level, part in (("day", daily), ("month", monthly), ("all", overall))]
+    return finished(reduce(DataFrame.unionByName, levels), ["level", *keys])
 
 
 def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:

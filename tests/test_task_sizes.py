@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from batchwatch.jobs import profiling
 from batchwatch.operators.batching import number_rows
 from batchwatch.operators.profile import ProfileSpec, profile_wide
 from batchwatch.plans.walk_forward import profile_batches
@@ -29,3 +30,10 @@ def test_profiles_of_gathered_batches(batched):
     assert len(got) == 10 * RANGES and got.keys() == expected.keys()
     for batch, features in got.items():
         assert features == pytest.approx(expected[batch], nan_ok=True)
+
+
+def test_levels_do_not_copy_the_partials_of_days(spark, tiny_dir):
+    found = profiling.roll_up_profiles(spark, tiny_dir)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    counts = {(r["level"], r["fleet"]): r["n"] for r in found.groupBy("level", F.isnull("unit_id").alias("fleet")).agg(F.sum("n_rows").alias("n")).collect()}
+    assert len(counts) == 6 and len(set(counts.values())) == 1
