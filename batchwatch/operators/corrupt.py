@@ -243,23 +243,24 @@ def _inject_chosen(
     chosen, et = F.col("chosen"), F.col("error_type")
     keys = _keys(series_cols, "batch_id", *row_keys)
 
-    def draw(purpose, *extra):
-        return keyed_uniform(cfg.seed, purpose, *keys, *extra)
+    def draw(types_using, purpose, *extra):
+        return F.when(et.isin(*types_using), keyed_uniform(cfg.seed, purpose, *keys, *extra))
 
     def quoted(c):
         return F.col(f"`{c}`")
 
-    # First stage: every draw of the row as a column, each hashed once.
-    draws = {"_u_m": draw("subset-size")}
-    draws.update({f"_u_pick_{i}": draw("subset", c) for i, c in enumerate(every)})
-    draws.update({f"_u_num_{i}": draw("swap-numeric", c) for i, c in enumerate(numeric)})
-    draws.update({f"_u_txt_{i}": draw("swap-text", c) for i, c in enumerate(text)})
-    draws.update({f"_u_tcol_{i}": draw("typo-column", c) for i, c in enumerate(text)})
+    # First stage: every draw that the row's error type uses as a column, each hashed once.
+    subset = (0, 1, 2)
+    draws = {"_u_m": draw(subset, "subset-size")}
+    draws.update({f"_u_pick_{i}": draw(subset, "subset", c) for i, c in enumerate(every)})
+    draws.update({f"_u_num_{i}": draw((3,), "swap-numeric", c) for i, c in enumerate(numeric)})
+    draws.update({f"_u_txt_{i}": draw((4,), "swap-text", c) for i, c in enumerate(text)})
+    draws.update({f"_u_tcol_{i}": draw((5,), "typo-column", c) for i, c in enumerate(text)})
     if text:
-        draws.update({"_u_tpos": draw("typo-position"), "_u_tkey": draw("typo-key")})
+        draws.update({"_u_tpos": draw((5,), "typo-position"), "_u_tkey": draw((5,), "typo-key")})
     if gauss:
         for i, c in enumerate(numeric):
-            draws.update({f"_u_g1_{i}": draw("gauss-1", c), f"_u_g2_{i}": draw("gauss-2", c), f"_u_f_{i}": draw("gauss-width", c)})
+            draws.update({f"_u_{k}_{i}": draw((2,), purpose, c) for k, purpose in (("g1", "gauss-1"), ("g2", "gauss-2"), ("f", "gauss-width"))})
     staged = rows.select("*", *[v.alias(k) for k, v in draws.items()])
 
     # Second stage: the order of the columns under each kind of draw.  The

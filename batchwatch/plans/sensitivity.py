@@ -67,7 +67,11 @@ def flagged_by_share(
     damaged = damaged.withColumn("chosen", F.col("share").isNotNull())
     cfg = corrupt.Corruption(error_types=tuple(error_types), seed=seed)
     damaged = corrupt.inject(damaged, spec.numeric, spec.text, cfg, row_keys=row_keys).where("chosen")
-    damaged = partial_profiles(damaged, spec.numeric, ["batch_id", "error_type", "share"], spec.text)
+    # A profile reads its rows twice; damaging them costs more than keeping them.
+    keys = ["batch_id", "error_type", "share"]
+    path = scratch_dir(spark, "damaged-lines")
+    damaged.select(*keys, *spec.numeric, *spec.text).write.parquet(path)
+    damaged = partial_profiles(spark.read.parquet(path), spec.numeric, keys, spec.text)
 
     shares = F.array(*[F.lit(p) for p in percents if p > 0]).cast("array<int>")
     within = F.explode(F.filter(shares, lambda p: p >= F.col("share"))).alias("error_percent")

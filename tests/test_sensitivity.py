@@ -11,6 +11,7 @@ from batchwatch.jobs import experiments
 from batchwatch.jobs.common import profile_spec
 from batchwatch.operators.partials import merged_vectors, partial_profiles
 from batchwatch.operators.profile import feature_vector, profile_wide
+from batchwatch.plans import sensitivity
 from batchwatch.plans.sensitivity import ranked_lines
 from batchwatch.sources.feeds import load_feed
 
@@ -62,3 +63,15 @@ def test_too_few_days_have_no_detection_limit(spark, tiny_dir, workdir):
     raw = spark.read.parquet(f"{tiny_dir}/retail_lines.parquet")
     raw.where("invoice_ts < '2024-03-05'").write.parquet(f"{workdir}/retail_lines.parquet")
     assert experiments.detection_limit(spark, workdir, error_types=(0,), percents=(0, 10)).collect() == []
+
+
+def test_lines_are_damaged_once(spark, tiny_dir, monkeypatch):
+    plans = []
+
+    def profiled(rows, *args):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return partial_profiles(rows, *args)
+
+    monkeypatch.setattr(sensitivity, "partial_profiles", profiled)
+    assert experiments.detection_limit(spark, tiny_dir, error_types=(0,), percents=(0, 10)).count() == 2
+    assert len(plans) == 2 and not any("md5" in plan for plan in plans)  # no draws left to repeat
